@@ -20,13 +20,14 @@ _K_RAW = "_dedup_raw"
 _FIRST = "_dedup_first"
 
 # Order keys that cannot be read as a number sort after every number.
-_NO_NUMBER = F.lit("99999999999999999999999999999999999999").cast("decimal(38,0)")
+_NO_NUMBER = "99999999999999999999999999999999999999"
 
 
 def numeric_order(c: Column | str) -> Column:
     """Sort key of an id written as a decimal numeral ("10" after "2")."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c.cast("string").try_cast("decimal(38,0)"), _NO_NUMBER)
+    return F.coalesce(c.cast("string").try_cast("decimal(38,0)"),
+                      F.lit(_NO_NUMBER).cast("decimal(38,0)"))
 
 
 def _with_keys(df: DataFrame, order_col: str, numeric: bool) -> DataFrame:

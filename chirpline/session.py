@@ -73,3 +73,25 @@ def dataset_key(path: str) -> str:
     norm = os.path.normpath(path)
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
     return f"{os.path.basename(norm) or 'data'}-{digest}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs that run Python on executors (feed fetching) call this once per
+    context; it zips the package and hands it to ``SparkContext.addPyFile``,
+    which serves the file to every executor.  Clusters that install the
+    package on their executors can skip it.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_chirpline_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="chirpline-lib-")
+    archive = shutil.make_archive(os.path.join(staging, "chirpline"), "zip",
+                                  os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    sc._chirpline_shipped = True

@@ -83,3 +83,27 @@ def feed_urls_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "tag_requests")
     return feed_urls(requests, "tag_arg", "search_prefix", DEFAULT_SEARCH_PREFIX,
                      keep=("request_id",))
+
+
+def _new_entries_sql(missing_updated: str) -> str:
+    u_default = "fetched_ms" if missing_updated == "fetched" else "coalesce(published_ms, fetched_ms)"
+    return f"""
+WITH base AS (SELECT DISTINCT * FROM feed_entries),
+t AS (SELECT feed_url, poll_id, tag, uri, title, coalesce(published_ms, fetched_ms) AS p,
+             coalesce(updated_ms, {u_default}) AS u FROM base),
+polls AS (SELECT feed_url, poll_id, max(CASE WHEN u = 0 THEN p ELSE u END) AS m
+          FROM t GROUP BY feed_url, poll_id),
+marks AS (SELECT feed_url, poll_id,
+                 max(m) OVER (PARTITION BY feed_url ORDER BY poll_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+          FROM polls)
+SELECT t.feed_url, t.poll_id, t.tag, t.uri, t.title, t.p AS published_ms, t.u AS updated_ms
+FROM t JOIN marks USING (feed_url, poll_id)
+WHERE mark IS NULL OR greatest(p, u) > mark
+"""
+
+
+# Reference SQL (DuckDB, tables as views under their names): entries above the
+# running maximum of earlier polls' mark values, per feed.
+NEW_ENTRIES_SQL = _new_entries_sql("fetched")
+NEW_ENTRIES_PUBLISHED_FALLBACK_SQL = _new_entries_sql("published")

@@ -47,3 +47,59 @@ def judged_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_sample_agreement_by_judge(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.agreement_by(judged(spark, data_dir), "judge", "model_label", "human_label")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests of the jobs above.
+JUDGED_PAIRS_SQL = """
+SELECT judgement_id, CAST(model_label AS DOUBLE) AS prediction, CAST(human_label AS DOUBLE) AS label
+FROM judged_posts WHERE human_label IS NOT NULL
+"""
+
+PAIR_ACCURACY_SQL = """
+SELECT count(*) AS n, avg(CASE WHEN model_label = human_label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM judged_posts WHERE human_label IS NOT NULL
+"""
+
+PRECISION_AT_EACH_SCORE_SQL = """
+WITH p AS (SELECT CAST(model_label AS DOUBLE) AS s, CAST(human_label AS DOUBLE) AS y
+           FROM judged_posts WHERE human_label IS NOT NULL)
+SELECT t.threshold,
+       (SELECT count(*) FROM p WHERE s >= t.threshold AND y = 1)::DOUBLE
+       / (SELECT count(*) FROM p WHERE s >= t.threshold) AS precision
+FROM (SELECT DISTINCT s AS threshold FROM p) t
+"""
+
+RECALL_AT_EACH_SCORE_SQL = """
+WITH p AS (SELECT CAST(model_label AS DOUBLE) AS s, CAST(human_label AS DOUBLE) AS y
+           FROM judged_posts WHERE human_label IS NOT NULL)
+SELECT t.threshold,
+       coalesce((SELECT count(*) FROM p WHERE s >= t.threshold AND y = 1)::DOUBLE
+                / nullif((SELECT count(*) FROM p WHERE y = 1), 0), 0.0) AS recall
+FROM (SELECT DISTINCT s AS threshold FROM p) t
+"""
+
+ROC_AREA_SQL = """
+WITH p AS (SELECT CAST(model_label AS DOUBLE) AS s, CAST(human_label AS DOUBLE) AS y
+           FROM judged_posts WHERE human_label IS NOT NULL),
+tot AS (SELECT sum(CASE WHEN y = 1 THEN 1 ELSE 0 END)::DOUBLE AS pos,
+               sum(CASE WHEN y = 1 THEN 0 ELSE 1 END)::DOUBLE AS neg FROM p),
+pts AS (SELECT t.threshold,
+               (SELECT count(*) FROM p WHERE s >= t.threshold AND y = 1) / nullif(tot.pos, 0) AS tpr,
+               (SELECT count(*) FROM p WHERE s >= t.threshold AND y <> 1) / nullif(tot.neg, 0) AS fpr
+        FROM (SELECT DISTINCT s AS threshold FROM p) t, tot),
+seg AS (SELECT fpr, tpr, lag(fpr, 1, 0.0) OVER (ORDER BY threshold DESC) AS pf,
+               lag(tpr, 1, 0.0) OVER (ORDER BY threshold DESC) AS pt FROM pts)
+SELECT CASE WHEN (SELECT pos FROM tot) > 0 AND (SELECT neg FROM tot) > 0
+            THEN sum((fpr - pf) * (tpr + pt) / 2) END AS auc
+FROM seg
+"""
+
+CONFUSION_COUNTS_SQL = """
+SELECT model_label, human_label, count(*) AS n FROM judged_posts GROUP BY model_label, human_label
+"""
+
+AGREEMENT_BY_JUDGE_SQL = """
+SELECT judge, count(*) AS n, sum(CASE WHEN model_label = human_label THEN 1 ELSE 0 END) AS agree,
+       sum(CASE WHEN model_label = human_label THEN 1 ELSE 0 END)::DOUBLE / count(*) AS accuracy
+FROM judged_posts WHERE human_label IS NOT NULL GROUP BY judge
+"""

@@ -100,3 +100,17 @@ def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = prepare_training_set(spark, data_dir)
     return hashed_counts(prepared, "text", training.NUM_FEATURES, keep=("item_id",))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests of the jobs above.
+LABELED_POSTS_WITH_LABEL_SQL = r"""
+SELECT item_id,
+       CASE WHEN regexp_matches(regexp_replace(sentiment, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                                '^[+-]?[0-9]+$')
+            THEN TRY_CAST(regexp_replace(sentiment, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS INTEGER)
+       END AS label,
+       sentiment_text AS text
+FROM labeled_posts
+"""
+
+DISTINCT_STOP_WORDS_SQL = "SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL"

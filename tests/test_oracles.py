@@ -1,0 +1,53 @@
+"""Jobs against their reference SQL, run by DuckDB over the same tables at sf0.01."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from chirpline.plans import feeds, judged, posts
+
+TABLES = ["labeled_posts", "stop_words", "judged_posts", "feed_entries"]
+
+CASES = [
+    (posts.load_labeled_posts, posts.LABELED_POSTS_WITH_LABEL_SQL),
+    (posts.stop_word_set, posts.DISTINCT_STOP_WORDS_SQL),
+    (judged.prediction_pairs, judged.JUDGED_PAIRS_SQL),
+    (judged.pair_accuracy, judged.PAIR_ACCURACY_SQL),
+    (judged.precision_by_threshold, judged.PRECISION_AT_EACH_SCORE_SQL),
+    (judged.recall_by_threshold, judged.RECALL_AT_EACH_SCORE_SQL),
+    (judged.area_under_roc, judged.ROC_AREA_SQL),
+    (judged.judged_confusion, judged.CONFUSION_COUNTS_SQL),
+    (judged.judged_sample_agreement_by_judge, judged.AGREEMENT_BY_JUDGE_SQL),
+    (feeds.new_entries, feeds.NEW_ENTRIES_SQL),
+    (feeds.new_entries_published_fallback, feeds.NEW_ENTRIES_PUBLISHED_FALLBACK_SQL),
+]
+
+
+def _norm(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append(None if math.isnan(v) else round(v, 9))
+        else:
+            out.append(v)
+    return tuple(out)
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, sf001, duck, job, sql):
+    df = job(spark, sf001)
+    rel = duck.sql(sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
+    got = sorted((_norm(r) for r in df.collect()), key=repr)
+    want = sorted((_norm(r) for r in rel.fetchall()), key=repr)
+    assert got == want

@@ -10,7 +10,7 @@ from chirpline.functions.urls import feed_urls
 from chirpline.operators import marks
 from chirpline.plans import training
 from chirpline.plans.posts import labeled_path, stop_words_of
-from chirpline.sources.tables import read_table
+from chirpline.sources.tables import read_table, spread
 
 # Search prefix used when a request names none.
 DEFAULT_SEARCH_PREFIX = "https://search.example.net/feed?order=recent&q=%23"
@@ -37,7 +37,7 @@ def title_text(entries: DataFrame, stop_words: list[str], keep=ENTRY_KEYS) -> Da
 
 
 def entries_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_entries")
+    return spread(read_table(spark, data_dir, "feed_entries"), "feed_url", "poll_id")
 
 
 def entry_title_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from chirpline.operators import metrics
 from chirpline.operators.split import keyed_split
 from chirpline.plans import training
 from chirpline.plans.posts import labeled_path, prepare_training_set, stop_words_of
-from chirpline.sources.tables import read_table, with_label
+from chirpline.sources.tables import read_table, spread, with_label
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,8 @@ def flagged_by_source_documents(spark: SparkSession, data_dir: str) -> DataFrame
     words = stop_words_of(spark, data_dir)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    joined = docs.join(labels, "doc_id")
+    # Join first so only labeled documents are spread and cleaned.
+    joined = spread(docs.join(labels, "doc_id"), "doc_id")
     prepared = training.prepare_posts(joined, words, id_col="doc_id").persist()
     is_train = F.pmod(F.col("doc_id"), F.lit(10)) < 7
     model = training.train_model(prepared.where(is_train))

@@ -56,10 +56,11 @@ def clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned texts with later repeats blanked; one row per labeled post."""
-    words = stop_words_of(spark, data_dir)
-    df = read_labeled(spark, labeled_path(data_dir)).select("item_id", "text")
-    return training.prepare_posts(df, words)
+    """Cleaned texts with later repeats blanked; one row per labeled post.
+
+    These are the prepared table's ``item_id`` and ``text`` columns.
+    """
+    return prepare_training_set(spark, data_dir).select("item_id", "text")
 
 
 def dedup_clean_text_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +79,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = prepare_training_set(spark, data_dir)
-    order = [numeric_order("item_id"), F.col("item_id"), F.col("text"),
-             F.col("sentiment").asc_nulls_first()]
+    order = [numeric_order("item_id"), F.col("text"), F.col("sentiment").asc_nulls_first()]
     return preview(prepared, 20, order).select("item_id", "sentiment", "text")
 
 

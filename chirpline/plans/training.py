@@ -51,8 +51,13 @@ def prepare_training_set(spark: SparkSession, labeled_path: str, stop_words: lis
     sentiment, text``.
     """
     path = out_path or prepared_table_path(spark, labeled_path)
-    prepared = prepare_posts(read_labeled(spark, labeled_path), stop_words)
-    prepared.write.mode("overwrite").parquet(path)
+    cleaned_path = path.rstrip("/") + "-cleaned"
+    # Clean once into the shared folder: the dedup reads the cleaned rows in
+    # two branches, and the regex work should not run in both.
+    clean_posts(read_labeled(spark, labeled_path), stop_words).write.mode(
+        "overwrite").parquet(cleaned_path)
+    cleaned = spark.read.parquet(cleaned_path)
+    dedup_text(cleaned, "text", "item_id", mode="blank").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

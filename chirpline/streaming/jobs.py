@@ -67,8 +67,19 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path + "/_SUCCESS")
+    return bool(fs.exists(p))
+
+
 def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
-    """Newest committed marks version below ``before`` (driver-side listing)."""
+    """Newest committed marks version below ``before``.
+
+    Micro-batch ids are consecutive, so the previous batch's version is
+    looked up directly; the folder is listed only when it is missing.
+    """
+    if before > 0 and _committed(spark, f"{root}/v={before - 1}"):
+        return f"{root}/v={before - 1}"
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return None
@@ -121,6 +132,19 @@ def start_new_entries(entries: DataFrame, archive: str, checkpoint: str,
 # ---------------------------------------------------------------- query 2
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed).
+
+    The set of seen texts grows with the stream; the default in-memory
+    store would hold all of it on the executor heap.  Applies to queries
+    started afterwards with a new checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def dedup_texts(texts: DataFrame, within: str | None = None,
                 event_time: str = "event_time") -> DataFrame:
     """Suppress texts already seen in the stream; ``within`` bounds the state by event time."""
@@ -171,6 +195,7 @@ def archive_new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """First occurrence of every cleaned title across the stream (checkpointed state)."""
+    use_rocksdb_state(spark)
     run = run_path(spark, "dedup_text")
     words = stop_words_of(spark, data_dir)
     entries = entry_stream(spark, table_path(data_dir, "feed_entries"))
@@ -188,6 +213,7 @@ def dedup_text_within_window(spark: SparkSession, data_dir: str, within: str = "
 
     Event time is the entry's published time, else its fetch time.
     """
+    use_rocksdb_state(spark)
     run = run_path(spark, "dedup_window")
     words = stop_words_of(spark, data_dir)
     entries = entry_stream(spark, table_path(data_dir, "feed_entries")).withColumn(
@@ -203,6 +229,7 @@ def dedup_text_within_window(spark: SparkSession, data_dir: str, within: str = "
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score first-seen cleaned titles of the stream with the saved model, loaded once."""
+    use_rocksdb_state(spark)
     run = run_path(spark, "score")
     words = stop_words_of(spark, data_dir)
     model = training.load_model(training.saved_model(spark, labeled_path(data_dir), words))
@@ -220,6 +247,7 @@ def classify_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole live job: new entries, archive, clean, drop empty, dedup, score."""
     words = stop_words_of(spark, data_dir)
     model = training.load_model(training.saved_model(spark, labeled_path(data_dir), words))
+    use_rocksdb_state(spark)
     run, archive = _run_new_entries(spark, data_dir)
     sink = f"{run}/predictions"
     query = start_predictions(spark, archive, model, words, sink, f"{run}/checkpoint-predictions")

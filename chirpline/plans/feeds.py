@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chirpline.functions.text import clean_text, java_trim
 from chirpline.functions.urls import feed_urls
 from chirpline.operators import marks
+from chirpline.plans import text_sql as S
 from chirpline.plans import training
 from chirpline.plans.posts import labeled_path, stop_words_of
 from chirpline.sources.tables import read_table, spread
@@ -107,3 +108,11 @@ WHERE mark IS NULL OR greatest(p, u) > mark
 # running maximum of earlier polls' mark values, per feed.
 NEW_ENTRIES_SQL = _new_entries_sql("fetched")
 NEW_ENTRIES_PUBLISHED_FALLBACK_SQL = _new_entries_sql("published")
+
+TITLE_TEXTS_SQL = f"""
+SELECT feed_url, poll_id, uri, title, text FROM (
+  {S.cleaned_rows(f"(SELECT *, {S.java_trim_sql('title')} AS trimmed FROM feed_entries "
+                  f"WHERE title IS NOT NULL) e, {S.STOP_WORDS} sw",
+                  "trimmed", ["feed_url", "poll_id", "uri", "title"])}) t
+WHERE text <> ''
+"""

@@ -14,6 +14,7 @@ from chirpline.operators.dedup import dedup_text, numeric_order, preview
 from chirpline.operators.features import hashed_term_counts as hashed_counts
 from chirpline.operators.features import tokenize
 from chirpline.operators.split import keyed_split, seeded_split
+from chirpline.plans import text_sql as S
 from chirpline.plans import training
 from chirpline.sources.tables import (read_labeled, read_stop_words, stop_word_list,
                                       table_path, with_label)
@@ -114,3 +115,51 @@ FROM labeled_posts
 """
 
 DISTINCT_STOP_WORDS_SQL = "SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL"
+
+_LABELED_WITH_WORDS = f"labeled_posts, {S.STOP_WORDS} sw"
+
+CLEANED_POST_TEXT_SQL = S.cleaned_rows(_LABELED_WITH_WORDS, "sentiment_text", ["item_id"])
+
+LIGHT_CLEANED_POST_TEXT_SQL = S.cleaned_rows("labeled_posts", "sentiment_text", ["item_id"],
+                                             light=True)
+
+CLEAN_TOKEN_LISTS_SQL = f"""
+SELECT item_id, {S.tokens_sql("sentiment_text")} AS tokens
+FROM labeled_posts, {S.STOP_WORDS} sw
+"""
+
+_RANKED_POSTS = f"""
+WITH cleaned AS (
+  SELECT item_id, sentiment, coalesce(text, '') AS text
+  FROM ({S.cleaned_rows(_LABELED_WITH_WORDS, "sentiment_text", ["item_id", "sentiment"])}) c),
+ranked AS (
+  SELECT item_id, sentiment, text,
+         row_number() OVER (PARTITION BY text
+                            ORDER BY {S.numeric_id_sql("item_id")} NULLS LAST, item_id) AS rn
+  FROM cleaned)
+"""
+
+FIRST_TEXT_BLANKED_SQL = _RANKED_POSTS + """
+SELECT item_id, CASE WHEN text <> '' AND rn = 1 THEN text ELSE '' END AS text FROM ranked
+"""
+
+FIRST_ROW_PER_TEXT_SQL = _RANKED_POSTS + """
+SELECT text, item_id FROM ranked WHERE text <> '' AND rn = 1
+"""
+
+PREPARED_POSTS_SQL = _RANKED_POSTS + """
+SELECT item_id, sentiment, CASE WHEN text <> '' AND rn = 1 THEN text ELSE '' END AS text FROM ranked
+"""
+
+PREVIEW_OF_PREPARED_SQL = f"""
+SELECT item_id, sentiment, text FROM ({PREPARED_POSTS_SQL}) p
+ORDER BY {S.numeric_id_sql("item_id")} NULLS LAST, text, sentiment NULLS FIRST
+LIMIT 20
+"""
+
+KEYED_SIDES_SQL = f"""
+SELECT item_id, sentiment, text,
+       CASE WHEN ('0x' || substr(md5(item_id), 1, 8))::UBIGINT % 10000 < 3000
+            THEN 'test' ELSE 'train' END AS side
+FROM ({PREPARED_POSTS_SQL}) p
+"""

@@ -13,6 +13,15 @@ TABLES = ["labeled_posts", "stop_words", "judged_posts", "feed_entries"]
 CASES = [
     (posts.load_labeled_posts, posts.LABELED_POSTS_WITH_LABEL_SQL),
     (posts.stop_word_set, posts.DISTINCT_STOP_WORDS_SQL),
+    (posts.clean_post_text, posts.CLEANED_POST_TEXT_SQL),
+    (posts.clean_post_text_light, posts.LIGHT_CLEANED_POST_TEXT_SQL),
+    (posts.clean_tokens, posts.CLEAN_TOKEN_LISTS_SQL),
+    (posts.dedup_clean_text, posts.FIRST_TEXT_BLANKED_SQL),
+    (posts.dedup_clean_text_drop, posts.FIRST_ROW_PER_TEXT_SQL),
+    (posts.prepare_training_set, posts.PREPARED_POSTS_SQL),
+    (posts.preview_rows, posts.PREVIEW_OF_PREPARED_SQL),
+    (posts.keyed_holdout_split, posts.KEYED_SIDES_SQL),
+    (feeds.entry_title_text, feeds.TITLE_TEXTS_SQL),
     (judged.prediction_pairs, judged.JUDGED_PAIRS_SQL),
     (judged.pair_accuracy, judged.PAIR_ACCURACY_SQL),
     (judged.precision_by_threshold, judged.PRECISION_AT_EACH_SCORE_SQL),
@@ -28,7 +37,9 @@ CASES = [
 def _norm(row):
     out = []
     for v in row:
-        if isinstance(v, float):
+        if isinstance(v, list):
+            out.append(tuple(v))
+        elif isinstance(v, float):
             out.append(None if math.isnan(v) else round(v, 9))
         else:
             out.append(v)

@@ -30,6 +30,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from chirpline.operators import marks as M
 from chirpline.plans import training
@@ -39,6 +40,22 @@ from chirpline.session import run_path
 from chirpline.sources.tables import table_path
 
 ARCHIVE_PARTITIONS = ("tag", "batch_id")
+# Sink columns of the predictions query; tag and batch_id are its partitions.
+PREDICTION_SCHEMA = StructType([
+    StructField("feed_url", StringType()), StructField("uri", StringType()),
+    StructField("title", StringType()), StructField("text", StringType()),
+    StructField("prediction", DoubleType()), StructField("tag", StringType()),
+    StructField("batch_id", LongType())])
+
+
+def archive_schema(entry_schema: StructType) -> StructType:
+    """The archive's schema: entry columns, then the partition columns.
+
+    Reading with it keeps ``tag`` a string (partition type inference would
+    turn a tag such as ``2024`` into a number).
+    """
+    return StructType([f for f in entry_schema.fields if f.name not in ARCHIVE_PARTITIONS]
+                      + [StructField("tag", StringType()), StructField("batch_id", LongType())])
 
 
 # ---------------------------------------------------------------- sources
@@ -153,11 +170,23 @@ def dedup_texts(texts: DataFrame, within: str | None = None,
     return texts.withWatermark(event_time, within).dropDuplicatesWithinWatermark(["text"])
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if missing, so a stream can start before data lands there."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def start_predictions(spark: SparkSession, archive: str, model: PipelineModel,
                       stop_words: list[str], sink: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Start query 2: archive -> clean -> drop empty -> dedup texts -> score -> sink."""
-    schema = spark.read.parquet(archive).schema
+                      trigger: dict | None = None, schema=None) -> StreamingQuery:
+    """Start query 2: archive -> clean -> drop empty -> dedup texts -> score -> sink.
+
+    ``schema`` is the archive's; it is read from the archive when omitted.
+    """
+    if schema is None:
+        schema = spark.read.parquet(archive).schema
+    ensure_folder(spark, archive)
     archived = spark.readStream.schema(schema).parquet(archive)
     texts = title_text(archived, stop_words, ("tag", "batch_id", "feed_url", "uri", "title"))
     scored = training.predict(model, dedup_texts(texts))
@@ -171,26 +200,27 @@ def start_predictions(spark: SparkSession, archive: str, model: PipelineModel,
 
 
 def _run_new_entries(spark: SparkSession, data_dir: str, missing_updated: str = "fetched"
-                     ) -> tuple[str, str]:
+                     ) -> tuple[str, DataFrame]:
+    """Run the new-entries query over the available input; return its run folder and archive."""
     run = run_path(spark, "new_entries")
     archive = f"{run}/archive"
-    query = start_new_entries(entry_stream(spark, table_path(data_dir, "feed_entries")),
-                              archive, f"{run}/checkpoint", missing_updated)
+    entries = entry_stream(spark, table_path(data_dir, "feed_entries"))
+    query = start_new_entries(entries, archive, f"{run}/checkpoint", missing_updated)
     query.awaitTermination()
-    return run, archive
+    ensure_folder(spark, archive)
+    return run, spark.read.schema(archive_schema(entries.schema)).parquet(archive)
 
 
 def new_entries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """New entries computed by the streaming query, read back from its archive."""
-    _, archive = _run_new_entries(spark, data_dir)
-    return spark.read.parquet(archive).select(*NEW_ENTRY_COLUMNS)
+    _, archived = _run_new_entries(spark, data_dir)
+    return archived.select(*NEW_ENTRY_COLUMNS)
 
 
 def archive_new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's content: emitted entries by tag and micro-batch."""
-    _, archive = _run_new_entries(spark, data_dir)
-    return spark.read.parquet(archive).select("tag", "batch_id", *[
-        c for c in NEW_ENTRY_COLUMNS if c != "tag"])
+    _, archived = _run_new_entries(spark, data_dir)
+    return archived.select("tag", "batch_id", *[c for c in NEW_ENTRY_COLUMNS if c != "tag"])
 
 
 def dedup_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,11 +278,15 @@ def classify_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     words = stop_words_of(spark, data_dir)
     model = training.load_model(training.saved_model(spark, labeled_path(data_dir), words))
     use_rocksdb_state(spark)
-    run, archive = _run_new_entries(spark, data_dir)
+    run, archived = _run_new_entries(spark, data_dir)
+    archive = f"{run}/archive"
     sink = f"{run}/predictions"
-    query = start_predictions(spark, archive, model, words, sink, f"{run}/checkpoint-predictions")
+    query = start_predictions(spark, archive, model, words, sink, f"{run}/checkpoint-predictions",
+                              schema=archived.schema)
     query.awaitTermination()
-    return spark.read.parquet(sink).select("tag", "feed_url", "uri", "title", "text", "prediction")
+    ensure_folder(spark, sink)
+    return (spark.read.schema(PREDICTION_SCHEMA).parquet(sink)
+            .select("tag", "feed_url", "uri", "title", "text", "prediction"))
 
 
 def sentiment_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,11 +88,12 @@ def area_under_roc(pairs: DataFrame, score_col: str = "prediction",
 
 def threshold_curve(pairs: DataFrame, score_col: str, label_col: str = "label") -> DataFrame:
     """``threshold, precision, recall, auc`` with the area repeated on every row."""
-    t = threshold_table(pairs, score_col, label_col).persist()
-    auc = _auc_from_table(t)
-    return (t.crossJoin(F.broadcast(auc))
-            .select("threshold", _precision(F.col("tp"), F.col("fp")).alias("precision"),
-                    _recall(F.col("tp"), F.col("n_pos")).alias("recall"), "auc"))
+    t = threshold_table(pairs, score_col, label_col)
+    # The area is one number; it travels back into the plan as a literal.
+    auc = _auc_from_table(t).first()["auc"]
+    return t.select("threshold", _precision(F.col("tp"), F.col("fp")).alias("precision"),
+                    _recall(F.col("tp"), F.col("n_pos")).alias("recall"),
+                    F.lit(auc).cast("double").alias("auc"))
 
 
 def accuracy(pairs: DataFrame, prediction_col: str = "prediction",

@@ -9,7 +9,8 @@ from chirpline.operators import metrics
 from chirpline.operators.split import keyed_split
 from chirpline.plans import training
 from chirpline.plans.posts import labeled_path, prepare_training_set, stop_words_of
-from chirpline.sources.tables import read_table, spread, with_label
+from chirpline.session import dataset_key, work_path
+from chirpline.sources.tables import read_table, spread, table_path, with_label
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,11 @@ def flagged_by_source_documents(spark: SparkSession, data_dir: str) -> DataFrame
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     # Join first so only labeled documents are spread and cleaned.
     joined = spread(docs.join(labels, "doc_id"), "doc_id")
-    prepared = training.prepare_posts(joined, words, id_col="doc_id").persist()
+    # Written once to the shared folder: training and scoring both read it.
+    path = work_path(spark, "tables", dataset_key(table_path(data_dir, "documents")),
+                     "prepared-documents")
+    training.prepare_posts(joined, words, id_col="doc_id").write.mode("overwrite").parquet(path)
+    prepared = spark.read.parquet(path)
     is_train = F.pmod(F.col("doc_id"), F.lit(10)) < 7
     model = training.train_model(prepared.where(is_train))
     scored = training.predict(model, prepared.where(~is_train))

@@ -133,14 +133,19 @@ def best_grid_point(spark: SparkSession, points: list[dict], mean_metrics: Seque
     return df.withColumn("_r", F.row_number().over(order)).where("_r = 1").drop("_r")
 
 
-def labeled_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Train and test rows (``item_id, text, label`` with label 0 or 1), cached once."""
+def labeled_split(spark: SparkSession, data_dir: str
+                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The cached labeled rows and their train and test sides.
+
+    Rows are ``item_id, text, label`` (label 0 or 1) with ``side`` and
+    ``fold``; callers release the cached rows once their results are built.
+    """
     prepared = with_label(keyed_split(prepare_training_set(spark, data_dir), "item_id"))
     rows = (prepared.where(F.col("label").isin(0, 1))
             .select("item_id", F.coalesce("text", F.lit("")).alias("text"),
                     F.col("label").cast("double").alias("label"), "side"))
     rows = with_folds(rows, "item_id").persist()
-    return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
+    return rows, rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
 
 
 def search(spark: SparkSession, family: Family, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -164,8 +169,10 @@ def search(spark: SparkSession, family: Family, train: DataFrame, test: DataFram
 
 
 def tune(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    train, test = labeled_split(spark, data_dir)
-    return search(spark, FAMILIES[family], train, test)
+    rows, train, test = labeled_split(spark, data_dir)
+    report = search(spark, FAMILIES[family], train, test)
+    rows.unpersist()
+    return report
 
 
 def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,13 +197,14 @@ def tune_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five searches on one cached split; one row per family ranked by test accuracy."""
-    train, test = labeled_split(spark, data_dir)
+    cached, train, test = labeled_split(spark, data_dir)
     rows = []
     for name, family in FAMILIES.items():
         best = search(spark, family, train, test).where("is_best").first()
         params = ", ".join(f"{k}={best[k]}" for k, _ in family.grid)
         rows.append((name, params, best["mean_auc"], best["test_accuracy"],
                      best["test_precision"], best["test_recall"]))
+    cached.unpersist()
     df = spark.createDataFrame(rows, "family string, best_params string, mean_auc double, "
                                      "test_accuracy double, test_precision double, "
                                      "test_recall double")
@@ -206,21 +214,23 @@ def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generic search on the production pipeline's grid: per-point mean AUC and the winner."""
-    train, _ = labeled_split(spark, data_dir)
+    rows, train, _ = labeled_split(spark, data_dir)
     family = Family("svm", (("num_features", (1000, 5000)), ("reg_param", (0.01, 0.1))))
     pipeline, param_maps, points = search_pipeline(family)
     model = cross_validate(train, pipeline, param_maps)
+    rows.unpersist()
     means = list(model.avgMetrics)
     best = best_index(means)
-    rows = [(i, ", ".join(f"{k}={v}" for k, v in p.items()), float(m), i == best)
+    report = [(i, ", ".join(f"{k}={v}" for k, v in p.items()), float(m), i == best)
             for i, (p, m) in enumerate(zip(points, means))]
-    return spark.createDataFrame(rows, "grid_index int, params string, mean_auc double, "
-                                       "is_best boolean")
+    return spark.createDataFrame(report, "grid_index int, params string, mean_auc double, "
+                                         "is_best boolean")
 
 
 def best_grid_point_of_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning grid point of the logistic search as one row."""
-    train, _ = labeled_split(spark, data_dir)
+    rows, train, _ = labeled_split(spark, data_dir)
     pipeline, param_maps, points = search_pipeline(FAMILIES["logistic"])
     model = cross_validate(train, pipeline, param_maps)
+    rows.unpersist()
     return best_grid_point(spark, points, list(model.avgMetrics))

@@ -116,3 +116,20 @@ SELECT feed_url, poll_id, uri, title, text FROM (
                   "trimmed", ["feed_url", "poll_id", "uri", "title"])}) t
 WHERE text <> ''
 """
+
+# Form encoding from DuckDB's URL encoding: space as '+', '*' kept, '~' escaped.
+FEED_URLS_SQL = rf"""
+WITH pieces AS (
+  SELECT request_id, coalesce(search_prefix, '{DEFAULT_SEARCH_PREFIX}') AS prefix,
+         list_filter(list_transform(string_split(tag_arg, ','),
+                                    lambda p: {S.java_trim_sql("p")}),
+                     lambda p: length(p) > 0) AS tags
+  FROM tag_requests WHERE tag_arg IS NOT NULL),
+exploded AS (
+  SELECT request_id, prefix, unnest(tags) AS tag, unnest(generate_series(1, len(tags))) AS pos
+  FROM pieces)
+SELECT request_id, CAST(pos AS INTEGER) AS pos, tag,
+       prefix || replace(replace(replace(url_encode(tag), '%20', '+'), '~', '%7E'), '%2A', '*')
+         AS feed_url
+FROM exploded
+"""

@@ -163,3 +163,7 @@ SELECT item_id, sentiment, text,
             THEN 'test' ELSE 'train' END AS side
 FROM ({PREPARED_POSTS_SQL}) p
 """
+
+TOKENS_OF_PREPARED_SQL = f"""
+SELECT item_id, string_split_regex(lower(text), '{S.WS}') AS tokens FROM ({PREPARED_POSTS_SQL}) p
+"""

@@ -7,8 +7,9 @@ import duckdb
 import pytest
 
 from chirpline.plans import feeds, judged, posts
+from chirpline.streaming import jobs
 
-TABLES = ["labeled_posts", "stop_words", "judged_posts", "feed_entries"]
+TABLES = ["labeled_posts", "stop_words", "judged_posts", "feed_entries", "tag_requests"]
 
 CASES = [
     (posts.load_labeled_posts, posts.LABELED_POSTS_WITH_LABEL_SQL),
@@ -22,6 +23,9 @@ CASES = [
     (posts.preview_rows, posts.PREVIEW_OF_PREPARED_SQL),
     (posts.keyed_holdout_split, posts.KEYED_SIDES_SQL),
     (feeds.entry_title_text, feeds.TITLE_TEXTS_SQL),
+    (feeds.feed_urls_from_tags, feeds.FEED_URLS_SQL),
+    (posts.tokenize_text, posts.TOKENS_OF_PREPARED_SQL),
+    (jobs.new_entries_stream, feeds.NEW_ENTRIES_SQL),
     (judged.prediction_pairs, judged.JUDGED_PAIRS_SQL),
     (judged.pair_accuracy, judged.PAIR_ACCURACY_SQL),
     (judged.precision_by_threshold, judged.PRECISION_AT_EACH_SCORE_SQL),

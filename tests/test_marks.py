@@ -125,3 +125,36 @@ def test_text_dedup_across_restart(spark):
          .start().awaitTermination())
         out = spark.read.parquet(f"{work}/sink")
     assert sorted(r["text"] for r in out.collect()) == ["bad day", "good day"]
+
+
+def test_two_query_pipeline_restart(spark, sf001):
+    """Archive and predictions after a stop and restart equal one uninterrupted run."""
+    from chirpline.plans import posts, training
+
+    entries = feeds.entries_of(spark, sf001)
+    words = posts.stop_words_of(spark, sf001)
+    model = training.load_model(training.saved_model(spark, posts.labeled_path(sf001), words))
+    src = tempfile.mkdtemp(prefix="entries-")
+    parts = entries.select("poll_id").distinct().withColumn(
+        "part", F.ntile(2).over(Window.orderBy("poll_id")))
+    staged = entries.join(parts, "poll_id").select(*entries.columns, "part")
+    for part in (1, 2):
+        staged.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(
+            os.path.join(src, f"stage{part}"))
+    landing = tempfile.mkdtemp(prefix="landing-")
+    work = tempfile.mkdtemp(prefix="run-")
+    archive = f"{work}/archive"
+    schema = jobs.archive_schema(entries.schema)
+    for part in (1, 2):
+        folder = os.path.join(src, f"stage{part}")
+        name = [f for f in os.listdir(folder) if f.endswith(".parquet")][0]
+        os.link(os.path.join(folder, name), os.path.join(landing, f"{part:03d}.parquet"))
+        stream = spark.readStream.schema(entries.schema).parquet(landing)
+        jobs.start_new_entries(stream, archive, f"{work}/cp-entries").awaitTermination()
+        jobs.start_predictions(spark, archive, model, words, f"{work}/predictions",
+                               f"{work}/cp-predictions", schema=schema).awaitTermination()
+    got = spark.read.schema(jobs.PREDICTION_SCHEMA).parquet(f"{work}/predictions")
+    texts = [r["text"] for r in got.collect()]
+    assert len(texts) == len(set(texts))
+    new = feeds.title_text(marks.new_entries(entries), words, ("uri",))
+    assert set(texts) == {r[0] for r in new.select("text").distinct().collect()}

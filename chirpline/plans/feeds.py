@@ -42,6 +42,7 @@ def entries_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_title_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered entries with their trimmed, cleaned title; empty texts dropped."""
     return title_text(entries_of(spark, data_dir), stop_words_of(spark, data_dir))
 
 
@@ -81,6 +82,7 @@ def approx_distinct_clean_titles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def feed_urls_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``request_id, pos, tag, feed_url``: one search-feed URL per requested tag."""
     requests = read_table(spark, data_dir, "tag_requests")
     return feed_urls(requests, "tag_arg", "search_prefix", DEFAULT_SEARCH_PREFIX,
                      keep=("request_id",))

@@ -25,18 +25,22 @@ def prediction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC area of the judged pairs, every distinct score a threshold."""
     return metrics.area_under_roc(prediction_pairs(spark, data_dir))
 
 
 def precision_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision of class 1 at every distinct score of the judged pairs."""
     return metrics.precision_by_threshold(prediction_pairs(spark, data_dir))
 
 
 def recall_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of class 1 at every distinct score of the judged pairs."""
     return metrics.recall_by_threshold(prediction_pairs(spark, data_dir))
 
 
 def pair_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``n, accuracy`` of the judged pairs."""
     return metrics.accuracy(prediction_pairs(spark, data_dir))
 
 
@@ -46,6 +50,7 @@ def judged_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_sample_agreement_by_judge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per judge: judgements with a class, agreements with the model, and their share."""
     return metrics.agreement_by(judged(spark, data_dir), "judge", "model_label", "human_label")
 
 

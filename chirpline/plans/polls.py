@@ -20,10 +20,12 @@ def parse_feed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_poll_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls that yield no feed, with ``reason`` ``fetch`` or ``parse``."""
     return feeds.poll_failures(feeds.classify_polls(polls_of(spark, data_dir)))
 
 
 def feed_entry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per parsed entry: poll, feed type and title, entry id and title."""
     entries = parse_feed_polls(spark, data_dir)
     return entries.select("poll_id", "feed_url", "fetched_ms",
                           F.col("source.feed_type").alias("feed_type"),
@@ -31,6 +33,7 @@ def feed_entry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per entry link: the primary link (title ``''``) first, then every listed link."""
     entries = parse_feed_polls(spark, data_dir)
     return entries.select("poll_id", "uri", F.posexplode("links").alias("p", "l")).select(
         "poll_id", "uri", (F.col("p") + 1).cast("int").alias("pos"),
@@ -46,6 +49,7 @@ def entry_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_enclosures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per attachment: URL, media type and length."""
     entries = parse_feed_polls(spark, data_dir)
     return entries.select("poll_id", "uri", F.explode("enclosures").alias("x")).select(
         "poll_id", "uri", F.col("x.url").alias("url"),
@@ -53,6 +57,7 @@ def entry_enclosures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per author or contributor: name, URI and e-mail."""
     entries = parse_feed_polls(spark, data_dir)
     people = F.concat(
         F.transform("authors", lambda p: F.struct(F.lit("author").alias("role"), p.alias("p"))),
@@ -64,6 +69,7 @@ def entry_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_content_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per content block or description: part, text and declared type."""
     entries = parse_feed_polls(spark, data_dir)
     blocks = F.concat(
         F.transform("content", lambda b: F.struct(F.lit("content").alias("part"), b.alias("b"))),

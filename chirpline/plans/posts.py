@@ -40,17 +40,20 @@ def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id, text``: each labeled post's text through the standard cleaning profile."""
     words = stop_words_of(spark, data_dir)
     df = read_labeled(spark, labeled_path(data_dir))
     return df.select("item_id", T.clean_text(F.col("text"), words).alias("text"))
 
 
 def clean_post_text_light(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id, text``: the light profile, which keeps hashtag words and stop words."""
     df = read_labeled(spark, labeled_path(data_dir))
     return df.select("item_id", T.clean_text_light(F.col("text")).alias("text"))
 
 
 def clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id, tokens``: the kept words of the standard profile, before joining and squeezing."""
     words = stop_words_of(spark, data_dir)
     df = read_labeled(spark, labeled_path(data_dir))
     return df.select("item_id", T.clean_tokens(F.col("text"), words).alias("tokens"))
@@ -79,26 +82,31 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 prepared rows by numeric id, then text, then label (NULL first)."""
     prepared = prepare_training_set(spark, data_dir)
     order = [numeric_order("item_id"), F.col("text"), F.col("sentiment").asc_nulls_first()]
     return preview(prepared, 20, order).select("item_id", "sentiment", "text")
 
 
 def keyed_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows with ``side`` from a hash of the id (about 30% ``test``)."""
     return keyed_split(prepare_training_set(spark, data_dir), "item_id")
 
 
 def seeded_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared, labeled rows drawn independently into train (0.7) and test (0.3), seed 28."""
     labeled = with_label(prepare_training_set(spark, data_dir))
     return seeded_split(labeled.select("item_id", "label", "text"), 0.7, 28)
 
 
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id, tokens``: prepared text split as the model's first stage splits it."""
     prepared = prepare_training_set(spark, data_dir).select("item_id", "text")
     return tokenize(prepared, "text", "tokens").select("item_id", "tokens")
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id, bucket, count``: the model's 5,000-bucket hashed term counts, sparse."""
     prepared = prepare_training_set(spark, data_dir)
     return hashed_counts(prepared, "text", training.NUM_FEATURES, keep=("item_id",))
 

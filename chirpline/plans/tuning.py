@@ -176,22 +176,27 @@ def tune(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
 
 
 def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression (100 iterations) over feature count x regularization."""
     return tune(spark, data_dir, "logistic")
 
 
 def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted trees over feature count x iterations."""
     return tune(spark, data_dir, "boosting")
 
 
 def tune_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear SVM over feature count x regularization x iterations."""
     return tune(spark, data_dir, "svm")
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest over feature count x tree count."""
     return tune(spark, data_dir, "forest")
 
 
 def tune_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multinomial naive Bayes (smoothing 1.0) over feature count."""
     return tune(spark, data_dir, "bayes")
 
 

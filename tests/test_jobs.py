@@ -1,6 +1,5 @@
 """Laws the jobs promise, checked on the sf0.01 tables."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from chirpline.plans import feeds, models, polls, posts, training

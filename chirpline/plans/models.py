@@ -9,14 +9,14 @@ from chirpline.operators import metrics
 from chirpline.operators.split import keyed_split
 from chirpline.plans import training
 from chirpline.plans.posts import labeled_path, prepare_training_set, stop_words_of
-from chirpline.session import dataset_key, work_path
+from chirpline.session import dataset_key, run_path
 from chirpline.sources.tables import read_table, spread, table_path, with_label
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the production model on the train side, save it (overwriting), report it."""
-    _, path, n_rows = training.train_and_save(spark, labeled_path(data_dir),
-                                              stop_words_of(spark, data_dir))
+    _, path, n_rows, _ = training.train_and_save(spark, labeled_path(data_dir),
+                                                 stop_words_of(spark, data_dir))
     return spark.createDataFrame(
         [(n_rows, training.NUM_FEATURES, training.MAX_ITER, training.REG_PARAM, path)],
         "n_rows bigint, num_features int, max_iter int, reg_param double, model_path string")
@@ -29,10 +29,9 @@ def _test_side(prepared: DataFrame) -> DataFrame:
 
 def train_and_score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare, split, train and save, reload, then score the labeled test side."""
-    path = labeled_path(data_dir)
-    _, saved, _ = training.train_and_save(spark, path, stop_words_of(spark, data_dir))
+    _, saved, _, prepared = training.train_and_save(spark, labeled_path(data_dir),
+                                                    stop_words_of(spark, data_dir))
     model = training.load_model(saved)
-    prepared = spark.read.parquet(training.prepared_table_path(spark, path))
     test = _test_side(prepared).select("item_id", "label", "text")
     return training.predict(model, test).select("item_id", "label", "text", "prediction")
 
@@ -56,7 +55,7 @@ def margin_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     path = labeled_path(data_dir)
     words = stop_words_of(spark, data_dir)
     model = training.load_model(training.saved_model(spark, path, words))
-    prepared = spark.read.parquet(training.prepared_table_path(spark, path))
+    prepared = training.prepare_training_set(spark, path, words)
     scored = training.predict(model, _test_side(prepared).select("item_id", "label", "text"))
     return metrics.threshold_curve(scored, "margin", "label")
 
@@ -74,8 +73,7 @@ def flagged_by_source_documents(spark: SparkSession, data_dir: str) -> DataFrame
     # Join first so only labeled documents are spread and cleaned.
     joined = spread(docs.join(labels, "doc_id"), "doc_id")
     # Written once to the shared folder: training and scoring both read it.
-    path = work_path(spark, "tables", dataset_key(table_path(data_dir, "documents")),
-                     "prepared-documents")
+    path = run_path(spark, "prepared-documents", dataset_key(table_path(data_dir, "documents")))
     training.prepare_posts(joined, words, id_col="doc_id").write.mode("overwrite").parquet(path)
     prepared = spark.read.parquet(path)
     is_train = F.pmod(F.col("doc_id"), F.lit(10)) < 7

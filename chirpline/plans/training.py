@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chirpline.functions.text import clean_text
 from chirpline.operators.dedup import dedup_text
 from chirpline.operators.split import keyed_split
-from chirpline.session import dataset_key, work_path
+from chirpline.session import dataset_key, run_path, work_path
 from chirpline.sources.tables import read_labeled, with_label
 
 NUM_FEATURES = 5000
@@ -39,7 +39,12 @@ def prepare_posts(df: DataFrame, stop_words: list[str], id_col: str = "item_id",
 
 
 def prepared_table_path(spark: SparkSession, labeled_path: str) -> str:
-    return work_path(spark, "tables", dataset_key(labeled_path), "prepared")
+    """A fresh folder for one run's prepared table.
+
+    Each run writes its own copy, so jobs running at the same time never
+    overwrite each other's input.
+    """
+    return run_path(spark, "prepared", dataset_key(labeled_path))
 
 
 def prepare_training_set(spark: SparkSession, labeled_path: str, stop_words: list[str],
@@ -120,8 +125,12 @@ def _rebind(model: PipelineModel, text_col: str) -> PipelineModel:
 
 
 def train_and_save(spark: SparkSession, labeled_path: str, stop_words: list[str],
-                   path: str | None = None) -> tuple[PipelineModel, str, int]:
-    """Prepare, keyed split, fit on the train side and save (overwriting)."""
+                   path: str | None = None) -> tuple[PipelineModel, str, int, DataFrame]:
+    """Prepare, keyed split, fit on the train side and save (overwriting).
+
+    Returns the model, where it was saved, the training row count and the
+    prepared table the model was trained from.
+    """
     prepared = prepare_training_set(spark, labeled_path, stop_words)
     train = (with_label(keyed_split(prepared, "item_id"))
              .where(F.col("side") == "train"))
@@ -131,7 +140,7 @@ def train_and_save(spark: SparkSession, labeled_path: str, stop_words: list[str]
     rows.unpersist()
     target = path or model_path(spark, labeled_path)
     save_model(model, target)
-    return model, target, n_rows
+    return model, target, n_rows, prepared
 
 
 def saved_model(spark: SparkSession, labeled_path: str, stop_words: list[str]) -> str:

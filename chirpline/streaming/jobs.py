@@ -48,6 +48,21 @@ PREDICTION_SCHEMA = StructType([
     StructField("batch_id", LongType())])
 
 
+WRITE_SALT = 4
+
+
+def cluster_for_write(df: DataFrame, partition_cols, salt_of: list[str],
+                      salt: int = WRITE_SALT) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without it every task writes one file per partition value it holds;
+    with it each value gets about ``salt`` files, and a hot value is still
+    spread over ``salt`` tasks.
+    """
+    bucket = F.pmod(F.xxhash64(*salt_of), F.lit(salt))
+    return df.repartition(*partition_cols, bucket)
+
+
 def archive_schema(entry_schema: StructType) -> StructType:
     """The archive's schema: entry columns, then the partition columns.
 
@@ -126,7 +141,8 @@ def new_entries_batch(missing_updated: str, archive: str, marks_root: str
         prior = spark.read.parquet(prior_path) if prior_path else None
         entries = batch.persist()
         emitted = M.new_entries(entries, missing_updated, prior)
-        (emitted.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        stamped = emitted.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (cluster_for_write(stamped, ARCHIVE_PARTITIONS, ["feed_url", "poll_id"])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*ARCHIVE_PARTITIONS).parquet(archive))
         advanced = M.advance_marks(M.entry_times(entries, missing_updated), prior)
@@ -190,7 +206,8 @@ def start_predictions(spark: SparkSession, archive: str, model: PipelineModel,
     archived = spark.readStream.schema(schema).parquet(archive)
     texts = title_text(archived, stop_words, ("tag", "batch_id", "feed_url", "uri", "title"))
     scored = training.predict(model, dedup_texts(texts))
-    return (scored.select("tag", "batch_id", "feed_url", "uri", "title", "text", "prediction")
+    rows = scored.select("tag", "batch_id", "feed_url", "uri", "title", "text", "prediction")
+    return (cluster_for_write(rows, ARCHIVE_PARTITIONS, ["text"])
             .writeStream.format("parquet").partitionBy(*ARCHIVE_PARTITIONS)
             .option("path", sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

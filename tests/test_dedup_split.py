@@ -51,3 +51,19 @@ def test_seeded_split_share(spark):
     rows = seeded_split(df, 0.7, 28).collect()
     share = sum(1 for r in rows if r["side"] == "test") / len(rows)
     assert abs(share - 0.3) < 3 * (0.21 / len(rows)) ** 0.5
+
+
+def test_hot_text_is_spread_and_resolved(spark):
+    # A third of the rows carry one text; the plan must never cluster rows by text alone.
+    rows = [(str(i), "hot" if i % 3 == 0 else f"t{i}") for i in range(3000)]
+    rows += [("0", "hot")]  # an exact copy of the winning row
+    df = spark.createDataFrame(rows, "item_id string, text string").repartition(6)
+    out = dedup_text(df, "text", "item_id")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(text#" in plan and "_dedup_num" in plan
+    for line in plan.splitlines():
+        if "Window" in line:
+            assert "_dedup_num" in line and "_dedup_raw" in line
+    kept = [r for r in out.collect() if r["text"] == "hot"]
+    assert [r["item_id"] for r in kept] == ["0"]
+    assert out.count() == len(rows)

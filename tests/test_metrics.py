@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from chirpline.operators import metrics
 
@@ -63,3 +64,24 @@ def test_margin_curve_matches_brute_force(spark):
         assert r["precision"] == pytest.approx(p)
         assert r["recall"] == pytest.approx(rc)
         assert r["auc"] == pytest.approx(auc)
+
+
+def test_area_and_accuracy_equal_mllib(spark):
+    from pyspark.ml.evaluation import (BinaryClassificationEvaluator,
+                                       MulticlassClassificationEvaluator)
+    from pyspark.ml.functions import array_to_vector
+
+    rnd = random.Random(11)
+    rows = []
+    for _ in range(400):
+        y = float(rnd.random() < 0.45)
+        # "+ 0.0" turns -0.0 into 0.0: MLlib keys its curve by exact doubles,
+        # while SQL grouping treats both zeros as one score.
+        margin = round(rnd.gauss(0.6 if y else -0.2, 1.0), 1) + 0.0
+        rows.append((margin, y, float(margin > 0)))
+    df = spark.createDataFrame(rows, "margin double, label double, prediction double")
+    raw = df.withColumn("rawPrediction", array_to_vector(F.array(-F.col("margin"), F.col("margin"))))
+    mllib_auc = BinaryClassificationEvaluator(numBins=0).evaluate(raw)
+    assert metrics.area_under_roc(df, "margin").first()["auc"] == pytest.approx(mllib_auc)
+    mllib_acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(df)
+    assert metrics.accuracy(df).first()["accuracy"] == pytest.approx(mllib_acc)

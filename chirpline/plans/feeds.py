@@ -29,12 +29,17 @@ def computed_once(expr: Column, name: str) -> Column:
     return F.explode(F.array(expr)).alias(name)
 
 
+def drop_empty(df: DataFrame, col: str = "text") -> DataFrame:
+    """Rows whose ``col`` is a non-empty string."""
+    return df.where(F.length(col) > 0)
+
+
 def title_text(entries: DataFrame, stop_words: list[str], keep=ENTRY_KEYS) -> DataFrame:
     """``keep..., text``: the trimmed title cleaned; NULL titles and empty texts dropped."""
     text = clean_text(java_trim(F.col("title")), stop_words)
-    return (entries.where(F.col("title").isNotNull())
-            .select(*keep, computed_once(text, "text"))
-            .where(F.length("text") > 0))
+    cleaned = (entries.where(F.col("title").isNotNull())
+               .select(*keep, computed_once(text, "text")))
+    return drop_empty(cleaned, "text")
 
 
 def entries_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,15 +47,18 @@ def mark_time() -> Column:
     return F.when(F.col("updated_ms") == 0, F.col("published_ms")).otherwise(F.col("updated_ms"))
 
 
-def marks_before_polls(entries: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+def marks_before_polls(entries: DataFrame, prior: DataFrame | None = None,
+                       poll_ids: DataFrame | None = None) -> DataFrame:
     """``feed_url, poll_id, mark``: each feed's mark just before each poll.
 
     ``entries`` already has filled times (:func:`entry_times`).  ``prior``
     (``feed_url, mark``) carries marks from earlier input, for streams.
+    ``poll_ids`` (a ``poll_id`` column, e.g. of the raw scan) is where the
+    poll-id ranges are sampled from.
     """
     per_poll = entries.groupBy(FEED, POLL).agg(F.max(mark_time()).alias("poll_mark"))
     running = running_aggregate(per_poll, POLL, ["poll_mark"], how="max",
-                                partition_cols=[FEED], exclusive=True)
+                                partition_cols=[FEED], exclusive=True, cut_source=poll_ids)
     marks = running.select(FEED, POLL, F.col("run_poll_mark").alias("mark"))
     if prior is not None:
         marks = (marks.join(prior.select(FEED, F.col("mark").alias("_prior")), FEED, "left")
@@ -74,7 +77,7 @@ def new_entries(entries: DataFrame, missing_updated: str = "fetched",
     """
     cols = entries.columns
     base = entry_times(entries.repartition(FEED, POLL), missing_updated).dropDuplicates()
-    marks = marks_before_polls(base, prior)
+    marks = marks_before_polls(base, prior, poll_ids=entries.select(POLL))
     joined = base.join(marks, [FEED, POLL], "left")
     emitted = joined.where(F.col("mark").isNull() | (newest_time() > F.col("mark")))
     return emitted.select(*cols)

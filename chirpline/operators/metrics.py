@@ -44,7 +44,9 @@ def threshold_table(pairs: DataFrame, score_col: str = "prediction",
                     label_col: str = "label") -> DataFrame:
     """``threshold, pos, neg, tp, fp, n_pos, n_neg`` for every distinct score."""
     counts = score_counts(pairs, score_col, label_col)
-    running = running_aggregate(counts, "score", ["pos", "neg"], how="sum", descending=True)
+    scores = pairs.select(F.col(score_col).cast("double").alias("score"))
+    running = running_aggregate(counts, "score", ["pos", "neg"], how="sum", descending=True,
+                                cut_source=scores)
     totals = counts.agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     # One-row totals table: a proven-small broadcast.
     return (running.crossJoin(F.broadcast(totals))

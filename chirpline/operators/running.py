@@ -41,19 +41,25 @@ def _range_id(order_col: str, cuts: list[float]):
 def running_aggregate(df: DataFrame, order_col: str, value_cols: Sequence[str],
                       how: str = "sum", partition_cols: Sequence[str] = (),
                       descending: bool = False, exclusive: bool = False,
-                      ranges: int = DEFAULT_RANGES, prefix: str = "run_") -> DataFrame:
+                      ranges: int = DEFAULT_RANGES, prefix: str = "run_",
+                      cut_source: DataFrame | None = None) -> DataFrame:
     """Add ``<prefix><col>``: the running sum or max of each value column.
 
     Rows are taken in ``order_col`` order (high to low when ``descending``)
     within each ``partition_cols`` group; ``order_col`` values must be
     distinct within a group.  ``exclusive`` leaves out the row itself (NULL
     for a group's first row when ``how="max"``, 0 for sums).
+
+    ``cut_source`` is any DataFrame with ``order_col`` to take the range cut
+    points from.  When ``df`` is an aggregate, pass the column it came from:
+    the quantile pass then reads one pruned column instead of running the
+    aggregate's scan and shuffle a second time.
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
     parts = list(partition_cols)
-    cuts = _cut_points(df, order_col, ranges)
+    cuts = _cut_points(cut_source if cut_source is not None else df, order_col, ranges)
     ranged = df.withColumn(_RANGE, _range_id(order_col, cuts))
     # Ranges run high-to-low for a descending order.
     range_order = F.col(_RANGE).desc() if descending else F.col(_RANGE).asc()

@@ -216,36 +216,39 @@ def start_predictions(spark: SparkSession, archive: str, model: PipelineModel,
 # ---------------------------------------------------------------- jobs
 
 
-def _run_new_entries(spark: SparkSession, data_dir: str, missing_updated: str = "fetched"
-                     ) -> tuple[str, DataFrame]:
+def _run_new_entries(spark: SparkSession, data_dir: str, missing_updated: str = "fetched",
+                     max_files_per_trigger: int | None = None) -> tuple[str, DataFrame]:
     """Run the new-entries query over the available input; return its run folder and archive."""
     run = run_path(spark, "new_entries")
     archive = f"{run}/archive"
-    entries = entry_stream(spark, table_path(data_dir, "feed_entries"))
+    entries = entry_stream(spark, table_path(data_dir, "feed_entries"), max_files_per_trigger)
     query = start_new_entries(entries, archive, f"{run}/checkpoint", missing_updated)
     query.awaitTermination()
     ensure_folder(spark, archive)
     return run, spark.read.schema(archive_schema(entries.schema)).parquet(archive)
 
 
-def new_entries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_entries_stream(spark: SparkSession, data_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """New entries computed by the streaming query, read back from its archive."""
-    _, archived = _run_new_entries(spark, data_dir)
+    _, archived = _run_new_entries(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     return archived.select(*NEW_ENTRY_COLUMNS)
 
 
-def archive_new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_new_entries(spark: SparkSession, data_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The archive's content: emitted entries by tag and micro-batch."""
-    _, archived = _run_new_entries(spark, data_dir)
+    _, archived = _run_new_entries(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     return archived.select("tag", "batch_id", *[c for c in NEW_ENTRY_COLUMNS if c != "tag"])
 
 
-def dedup_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_text_stream(spark: SparkSession, data_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """First occurrence of every cleaned title across the stream (checkpointed state)."""
     use_rocksdb_state(spark)
     run = run_path(spark, "dedup_text")
     words = stop_words_of(spark, data_dir)
-    entries = entry_stream(spark, table_path(data_dir, "feed_entries"))
+    entries = entry_stream(spark, table_path(data_dir, "feed_entries"), max_files_per_trigger)
     texts = dedup_texts(title_text(entries, words, ("feed_url", "poll_id", "uri", "title")))
     query = (texts.writeStream.format("parquet").option("path", f"{run}/sink")
              .option("checkpointLocation", f"{run}/checkpoint")
@@ -254,8 +257,8 @@ def dedup_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/sink").select("text", "feed_url", "poll_id", "uri", "title")
 
 
-def dedup_text_within_window(spark: SparkSession, data_dir: str, within: str = "2 days"
-                             ) -> DataFrame:
+def dedup_text_within_window(spark: SparkSession, data_dir: str, within: str = "2 days",
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Suppress cleaned titles seen within ``within`` of event time (bounded state).
 
     Event time is the entry's published time, else its fetch time.
@@ -263,7 +266,8 @@ def dedup_text_within_window(spark: SparkSession, data_dir: str, within: str = "
     use_rocksdb_state(spark)
     run = run_path(spark, "dedup_window")
     words = stop_words_of(spark, data_dir)
-    entries = entry_stream(spark, table_path(data_dir, "feed_entries")).withColumn(
+    entries = entry_stream(spark, table_path(data_dir, "feed_entries"),
+                           max_files_per_trigger).withColumn(
         "event_time", F.timestamp_millis(F.coalesce("published_ms", "fetched_ms")))
     texts = title_text(entries, words, ("feed_url", "poll_id", "uri", "title", "event_time"))
     query = (dedup_texts(texts, within).writeStream.format("parquet")
@@ -274,13 +278,14 @@ def dedup_text_within_window(spark: SparkSession, data_dir: str, within: str = "
                                                     "event_time")
 
 
-def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_stream(spark: SparkSession, data_dir: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Score first-seen cleaned titles of the stream with the saved model, loaded once."""
     use_rocksdb_state(spark)
     run = run_path(spark, "score")
     words = stop_words_of(spark, data_dir)
     model = training.load_model(training.saved_model(spark, labeled_path(data_dir), words))
-    entries = entry_stream(spark, table_path(data_dir, "feed_entries"))
+    entries = entry_stream(spark, table_path(data_dir, "feed_entries"), max_files_per_trigger)
     texts = dedup_texts(title_text(entries, words, ("uri",)))
     query = (training.predict(model, texts).select("text", "uri", "prediction")
              .writeStream.format("parquet").option("path", f"{run}/sink")
@@ -290,12 +295,13 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/sink")
 
 
-def classify_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_feed_stream(spark: SparkSession, data_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The whole live job: new entries, archive, clean, drop empty, dedup, score."""
     words = stop_words_of(spark, data_dir)
     model = training.load_model(training.saved_model(spark, labeled_path(data_dir), words))
     use_rocksdb_state(spark)
-    run, archived = _run_new_entries(spark, data_dir)
+    run, archived = _run_new_entries(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     archive = f"{run}/archive"
     sink = f"{run}/predictions"
     query = start_predictions(spark, archive, model, words, sink, f"{run}/checkpoint-predictions",

@@ -74,7 +74,8 @@ def flagged_by_source_documents(spark: SparkSession, data_dir: str) -> DataFrame
     joined = spread(docs.join(labels, "doc_id"), "doc_id")
     # Written once to the shared folder: training and scoring both read it.
     path = run_path(spark, "prepared-documents", dataset_key(table_path(data_dir, "documents")))
-    training.prepare_posts(joined, words, id_col="doc_id").write.mode("overwrite").parquet(path)
+    prepared = training.prepare_posts(joined, words, id_col="doc_id", stage_path=path + "-cleaned")
+    prepared.write.mode("overwrite").parquet(path)
     prepared = spark.read.parquet(path)
     is_train = F.pmod(F.col("doc_id"), F.lit(10)) < 7
     model = training.train_model(prepared.where(is_train))

@@ -33,9 +33,17 @@ def clean_posts(df: DataFrame, stop_words: list[str], text_col: str = "text") ->
 
 
 def prepare_posts(df: DataFrame, stop_words: list[str], id_col: str = "item_id",
-                  text_col: str = "text") -> DataFrame:
-    """Clean, then blank texts an earlier id already had; ids, labels, row count kept."""
-    return dedup_text(clean_posts(df, stop_words, text_col), text_col, id_col, mode="blank")
+                  text_col: str = "text", stage_path: str | None = None) -> DataFrame:
+    """Clean, then blank texts an earlier id already had; ids, labels, row count kept.
+
+    With ``stage_path`` the cleaned rows are written there first, so the
+    dedup's two branches read them instead of each running the cleaning.
+    """
+    cleaned = clean_posts(df, stop_words, text_col)
+    if stage_path:
+        cleaned.write.mode("overwrite").parquet(stage_path)
+        cleaned = df.sparkSession.read.parquet(stage_path)
+    return dedup_text(cleaned, text_col, id_col, mode="blank")
 
 
 def prepared_table_path(spark: SparkSession, labeled_path: str) -> str:
@@ -56,13 +64,11 @@ def prepare_training_set(spark: SparkSession, labeled_path: str, stop_words: lis
     sentiment, text``.
     """
     path = out_path or prepared_table_path(spark, labeled_path)
-    cleaned_path = path.rstrip("/") + "-cleaned"
     # Clean once into the shared folder: the dedup reads the cleaned rows in
     # two branches, and the regex work should not run in both.
-    clean_posts(read_labeled(spark, labeled_path), stop_words).write.mode(
-        "overwrite").parquet(cleaned_path)
-    cleaned = spark.read.parquet(cleaned_path)
-    dedup_text(cleaned, "text", "item_id", mode="blank").write.mode("overwrite").parquet(path)
+    prepared = prepare_posts(read_labeled(spark, labeled_path), stop_words,
+                             stage_path=path.rstrip("/") + "-cleaned")
+    prepared.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -133,7 +133,13 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
 
 def new_entries_batch(missing_updated: str, archive: str, marks_root: str
                       ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` body of the new-entries query."""
+    """The ``foreachBatch`` body of the new-entries query.
+
+    Only the previous version of the marks is ever read (a replay re-runs
+    the last batch only), so after writing version ``n`` the version
+    ``n - 2`` is removed when this run wrote it.
+    """
+    written: set[int] = set()
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -147,6 +153,11 @@ def new_entries_batch(missing_updated: str, archive: str, marks_root: str
          .partitionBy(*ARCHIVE_PARTITIONS).parquet(archive))
         advanced = M.advance_marks(M.entry_times(entries, missing_updated), prior)
         advanced.write.mode("overwrite").parquet(f"{marks_root}/v={batch_id}")
+        written.add(batch_id)
+        if batch_id - 2 in written:
+            p, fs = _fs(spark, f"{marks_root}/v={batch_id - 2}")
+            fs.delete(p, True)
+            written.discard(batch_id - 2)
         entries.unpersist()
 
     return run

@@ -158,3 +158,25 @@ def test_two_query_pipeline_restart(spark, sf001):
     assert len(texts) == len(set(texts))
     new = feeds.title_text(marks.new_entries(entries), words, ("uri",))
     assert set(texts) == {r[0] for r in new.select("text").distinct().collect()}
+
+
+def test_windowed_dedup_forgets_old_texts(spark):
+    day = 86_400_000
+    schema = "feed_url string, poll_id bigint, uri string, title string, fetched_ms bigint"
+    src = tempfile.mkdtemp(prefix="titles-")
+    work = tempfile.mkdtemp(prefix="run-")
+    batches = [[("good day", 0), ("good day", day // 2), ("late news", 10 * day)],
+               [("good day", 10 * day), ("late news", 10 * day + 1)]]
+    for i, rows in enumerate(batches):
+        data = [("f", i, f"u{i}{j}", t, ms) for j, (t, ms) in enumerate(rows)]
+        spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{src}/b{i}")
+        stream = spark.readStream.schema(schema).parquet(f"{src}/b*").withColumn(
+            "event_time", F.timestamp_millis("fetched_ms"))
+        texts = jobs.dedup_texts(feeds.title_text(stream, ["the"], ("uri", "event_time")),
+                                 within="2 days")
+        (texts.writeStream.format("parquet").option("path", f"{work}/sink")
+         .option("checkpointLocation", f"{work}/cp").trigger(availableNow=True)
+         .start().awaitTermination())
+    got = sorted(r["text"] for r in spark.read.parquet(f"{work}/sink").collect())
+    # Within two days "good day" is kept once; ten days later it is new again.
+    assert got == ["good day", "good day", "late news"]

@@ -83,7 +83,8 @@ def classify_polls(polls: DataFrame) -> DataFrame:
     well-formed RSS 2.0 or Atom 1.0 document).  Each body is parsed once,
     by the parser of its dialect.
     """
-    body = F.col("body")
+    # A leading byte-order mark is not part of the document.
+    body = F.regexp_replace(F.col("body"), "^\uFEFF", "")
     name, attrs = _root(body)
     fetched = F.col("error").isNull() & body.isNotNull()
     is_rss = fetched & (name == "rss") & attrs.rlike(_RSS_VERSION)

@@ -74,3 +74,11 @@ def test_classify_feed_stream_laws(spark, sf001):
     assert again.where(F.col("seen") != F.col("prediction")).count() == 0
     totals = jobs.sentiment_by_tag(spark, sf001).agg(F.sum("n_posts")).first()[0]
     assert totals == len(texts)
+
+
+def test_title_text_reads_only_needed_columns(spark, sf001):
+    plan = feeds.entry_title_text(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<feed_url:string,poll_id:bigint,uri:string,title:string>" in plan
+    assert "PushedFilters: [IsNotNull(title)]" in plan
+    # The cleaning expression is evaluated once (not copied into a filter).
+    assert plan.count("array_join(") == 1

@@ -50,17 +50,25 @@ def _norm(row):
     return tuple(out)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """A data folder and a DuckDB connection with its tables as views.
+
+    ``odd`` (nulls, repeated rows and keys) is used when the data folder has it.
+    """
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
-    return con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+    return folder, con
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, duck, job, sql):
-    df = job(spark, sf001)
+def test_job_matches_reference_sql(spark, tables, job, sql):
+    folder, duck = tables
+    df = job(spark, folder)
     rel = duck.sql(sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     got = sorted((_norm(r) for r in df.collect()), key=repr)

@@ -1,8 +1,11 @@
 """Feed parsing on the sf0.01 polls against a plain Python XML parse of each body."""
 
+import os
 import re
 import xml.etree.ElementTree as ET
 
+import pytest
+
 from chirpline.plans import polls
 
 ATOM = "{http://www.w3.org/2005/Atom}"
@@ -30,9 +33,17 @@ def python_parse(body):
     return None
 
 
-def test_rows_and_failures_match_python_parse(spark, sf001):
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
+def test_rows_and_failures_match_python_parse(spark, folder):
     raw = {}
-    for r in spark.read.parquet(f"{sf001}/feed_polls.parquet").collect():
+    for r in spark.read.parquet(f"{folder}/feed_polls.parquet").collect():
         raw[r["poll_id"]] = r
     want_rows, want_failures = [], {}
     for pid, r in raw.items():
@@ -45,11 +56,11 @@ def test_rows_and_failures_match_python_parse(spark, sf001):
             continue
         feed_type, feed_title, rows = parsed
         want_rows += [(pid, feed_type, feed_title, uri, title) for uri, title in rows]
-    got_failures = {r["poll_id"]: r["reason"] for r in polls.feed_poll_failures(spark, sf001)
+    got_failures = {r["poll_id"]: r["reason"] for r in polls.feed_poll_failures(spark, folder)
                     .collect()}
     assert got_failures == want_failures
     got_rows = [(r["poll_id"], r["feed_type"], r["feed_title"], r["uri"], r["title"])
-                for r in polls.feed_entry_rows(spark, sf001).collect()]
+                for r in polls.feed_entry_rows(spark, folder).collect()]
     assert sorted(got_rows, key=repr) == sorted(want_rows, key=repr)
 
 
@@ -127,9 +138,9 @@ def python_entries(poll_id, body, fetched_ms):
     return None
 
 
-def test_flattened_parts_match_python_parse(spark, sf001):
+def test_flattened_parts_match_python_parse(spark, folder):
     want = {"links": [], "enclosures": [], "people": [], "blocks": [], "dates": []}
-    for r in spark.read.parquet(f"{sf001}/feed_polls.parquet").dropDuplicates(["poll_id"]).collect():
+    for r in spark.read.parquet(f"{folder}/feed_polls.parquet").dropDuplicates(["poll_id"]).collect():
         if r["error"] is not None or r["body"] is None:
             continue
         parts = python_entries(r["poll_id"], r["body"], r["fetched_ms"])
@@ -139,5 +150,5 @@ def test_flattened_parts_match_python_parse(spark, sf001):
             "people": polls.entry_people, "blocks": polls.entry_content_blocks,
             "dates": polls.entry_dates}
     for key, job in jobs.items():
-        got = [tuple(r) for r in job(spark, sf001).collect()]
+        got = [tuple(r) for r in job(spark, folder).collect()]
         assert sorted(got, key=repr) == sorted(want[key], key=repr), key

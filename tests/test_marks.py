@@ -65,9 +65,13 @@ def simulate(rows, missing_updated="fetched"):
     return sorted(out, key=repr)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("missing_updated", ["fetched", "published"])
-def test_batch_equals_sequential_receiver(spark, sf001, missing_updated):
-    entries = feeds.entries_of(spark, sf001)
+def test_batch_equals_sequential_receiver(spark, data_root, folder, missing_updated):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    entries = feeds.entries_of(spark, path)
     want = simulate(entries.collect(), missing_updated)
     got = marks.new_entries(entries, missing_updated).select(
         "feed_url", "poll_id", "uri", "title", "published_ms", "updated_ms").collect()

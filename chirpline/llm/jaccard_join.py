@@ -283,11 +283,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without near copies: of each component the document with the smallest id stays.
 
-    Ids must be unique here.
+    A null id comes after all others. Of rows with equal id and text, one stays.
     """
-    firsts = near_copies(docs, id_col, text_col).where("doc_id = component_id").select(
-        F.col("doc_id").alias("_first"))
-    return docs.join(firsts, F.col(id_col) == F.col("_first"), "left_semi")
+    keyed = docs.withColumn("_row", F.xxhash64(F.col(id_col), F.col(text_col)))
+    ids = keyed.select(F.col("_row").alias("row"), F.col(id_col).alias("id")).distinct()
+    order = F.struct(F.col("id").isNull(), F.col("id"), F.col("row"))
+    stays = (near_copies(keyed, "_row", text_col).select(F.col("doc_id").alias("row"), "component_id").distinct()
+             .join(ids, "row").groupBy("component_id").agg(F.min(order)["row"].alias("_row")))
+    return keyed.join(stays, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from chirpline.llm.words import hash_words
 from chirpline.session import ship_package
@@ -26,7 +28,6 @@ SAMPLE_ROWS = 8000  # labelled texts that the machine learns from, at most
 FACTORS, STEPS, BATCH, RATE, DECAY = 8, 800, 128, 0.02, 1e-4
 TEXTS_AT_ONCE = 512
 THRESHOLD = 0.7
-SCORES_SCHEMA = "doc_id long, score double"
 _BYTES = np.arange(256)
 # Kinds of bytes whose share tells about a text's structure.
 _KINDS = np.stack([
@@ -187,22 +188,25 @@ def train_classifier(docs: DataFrame, labels: DataFrame, label_col: str, id_col:
                                 np.frombuffer(learnt[0]["factors"], np.float32).reshape(SIZE, FACTORS))
 
 
-def score_documents(docs: DataFrame, machine: FactorisationMachine, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """``doc_id, score``: how likely each whole text has label 1, from 0 to 1.
+def quality_score(machine: FactorisationMachine):
+    """A function of a text column: how likely each whole text has label 1, from 0 to 1."""
+    @F.pandas_udf(DoubleType())
+    def score(texts: pd.Series) -> pd.Series:
+        parts = [machine.score(text_features(pa.array(texts[at:at + TEXTS_AT_ONCE], pa.string())))
+                 for at in range(0, len(texts), TEXTS_AT_ONCE)]
+        return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
+    return score
+
+
+def with_scores(docs: DataFrame, machine: FactorisationMachine, text_col: str = "text") -> DataFrame:
+    """``docs`` with the ``score`` of each whole text.
 
     Only the text is read. A null text counts as empty, and the empty text has a
-    score too. Repeated rows each give a row; an empty table gives an empty result.
+    score too. All rows and columns stay; a column already named ``score`` is
+    replaced.
     """
-    def score(batches):
-        for whole in batches:
-            for batch in _slices(whole):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(machine.score(text_features(batch.column(1))), pa.float64())],
-                    names=["doc_id", "score"])
-
     ship_package(docs.sparkSession)
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(score, SCORES_SCHEMA)
+    return docs.withColumn("score", quality_score(machine)(F.col(text_col).cast("string")))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -219,6 +223,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document; 0.7 and above counts as good."""
     docs = read_table(spark, data_dir, "documents")
     machine = train_on_quality(docs, read_table(spark, data_dir, "labels"))
-    return score_documents(docs, machine).select(
+    return with_scores(docs.select("doc_id", "text"), machine).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

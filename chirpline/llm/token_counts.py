@@ -26,7 +26,7 @@ PIECE_CHARS = 1 << 16
 # One space between two words. Pieces hold white space only at their start or
 # throughout, so none spans the place before such a space; U+2581 is how the
 # model writes a space.
-_SAFE_CUT = re.compile("(?<=[^ ▁]) (?=[^ ])")
+SAFE_CUT = re.compile("(?<=[^ ▁]) (?=[^ ])")
 
 
 def model_file(name: str, folder: str | None = None) -> str:
@@ -43,7 +43,7 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     """
     start = 0
     while len(text) - start > size:
-        cut = _SAFE_CUT.search(text, start + size)
+        cut = SAFE_CUT.search(text, start + size)
         if cut is None:
             break
         yield text[start:cut.start()]

@@ -85,8 +85,13 @@ def test_components_of_long_chains(spark):
 
 def test_one_document_of_each_group_stays(documents):
     text = " ".join(f"w{i}" for i in range(50))
-    docs = documents([text, text + " more", "other words", None, text, None])
-    assert sorted(r["doc_id"] for r in one_of_each(docs).collect()) == [0, 2, 3, 5]
+    rows = [(0, text, "a"), (1, text + " more", "a"), (2, "other words", "a"), (3, None, "a"), (4, text, None),
+            (5, None, "a"), (2, "other words", "a"), (None, "other words", "a"), (None, "alone", "a"), (None, None, "a")]
+    docs = documents(rows).withColumnRenamed("lang", "component_id")
+    left = one_of_each(docs)
+    assert left.columns == docs.columns
+    assert sorted((str(r["doc_id"]), r["text"] or "") for r in left.collect()) == sorted(
+        [("0", text), ("2", "other words"), ("3", ""), ("5", ""), ("None", "alone"), ("None", "")])
     assert near_copies(documents([])).collect() == []
     same = near_copies(documents([(None, text, "a"), (7, text, "a"), (7, text, "b"), (None, "alone", "a")])).collect()
     assert sorted((str(r["doc_id"]), str(r["component_id"])) for r in same) == [

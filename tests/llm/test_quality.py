@@ -3,8 +3,8 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from chirpline.llm.quality import (SIZE, FactorisationMachine, document_quality, score_documents,
-                                   text_features, train_classifier)
+from chirpline.llm.quality import (SIZE, FactorisationMachine, document_quality, text_features, train_classifier,
+                                   with_scores)
 
 
 def test_linear_time_sum_equals_all_pairs():
@@ -45,9 +45,9 @@ def test_odd_rows_and_labels(spark, documents):
     docs = documents([None, "", "a b c", "a b c", "long " * 200_000, "!!! ###"]).withColumnRenamed("lang", "score")
     labels = spark.createDataFrame([(2, 1), (2, 1), (5, 0), (None, 1), (3, None), (99, 0), (4, 7)],
                                    "doc_id long, quality int")
-    scores = {r["doc_id"]: r["score"] for r in score_documents(docs, train_classifier(docs, labels, "quality")).collect()}
+    scores = {r["doc_id"]: r["score"] for r in with_scores(docs, train_classifier(docs, labels, "quality")).collect()}
     assert len(scores) == 6 and all(0 <= s <= 1 for s in scores.values())
     assert scores[0] == scores[1] and scores[2] == scores[3] > scores[5]
     untrained = train_classifier(docs, labels.limit(0), "quality")
-    assert {r["score"] for r in score_documents(docs, untrained).collect()} == {0.5}
-    assert score_documents(documents([]), untrained).collect() == []
+    assert {r["score"] for r in with_scores(docs, untrained).collect()} == {0.5}
+    assert with_scores(documents([]), untrained).collect() == []

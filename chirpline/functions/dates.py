@@ -18,6 +18,7 @@ RFC822_PATTERNS = (
     "d MMM yyyy HH:mm Z",
     "d MMM yy HH:mm:ss Z",
 )
+ISO8601 = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)$"
 # Zone names written in feeds and their offsets.
 ZONE_OFFSETS = {
     "GMT": "+0000", "UT": "+0000", "UTC": "+0000", "Z": "+0000",
@@ -35,7 +36,8 @@ def _rfc822(c: Column) -> Column:
 
 
 def _iso8601(c: Column) -> Column:
-    return F.try_to_timestamp(F.trim(c))
+    """Only a full date and time with a zone; a bare ``12:30`` or ``2018`` is no date."""
+    return F.when(F.trim(c).rlike(ISO8601), F.try_to_timestamp(F.trim(c)))
 
 
 def feed_millis(c: Column | str) -> Column:

@@ -57,16 +57,12 @@ def dedup_text(df: DataFrame, text_col: str, order_col: str, mode: str = "blank"
         return (nonempty.groupBy(text_col).agg(best.alias("_w"))
                 .select(*[F.col(text_col) if c == text_col else F.col("_w")[c].alias(c)
                           for c in cols]))
-    # One exchange on (text, key) feeds both branches, so the text is computed
-    # once; the non-empty test sits inside the aggregate, where no optimizer
-    # rule can push it below that shared exchange.
-    shared = keyed.repartition(text_col, _K_NUM, _K_RAW)
-    candidate = F.when(F.length(text_col) > 0, F.struct(_K_NUM, _K_RAW))
-    winners = (shared.groupBy(text_col).agg(F.min(candidate).alias("_w"))
-               .where(F.col("_w").isNotNull())
+    # The minimum per text is taken where the rows are, so only one row per text and
+    # task is shuffled for it.
+    winners = (nonempty.groupBy(text_col).agg(F.min(F.struct(_K_NUM, _K_RAW)).alias("_w"))
                .select(text_col, F.col("_w")[_K_NUM].alias(_K_NUM),
                        F.col("_w")[_K_RAW].alias(_K_RAW), F.lit(True).alias(_FIRST)))
-    joined = shared.join(winners, on=[text_col, _K_NUM, _K_RAW], how="left")
+    joined = keyed.join(winners, on=[text_col, _K_NUM, _K_RAW], how="left")
     # Copies of the winning row share its keys; the window is partitioned by
     # the join keys, so it reuses the join's partitioning.
     copy_rank = F.row_number().over(

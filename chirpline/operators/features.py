@@ -6,8 +6,6 @@ from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_VECTOR_JSON = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
-
 
 def tokenize(df: DataFrame, input_col: str = "text", output_col: str = "tokens") -> DataFrame:
     """Lower-case and split at single white-space characters (MLlib ``Tokenizer``)."""
@@ -25,10 +23,9 @@ def vector_entries(df: DataFrame, vector_col: str, index_col: str = "bucket",
                    value_col: str = "count") -> DataFrame:
     """One row per stored entry of a vector column (its sparse form).
 
-    The vector travels through its JSON form, so this stays in the JVM and
-    never materializes the dense array.
+    Reads the vector's stored fields, so the dense array is never built.
     """
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_JSON)["v"]
+    parsed = F.unwrap_udt(vector_col)
     others = [c for c in df.columns if c != vector_col]
     sparse = F.arrays_zip(parsed["indices"].alias("i"), parsed["values"].alias("x"))
     dense = F.transform(parsed["values"], lambda x, i: F.struct(i.alias("i"), x.alias("x")))

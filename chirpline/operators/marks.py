@@ -27,6 +27,7 @@ from chirpline.operators.running import running_aggregate
 
 FEED = "feed_url"
 POLL = "poll_id"
+MARK_COLUMNS = (FEED, POLL, "fetched_ms", "published_ms", "updated_ms")
 
 
 def entry_times(df: DataFrame, missing_updated: str = "fetched") -> DataFrame:
@@ -70,17 +71,18 @@ def new_entries(entries: DataFrame, missing_updated: str = "fetched",
                 prior: DataFrame | None = None) -> DataFrame:
     """The emitted entries, all input columns kept, times filled.
 
-    Identical rows count once.  Entries are clustered by ``(feed_url,
-    poll_id)`` once; the dedup, the per-poll maxima and the join with the
-    marks all reuse that clustering, and a poll holds only a few entries, so
-    no key is hot.
+    Identical rows count once. The marks need five columns and no dedup, since a
+    maximum ignores copies; only the rows that pass are compared in full, as they
+    came, before their missing times are filled.
     """
     cols = entries.columns
-    base = entry_times(entries.repartition(FEED, POLL), missing_updated).dropDuplicates()
-    marks = marks_before_polls(base, prior, poll_ids=entries.select(POLL))
-    joined = base.join(marks, [FEED, POLL], "left")
-    emitted = joined.where(F.col("mark").isNull() | (newest_time() > F.col("mark")))
-    return emitted.select(*cols)
+    marks = marks_before_polls(entry_times(entries.select(*MARK_COLUMNS), missing_updated), prior,
+                               poll_ids=entries.select(POLL))
+    filled = entry_times(entries.join(marks, [FEED, POLL], "left")
+                         .withColumns({"_published": F.col("published_ms"),
+                                       "_updated": F.col("updated_ms")}), missing_updated)
+    emitted = filled.where(F.col("mark").isNull() | (newest_time() > F.col("mark")))
+    return emitted.drop("mark").dropDuplicates().select(*cols)
 
 
 def advance_marks(entries: DataFrame, prior: DataFrame | None = None) -> DataFrame:

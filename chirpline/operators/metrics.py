@@ -42,11 +42,14 @@ def score_counts(pairs: DataFrame, score_col: str = "prediction",
 
 def threshold_table(pairs: DataFrame, score_col: str = "prediction",
                     label_col: str = "label") -> DataFrame:
-    """``threshold, pos, neg, tp, fp, n_pos, n_neg`` for every distinct score."""
-    counts = score_counts(pairs, score_col, label_col)
-    scores = pairs.select(F.col(score_col).cast("double").alias("score"))
-    running = running_aggregate(counts, "score", ["pos", "neg"], how="sum", descending=True,
-                                cut_source=scores)
+    """``threshold, pos, neg, tp, fp, n_pos, n_neg`` for every distinct score.
+
+    The counts per score are written to the checkpoint folder once; the cut points,
+    the running sums and the totals all read them there, so scores that come from a
+    model are computed a single time.
+    """
+    counts = score_counts(pairs, score_col, label_col).checkpoint()
+    running = running_aggregate(counts, "score", ["pos", "neg"], how="sum", descending=True)
     totals = counts.agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     # One-row totals table: a proven-small broadcast.
     return (running.crossJoin(F.broadcast(totals))

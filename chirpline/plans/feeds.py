@@ -11,13 +11,13 @@ from chirpline.operators import marks
 from chirpline.plans import text_sql as S
 from chirpline.plans import training
 from chirpline.plans.posts import labeled_path, stop_words_of
-from chirpline.sources.tables import read_table, spread
+from chirpline.sources.tables import read_table
 
 # Search prefix used when a request names none.
 DEFAULT_SEARCH_PREFIX = "https://search.example.net/feed?order=recent&q=%23"
 ENTRY_KEYS = ("feed_url", "poll_id", "uri", "title")
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch as a power of 2; its standard error is 1.6%.
+SKETCH_BITS = 12
 
 
 def computed_once(expr: Column, name: str) -> Column:
@@ -43,7 +43,7 @@ def title_text(entries: DataFrame, stop_words: list[str], keep=ENTRY_KEYS) -> Da
 
 
 def entries_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "feed_entries"), "feed_url", "poll_id")
+    return read_table(spark, data_dir, "feed_entries")
 
 
 def entry_title_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +77,13 @@ def new_entries_published_fallback(spark: SparkSession, data_dir: str) -> DataFr
 def approx_distinct_clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: delivered rows with text, and an estimate of distinct cleaned titles.
 
-    HyperLogLog++ sketches merge map-side, so a hot feed costs one sketch per
-    task, never one task for the whole feed.
+    HyperLogLog sketches merge map-side, so a hot feed costs one sketch per task,
+    never one task for the whole feed; the sketch of a quiet feed stays small.
     """
     texts = entry_title_text(spark, data_dir)
     return texts.groupBy("feed_url").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("text", DISTINCT_RSD).cast("bigint").alias("approx_distinct"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("text", SKETCH_BITS)).alias("approx_distinct"))
 
 
 def feed_urls_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:

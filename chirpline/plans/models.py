@@ -10,7 +10,7 @@ from chirpline.operators.split import keyed_split
 from chirpline.plans import training
 from chirpline.plans.posts import labeled_path, prepare_training_set, stop_words_of
 from chirpline.session import dataset_key, run_path
-from chirpline.sources.tables import read_table, spread, table_path, with_label
+from chirpline.sources.tables import read_table, table_path, with_label
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +70,8 @@ def flagged_by_source_documents(spark: SparkSession, data_dir: str) -> DataFrame
     words = stop_words_of(spark, data_dir)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    # Join first so only labeled documents are spread and cleaned.
-    joined = spread(docs.join(labels, "doc_id"), "doc_id")
+    # Join first so only labeled documents are cleaned.
+    joined = docs.join(labels, "doc_id")
     # Written once to the shared folder: training and scoring both read it.
     path = run_path(spark, "prepared-documents", dataset_key(table_path(data_dir, "documents")))
     prepared = training.prepare_posts(joined, words, id_col="doc_id", stage_path=path + "-cleaned")

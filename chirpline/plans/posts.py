@@ -24,15 +24,9 @@ def labeled_path(data_dir: str) -> str:
     return table_path(data_dir, "labeled_posts")
 
 
-_STOP_WORDS: dict[tuple[str, str], list[str]] = {}
-
-
 def stop_words_of(spark: SparkSession, data_dir: str) -> list[str]:
-    """The stop-word list of a data folder, read once per application."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "stop_words"))
-    if key not in _STOP_WORDS:
-        _STOP_WORDS[key] = stop_word_list(read_stop_words(spark, key[1]))
-    return list(_STOP_WORDS[key])
+    """The stop-word list of a data folder."""
+    return stop_word_list(read_stop_words(spark, table_path(data_dir, "stop_words")))
 
 
 def load_labeled_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,8 @@ def _strip(expr: str, hashtags: bool = True) -> str:
     steps = [r"'\n', ''", rf"'rt{WS}+', ''", rf"'{WS}+@\w+', ''", r"'@\w+', ''"]
     if hashtags:
         steps += [rf"'{WS}+#\w+', ''", r"'#\w+', ''"]
-    steps += [r"'(?:https?|http?)://[\w/%.-]+', ''",
-              rf"'(?:https?|http?)://[\w/%.-]+{WS}+', ''",
-              rf"'(?:https?|http?)//[\w/%.-]+{WS}+', ''",
-              r"'(?:https?|http?)//[\w/%.-]+', ''"]
+    # Scheme, slashes and path written out one alternative at a time.
+    steps += [r"'(https|http|htt)(://|//)([A-Za-z0-9_]|/|%|\.|-)+', ''"]
     out = f"lower({expr})"
     for step in steps:
         out = f"regexp_replace({out}, {step}, 'g')"

@@ -9,6 +9,8 @@ holds only stock stages and loads anywhere.
 
 from __future__ import annotations
 
+from hashlib import sha1
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import HashingTF, Tokenizer
@@ -25,6 +27,7 @@ from chirpline.sources.tables import read_labeled, with_label
 NUM_FEATURES = 5000
 MAX_ITER = 5
 REG_PARAM = 0.01
+FINISHED = "_FINISHED"
 
 
 def clean_posts(df: DataFrame, stop_words: list[str], text_col: str = "text") -> DataFrame:
@@ -99,11 +102,32 @@ def model_path(spark: SparkSession, labeled_path: str) -> str:
     return work_path(spark, "models", dataset_key(labeled_path), "model")
 
 
-def save_model(model: PipelineModel, path: str) -> str:
+def save_model(model: PipelineModel, path: str, trained_on: str = "") -> str:
+    """Save ``model``; a last file marks it as finished and says what it was trained on.
+
+    Overwriting removes that file first, so an interrupted save never looks finished.
+    """
     model.write().overwrite().save(path)
+    marker, fs = hadoop_path(SparkSession.active(), f"{path}/{FINISHED}")
+    out = fs.create(marker, True)
+    out.writeUTF(trained_on)
+    out.close()
     return path
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Hadoop objects."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def dataset_state(spark: SparkSession, labeled_path: str, stop_words: list[str]) -> str:
+    """A short text that changes when the labeled posts or the stop words do."""
+    path, fs = hadoop_path(spark, labeled_path)
+    words = sha1("\n".join(stop_words).encode()).hexdigest()[:12]
+    return f"{fs.getContentSummary(path).getLength()}:{fs.getFileStatus(path).getModificationTime()}:{words}"
+
+
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
@@ -145,15 +169,23 @@ def train_and_save(spark: SparkSession, labeled_path: str, stop_words: list[str]
     model = production_pipeline().fit(rows)
     rows.unpersist()
     target = path or model_path(spark, labeled_path)
-    save_model(model, target)
+    save_model(model, target, dataset_state(spark, labeled_path, stop_words))
     return model, target, n_rows, prepared
 
 
 def saved_model(spark: SparkSession, labeled_path: str, stop_words: list[str]) -> str:
-    """Path of the dataset's saved model, training it first if there is none."""
+    """Path of the dataset's saved model.
+
+    It is trained first if there is none, if its save was interrupted, or if the posts
+    or stop words have changed since.
+    """
     path = model_path(spark, labeled_path)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/metadata")
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    marker, fs = hadoop_path(spark, f"{path}/{FINISHED}")
+    trained_on = None
+    if fs.exists(marker):
+        file = fs.open(marker)
+        trained_on = file.readUTF()
+        file.close()
+    if trained_on != dataset_state(spark, labeled_path, stop_words):
         train_and_save(spark, labeled_path, stop_words, path)
     return path

@@ -1,9 +1,9 @@
 """Model search: five classifier families over hashed term counts.
 
-Every search runs the same routine: a pipeline of ``Tokenizer``,
-``HashingTF`` and a classifier, a parameter grid, 3-fold cross-validation on
-the train side ranking grid points by mean area under the ROC curve of the
-raw score (exact: ``numBins=0``), and up to 4 fits at a time.  The winner
+Every search runs the same routine: texts are tokenized and hashed once per
+feature count of the grid, then 3-fold cross-validation on the train side ranks
+the classifier's settings by mean area under the ROC curve of the raw score
+(exact: ``numBins=0``), with up to 4 fits at a time.  The winner
 (the earliest grid point among those with the highest mean) is refit on the
 whole train side and scored on the test side.
 
@@ -70,26 +70,33 @@ FAMILIES = {
 _PARAM_TYPES = {"num_features": "int", "reg_param": "double", "max_iter": "int", "num_trees": "int"}
 
 
-def _stage_param(tf: HashingTF, clf, name: str):
+def _setting(clf, name: str, value) -> tuple:
+    """The classifier's parameter for a grid value; a feature count picks the column to read."""
     if name == "num_features":
-        return tf.numFeatures
-    attr = {"reg_param": "regParam", "max_iter": "maxIter", "num_trees": "numTrees"}[name]
-    return getattr(clf, attr)
+        return clf.featuresCol, f"features_{value}"
+    return getattr(clf, {"reg_param": "regParam", "max_iter": "maxIter", "num_trees": "numTrees"}[name]), value
 
 
 def search_pipeline(family: Family) -> tuple[Pipeline, list, list[dict]]:
-    """The family's pipeline, its ``ParamMap`` grid and the same grid as plain values.
+    """The family's classifier, its ``ParamMap`` grid and the same grid as plain values.
 
-    The grid is the cartesian product in key order, first key slowest.
+    The grid is the cartesian product in key order, first key slowest. Fit it on rows
+    from :func:`with_features`.
     """
-    tokenizer = Tokenizer(inputCol="text", outputCol="tokens")
-    tf = HashingTF(inputCol="tokens", outputCol="features")
-    clf = family.estimator().setFeaturesCol("features").setLabelCol("label")
+    clf = family.estimator().setLabelCol("label")
     points: list[dict] = [{}]
     for name, values in family.grid:
         points = [dict(p, **{name: v}) for p in points for v in values]
-    param_maps = [{_stage_param(tf, clf, k): v for k, v in p.items()} for p in points]
-    return Pipeline(stages=[tokenizer, tf, clf]), param_maps, points
+    param_maps = [dict(_setting(clf, k, v) for k, v in p.items()) for p in points]
+    return Pipeline(stages=[clf]), param_maps, points
+
+
+def with_features(df: DataFrame, family: Family) -> DataFrame:
+    """``df`` with a column ``features_<n>`` of hashed term counts per feature count of the grid."""
+    df = Tokenizer(inputCol="text", outputCol="tokens").transform(df)
+    for n in dict(family.grid)["num_features"]:
+        df = HashingTF(inputCol="tokens", outputCol=f"features_{n}", numFeatures=n).transform(df)
+    return df.drop("tokens")
 
 
 def with_folds(df: DataFrame, key_col: str, folds: int = FOLDS, fold_col: str = "fold") -> DataFrame:
@@ -151,10 +158,12 @@ def labeled_split(spark: SparkSession, data_dir: str
 def search(spark: SparkSession, family: Family, train: DataFrame, test: DataFrame) -> DataFrame:
     """One row per grid point: the grid values, ``mean_auc``, ``is_best`` and test metrics."""
     pipeline, param_maps, points = search_pipeline(family)
-    cv_model = cross_validate(train, pipeline, param_maps)
+    hashed = with_features(train, family).persist()
+    cv_model = cross_validate(hashed, pipeline, param_maps)
+    hashed.unpersist()
     means = list(cv_model.avgMetrics)
     best = best_index(means)
-    report = metrics.summary(cv_model.bestModel.transform(test)).first()
+    report = metrics.summary(cv_model.bestModel.transform(with_features(test, family))).first()
     rows = []
     for i, (p, m) in enumerate(zip(points, means)):
         is_best = i == best
@@ -222,7 +231,7 @@ def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, train, _ = labeled_split(spark, data_dir)
     family = Family("svm", (("num_features", (1000, 5000)), ("reg_param", (0.01, 0.1))))
     pipeline, param_maps, points = search_pipeline(family)
-    model = cross_validate(train, pipeline, param_maps)
+    model = cross_validate(with_features(train, family).persist(), pipeline, param_maps)
     rows.unpersist()
     means = list(model.avgMetrics)
     best = best_index(means)
@@ -236,6 +245,6 @@ def best_grid_point_of_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning grid point of the logistic search as one row."""
     rows, train, _ = labeled_split(spark, data_dir)
     pipeline, param_maps, points = search_pipeline(FAMILIES["logistic"])
-    model = cross_validate(train, pipeline, param_maps)
+    model = cross_validate(with_features(train, FAMILIES["logistic"]).persist(), pipeline, param_maps)
     rows.unpersist()
     return best_grid_point(spark, points, list(model.avgMetrics))

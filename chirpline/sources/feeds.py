@@ -1,8 +1,10 @@
 """Feed polls to typed entry rows, as one Spark job.
 
-A landed poll is ``feed_url, poll_id, fetched_ms, body, error``.  The body's
-root element picks the dialect (RSS 2.0 or Atom 1.0); ``from_xml`` parses it
-with that dialect's schema, inside the JVM.  A poll whose fetch failed, or
+A landed poll is ``feed_url, poll_id, fetched_ms, body, error``.  A small helper
+reads the body with an XML parser, which settles whether it is well-formed, and
+writes it again in one plain form: entities resolved, one spelling for the names
+that count, XHTML as text.  The root element picks the dialect (RSS 2.0 or Atom
+1.0); ``from_xml`` parses the plain form with that dialect's schema.  A poll whose fetch failed, or
 whose body is not a well-formed RSS 2.0 or Atom 1.0 document, yields no
 entries and does not affect the others; :func:`poll_failures` lists those.
 
@@ -16,10 +18,15 @@ space is kept.
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chirpline.functions.dates import feed_millis
+from chirpline.session import ship_package
 
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -52,12 +59,10 @@ ATOM_SCHEMA = (
     f"_corrupt_record string"
 )
 
-# Start tag of the root element, after an optional XML declaration, comments,
-# processing instructions and a document type declaration.
-_ROOT_TAG = (r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:(?:<!--[\s\S]*?-->|<\?[^>]*\?>|<!DOCTYPE[^>]*>)\s*)*"
-             r"<([A-Za-z_][\w.:-]*)([^>]*)>")
-_RSS_VERSION = r"""\bversion\s*=\s*["']2\.0["']"""
-_ATOM_NS = r"""\bxmlns\s*=\s*["']http://www\.w3\.org/2005/Atom["']"""
+ATOM = "{http://www.w3.org/2005/Atom}"
+# Elements of other namespaces that RSS entries use, as the schemas spell them.
+RSS_EXTENSIONS = {"{http://purl.org/dc/elements/1.1/}creator": "dc:creator",
+                  "{http://purl.org/rss/1.0/modules/content/}encoded": "content:encoded"}
 
 ENTRY_SCHEMA = (
     "feed_url string, poll_id bigint, fetched_ms bigint, "
@@ -72,8 +77,44 @@ ENTRY_SCHEMA = (
 )
 
 
-def _root(body: Column) -> tuple[Column, Column]:
-    return F.regexp_extract(body, _ROOT_TAG, 1), F.regexp_extract(body, _ROOT_TAG, 2)
+def plain_feed(body: str | None) -> tuple[str | None, str | None]:
+    """``feed_type`` and plain form of a feed document; nulls if it isn't one.
+
+    Elements count by namespace: those of the dialect lose their prefix and all
+    unknown ones are renamed, so that none is taken for another. An XHTML construct
+    of Atom becomes the text of its inner markup.
+    """
+    try:
+        root = ElementTree.fromstring((body or "").removeprefix("\ufeff"))
+    except ElementTree.ParseError:
+        return None, None
+    if root.tag == "rss" and root.get("version") == "2.0":
+        kind, own, others = "rss_2.0", "", RSS_EXTENSIONS
+    elif root.tag == ATOM + "feed":
+        kind, own, others = "atom_1.0", ATOM, {}
+        for part in root.iter():
+            if part.tag.startswith(ATOM) and part.get("type") == "xhtml" and len(part):
+                inner = "".join(ElementTree.tostring(child, encoding="unicode") for child in part)
+                text = (part.text or "") + inner
+                del part[:]
+                part.text = text
+    else:
+        return None, None
+    for part in root.iter():
+        if not isinstance(part.tag, str):
+            continue
+        local = part.tag.removeprefix(own)
+        part.tag = others.get(part.tag, local if "{" not in local and part.tag.startswith(own) else "other")
+        for name in [n for n in part.attrib if "{" in n]:
+            del part.attrib[name]
+    root.set("xmlns:dc", "dc")
+    root.set("xmlns:content", "content")
+    return kind, ElementTree.tostring(root, encoding="unicode")
+
+
+@F.pandas_udf(StructType([StructField("feed_type", StringType()), StructField("xml", StringType())]))
+def _plain(bodies: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([plain_feed(body) for body in bodies], columns=["feed_type", "xml"])
 
 
 def classify_polls(polls: DataFrame) -> DataFrame:
@@ -83,27 +124,20 @@ def classify_polls(polls: DataFrame) -> DataFrame:
     well-formed RSS 2.0 or Atom 1.0 document).  Each body is parsed once,
     by the parser of its dialect.
     """
-    # A leading byte-order mark is not part of the document.
-    body = F.regexp_replace(F.col("body"), "^\uFEFF", "")
-    name, attrs = _root(body)
-    fetched = F.col("error").isNull() & body.isNotNull()
-    is_rss = fetched & (name == "rss") & attrs.rlike(_RSS_VERSION)
-    is_atom = fetched & (name == "feed") & attrs.rlike(_ATOM_NS)
+    ship_package(polls.sparkSession)
+    fetched = F.col("error").isNull() & F.col("body").isNotNull()
+    feed_type, xml = F.col("_plain.feed_type"), F.col("_plain.xml")
     # Each parsed document sits behind a one-element generator: the
     # optimizer then keeps the parser's full schema instead of pruning it,
     # which this Spark version gets wrong for ``from_xml``.
-    typed = (polls
-             .withColumn("feed_type", F.when(is_rss, F.lit("rss_2.0"))
-                         .when(is_atom, F.lit("atom_1.0")))
-             .select("*", F.explode(F.array(F.when(F.col("feed_type") == "rss_2.0", F.from_xml(
-                 body, RSS_SCHEMA, XML_OPTIONS)))).alias("rss"))
-             .select("*", F.explode(F.array(F.when(F.col("feed_type") == "atom_1.0", F.from_xml(
-                 body, ATOM_SCHEMA, XML_OPTIONS)))).alias("atom")))
-    parsed = (
-        ((F.col("feed_type") == "rss_2.0") & F.col("rss").isNotNull()
-         & F.col("rss._corrupt_record").isNull())
-        | ((F.col("feed_type") == "atom_1.0") & F.col("atom").isNotNull()
-           & F.col("atom._corrupt_record").isNull()))
+    typed = (polls.withColumn("_plain", _plain(F.when(fetched, F.col("body"))))
+             .withColumn("feed_type", feed_type)
+             .select("*", F.explode(F.array(F.when(feed_type == "rss_2.0", F.from_xml(
+                 xml, RSS_SCHEMA, XML_OPTIONS)))).alias("rss"))
+             .select("*", F.explode(F.array(F.when(feed_type == "atom_1.0", F.from_xml(
+                 xml, ATOM_SCHEMA, XML_OPTIONS)))).alias("atom"))
+             .drop("_plain"))
+    parsed = F.col("feed_type").isNotNull()
     status = (F.when(~fetched, F.lit("fetch")).when(parsed, F.lit("ok"))
               .otherwise(F.lit("parse")))
     return typed.withColumn("status", status)

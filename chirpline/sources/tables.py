@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from chirpline.functions.text import parse_label
 
 LABELED_SCHEMA = "item_id string, sentiment string, text string"
-# The stop-word list is configuration; refuse to inline an unexpectedly huge one.
-MAX_STOP_WORDS = 100_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,14 +30,13 @@ def read_labeled(spark: SparkSession, path: str) -> DataFrame:
     Parquet input keeps its first three columns, cast to strings.
     """
     if path.lower().endswith(".csv"):
-        return spread(spark.read.csv(path, header=True, schema=LABELED_SCHEMA,
-                                     enforceSchema=True, mode="PERMISSIVE"), "item_id")
+        return spark.read.csv(path, header=True, schema=LABELED_SCHEMA,
+                              enforceSchema=True, mode="PERMISSIVE")
     raw = spark.read.parquet(path)
     names = [f.strip() for f in LABELED_SCHEMA.split(",")]
     cols = raw.columns[:3]
-    typed = raw.select(*[F.col(c).cast("string").alias(n.split()[0])
-                         for c, n in zip(cols, names)])
-    return spread(typed, "item_id")
+    return raw.select(*[F.col(c).cast("string").alias(n.split()[0])
+                        for c, n in zip(cols, names)])
 
 
 def with_label(df: DataFrame, source: str = "sentiment", name: str = "label") -> DataFrame:
@@ -64,23 +61,4 @@ def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
 
 def stop_word_list(words: DataFrame) -> list[str]:
     """Collect the (small, fixed) stop-word set so it can travel as literals."""
-    rows = words.select("word").distinct().limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list exceeds {MAX_STOP_WORDS} entries")
-    return sorted(r["word"] for r in rows)
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition by ``keys`` when a scan gives fewer tasks than there are cores.
-
-    A small table stored as one large row group arrives in one task; heavy
-    per-row work (text cleaning) would then run serially.  Large tables
-    already scan in many tasks and pass through unchanged, so no shuffle is
-    added where it buys nothing.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    parts = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(parts, *keys)
+    return sorted(r["word"] for r in words.select("word").distinct().collect())

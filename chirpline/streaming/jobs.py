@@ -14,8 +14,7 @@ The whole job is two checkpointed queries linked by a Parquet archive:
    over many tasks.
 2. **predictions** (:func:`start_predictions`): the archive is read as a
    stream, titles are cleaned, empty texts dropped, texts already seen are
-   suppressed by Spark's state store (``dropDuplicates``; with ``within`` a
-   watermark bounds the state), and the model, loaded once, scores the rest
+   suppressed by Spark's state store, and the model, loaded once, scores the rest
    into a Parquet sink partitioned by ``tag`` and ``batch_id``.
 
 The ``*_stream`` job functions run the queries until the input available
@@ -48,21 +47,6 @@ PREDICTION_SCHEMA = StructType([
     StructField("batch_id", LongType())])
 
 
-WRITE_SALT = 4
-
-
-def cluster_for_write(df: DataFrame, partition_cols, salt_of: list[str],
-                      salt: int = WRITE_SALT) -> DataFrame:
-    """Group rows by output partition before a partitioned write.
-
-    Without it every task writes one file per partition value it holds;
-    with it each value gets about ``salt`` files, and a hot value is still
-    spread over ``salt`` tasks.
-    """
-    bucket = F.pmod(F.xxhash64(*salt_of), F.lit(salt))
-    return df.repartition(*partition_cols, bucket)
-
-
 def archive_schema(entry_schema: StructType) -> StructType:
     """The archive's schema: entry columns, then the partition columns.
 
@@ -145,20 +129,20 @@ def new_entries_batch(missing_updated: str, archive: str, marks_root: str
         spark = batch.sparkSession
         prior_path = _latest_version(spark, marks_root, batch_id)
         prior = spark.read.parquet(prior_path) if prior_path else None
-        entries = batch.persist()
-        emitted = M.new_entries(entries, missing_updated, prior)
+        emitted = M.new_entries(batch, missing_updated, prior)
         stamped = emitted.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (cluster_for_write(stamped, ARCHIVE_PARTITIONS, ["feed_url", "poll_id"])
+        # Few files per tag, while a hot tag is split over as many tasks as its size needs.
+        (stamped.hint("rebalance", *ARCHIVE_PARTITIONS)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*ARCHIVE_PARTITIONS).parquet(archive))
-        advanced = M.advance_marks(M.entry_times(entries, missing_updated), prior)
+        times = M.entry_times(batch.select(*M.MARK_COLUMNS), missing_updated)
+        advanced = M.advance_marks(times, prior)
         advanced.write.mode("overwrite").parquet(f"{marks_root}/v={batch_id}")
         written.add(batch_id)
         if batch_id - 2 in written:
             p, fs = _fs(spark, f"{marks_root}/v={batch_id - 2}")
             fs.delete(p, True)
             written.discard(batch_id - 2)
-        entries.unpersist()
 
     return run
 
@@ -176,6 +160,8 @@ def start_new_entries(entries: DataFrame, archive: str, checkpoint: str,
 # ---------------------------------------------------------------- query 2
 
 
+# Groups of rows that each keep one copy of a text before all copies meet.
+TEXT_GROUPS = 64
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -189,12 +175,28 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def dedup_texts(texts: DataFrame, within: str | None = None,
-                event_time: str = "event_time") -> DataFrame:
-    """Suppress texts already seen in the stream; ``within`` bounds the state by event time."""
-    if within is None:
-        return texts.dropDuplicates(["text"])
-    return texts.withWatermark(event_time, within).dropDuplicatesWithinWatermark(["text"])
+def dedup_texts(texts: DataFrame) -> DataFrame:
+    """Suppress texts already seen in the stream.
+
+    Copies of a hot text are first dropped within groups of rows, so that only one
+    row per group goes to the task that knows the text.
+    """
+    others = [c for c in texts.columns if c != "text"]
+    group = F.pmod(F.xxhash64(*others), F.lit(TEXT_GROUPS))
+    return (texts.withColumn("_group", group).dropDuplicates(["text", "_group"])
+            .drop("_group").dropDuplicates(["text"]))
+
+
+def dedup_texts_within(texts: DataFrame, within: str, late: str,
+                       event_time: str = "event_time") -> DataFrame:
+    """One row per text and window of length ``within``, in the column ``window``.
+
+    ``event_time`` should be the time at which rows arrive, such as the fetch time: a
+    row more than ``late`` behind the newest one is dropped, which in turn lets Spark
+    forget windows that ended that long ago.
+    """
+    timed = texts.withWatermark(event_time, late).withColumn("window", F.window(event_time, within))
+    return timed.drop(event_time).dropDuplicates(["text", "window"])
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
@@ -217,9 +219,9 @@ def start_predictions(spark: SparkSession, archive: str, model: PipelineModel,
     archived = spark.readStream.schema(schema).parquet(archive)
     texts = title_text(archived, stop_words, ("tag", "batch_id", "feed_url", "uri", "title"))
     scored = training.predict(model, dedup_texts(texts))
+    # The dedup has dealt the rows to tasks by text, so no tag is hot in the write.
     rows = scored.select("tag", "batch_id", "feed_url", "uri", "title", "text", "prediction")
-    return (cluster_for_write(rows, ARCHIVE_PARTITIONS, ["text"])
-            .writeStream.format("parquet").partitionBy(*ARCHIVE_PARTITIONS)
+    return (rows.writeStream.format("parquet").partitionBy(*ARCHIVE_PARTITIONS)
             .option("path", sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -269,24 +271,28 @@ def dedup_text_stream(spark: SparkSession, data_dir: str,
 
 
 def dedup_text_within_window(spark: SparkSession, data_dir: str, within: str = "2 days",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Suppress cleaned titles seen within ``within`` of event time (bounded state).
+                             late: str = "4 days", max_files_per_trigger: int | None = None
+                             ) -> DataFrame:
+    """Cleaned titles once per window of ``within`` in which they were fetched.
 
-    Event time is the entry's published time, else its fetch time.
+    The state is bounded: a text is forgotten ``late`` after its window. A title
+    that returns in a later window comes again; one never seen before comes however
+    long ago it was published.
     """
     use_rocksdb_state(spark)
     run = run_path(spark, "dedup_window")
     words = stop_words_of(spark, data_dir)
     entries = entry_stream(spark, table_path(data_dir, "feed_entries"),
                            max_files_per_trigger).withColumn(
-        "event_time", F.timestamp_millis(F.coalesce("published_ms", "fetched_ms")))
+        "event_time", F.timestamp_millis("fetched_ms"))
     texts = title_text(entries, words, ("feed_url", "poll_id", "uri", "title", "event_time"))
-    query = (dedup_texts(texts, within).writeStream.format("parquet")
+    query = (dedup_texts_within(texts, within, late).writeStream.format("parquet")
              .option("path", f"{run}/sink").option("checkpointLocation", f"{run}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/sink").select("text", "feed_url", "poll_id", "uri", "title",
-                                                    "event_time")
+    return spark.read.parquet(f"{run}/sink").select(
+        "text", "feed_url", "poll_id", "uri", "title", F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"))
 
 
 def score_stream(spark: SparkSession, data_dir: str,

@@ -55,15 +55,15 @@ def run_batches(query: StreamingQuery, max_batches: int, timeout_s: float = 600.
 
 def start_live(spark: SparkSession, follows: DataFrame, model: PipelineModel,
                stop_words: list[str], root: str, period_s: float = DEFAULT_PERIOD_S,
-               max_polls: int = 0) -> dict[str, StreamingQuery]:
-    """Start the three queries under ``root``; returns them by name."""
+               max_polls: int = 0, headers: dict | None = None) -> dict[str, StreamingQuery]:
+    """Start the three queries under ``root``, a new folder; returns them by name."""
     use_rocksdb_state(spark)
-    urls_path = f"{root}/follows"
-    follows.select("feed_url", "tag").write.mode("overwrite").parquet(urls_path)
-    tags = spark.read.parquet(urls_path)
+    follows.select("feed_url", "tag").write.parquet(f"{root}/follows")
+    tags = spark.read.parquet(f"{root}/follows")
     trigger = {"processingTime": f"{max(1.0, period_s)} seconds"}
 
-    polls = read_feed_stream(spark, urls_path, period_s=period_s, max_polls=max_polls)
+    polls = read_feed_stream(tags, f"{root}/feed-shards", period_s=period_s, max_polls=max_polls,
+                             headers=headers)
     land = (polls.writeStream.format("parquet").option("path", f"{root}/polls")
             .option("checkpointLocation", f"{root}/checkpoint-land").trigger(**trigger).start())
 

@@ -3,6 +3,9 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from chirpline.sources import fetch
 from chirpline.streaming import jobs
 from chirpline.streaming.live import run_batches
@@ -33,12 +36,43 @@ def test_fetch_lands_body_or_error(spark):
     assert len({r["poll_id"] for r in rows.values()}) == 3
 
 
+@pytest.mark.parametrize("raw, charset, text", [
+    ("<a>é</a>".encode("utf-16"), None, "<a>é</a>"),
+    ("<?xml version='1.0'?><a>é</a>".encode("utf-16-le"), "utf-8", "<?xml version='1.0'?><a>é</a>"),
+    ("\ufeff<a>é</a>".encode(), "latin-1", "<a>é</a>"),
+    ("<?xml version='1.0' encoding='cp1251'?><a>Привет</a>".encode("cp1251"), "latin-1",
+     "<?xml version='1.0' encoding='cp1251'?><a>Привет</a>"),
+    ("<?xml version='1.0' encoding='latin-1'?><a>é</a>".encode(), "latin-1",
+     "<?xml version='1.0' encoding='latin-1'?><a>é</a>"),
+    ("Привет".encode("koi8-r"), "koi8-r", "Привет"),
+    ("é".encode("latin-1"), "no-such-charset", "é"),
+])
+def test_bodies_are_read_by_their_own_encoding(raw, charset, text):
+    assert fetch.decode_body(raw, charset) == text
+
+
+def test_urls_are_fetched_by_many_tasks(spark):
+    urls = spark.createDataFrame([(f"file:///no/such/feed{i}",) for i in range(4000)], "feed_url string")
+    polls = fetch.fetch_feeds(urls).withColumn("task", F.spark_partition_id())
+    rows = polls.groupBy("task").count().collect()
+    assert len(rows) == 2 * spark.sparkContext.defaultParallelism
+    assert max(r["count"] for r in rows) < 1000
+
+
+def test_poll_stream_sends_headers(monkeypatch):
+    sent = []
+    monkeypatch.setattr(fetch, "_shard_urls", lambda path, shard: ["u"])
+    monkeypatch.setattr(fetch, "fetch_one", lambda url, headers, *_: sent.append(headers))
+    reader = fetch.FeedPollReader({"urls_path": "x", "shards": "1", "headers": '{"Cookie": "made-up"}'})
+    list(reader.read(reader.partitions({"polls": 0}, {"polls": 1})[0]))
+    assert sent == [fetch.DEFAULT_HEADERS | {"Cookie": "made-up"}]
+
+
 def test_poll_stream_repeats_every_period(spark):
     tmp = tempfile.mkdtemp(prefix="feeds-")
     urls = _served(tmp, [b"<rss version=\"2.0\"><channel/></rss>"] * 3)
-    table = os.path.join(tmp, "urls")
-    spark.createDataFrame([(u,) for u in urls], "feed_url string").write.parquet(table)
-    stream = fetch.read_feed_stream(spark, table, period_s=1.0, shards=2, max_polls=2)
+    table = spark.createDataFrame([(u,) for u in urls], "feed_url string")
+    stream = fetch.read_feed_stream(table, os.path.join("file:" + tmp, "shards"), period_s=1.0, max_polls=2)
     sink, checkpoint = os.path.join(tmp, "sink"), os.path.join(tmp, "cp")
     fetch.run_poll_stream(stream, sink, checkpoint, 1.0, 2)
     landed = spark.read.parquet(sink).collect()

@@ -82,3 +82,63 @@ def test_title_text_reads_only_needed_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(title)]" in plan
     # The cleaning expression is evaluated once (not copied into a filter).
     assert plan.count("array_join(") == 1
+
+
+def test_production_model_on_held_out_posts(spark, sf001):
+    scored = models.train_and_score_holdout(spark, sf001).collect()
+    accuracy = sum(r["prediction"] == r["label"] for r in scored) / len(scored)
+    assert accuracy >= 0.70 and {r["prediction"] for r in scored} == {0.0, 1.0}
+    report = models.holdout_metrics(spark, sf001).first()
+    assert report["n"] == len(scored) and abs(report["accuracy"] - accuracy) < 1e-9
+    trained = models.train_sentiment_model(spark, sf001).first()
+    assert trained["n_rows"] > len(scored) and trained["num_features"] == 5000
+
+
+def test_margin_curve_falls_to_full_recall(spark, sf001):
+    curve = models.margin_threshold_curve(spark, sf001).orderBy(F.desc("threshold")).collect()
+    recalls = [r["recall"] for r in curve]
+    assert recalls == sorted(recalls) and recalls[-1] == 1.0
+    assert len({r["auc"] for r in curve}) == 1 and curve[0]["auc"] > 0.7
+
+
+def test_flagged_documents_by_source(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    held_out = docs.join(labels, "doc_id").where("doc_id % 10 >= 7").count()
+    assert models.flagged_by_source_documents(spark, sf001).agg(F.sum("n_docs")).first()[0] == held_out
+
+
+def test_random_split_keeps_all_rows(spark, sf001):
+    rows = posts.seeded_random_split(spark, sf001)
+    shares = {r["side"]: r["count"] for r in rows.groupBy("side").count().collect()}
+    assert set(shares) == {"train", "test"}
+    assert abs(shares["test"] / sum(shares.values()) - 0.3) < 0.05
+
+
+def test_streams_give_what_batches_do(spark, sf001):
+    archived = jobs.archive_new_entries(spark, sf001)
+    assert archived.count() == feeds.new_entries(spark, sf001).count()
+    scored = [r["text"] for r in jobs.score_stream(spark, sf001).collect()]
+    assert len(scored) == len(set(scored)) == jobs.dedup_text_stream(spark, sf001).count()
+    windowed = jobs.dedup_text_within_window(spark, sf001).collect()
+    assert len({(r["text"], r["window_start"]) for r in windowed}) == len(windowed)
+    assert {r["text"] for r in windowed} == set(scored) and len(windowed) > len(scored)
+
+
+def test_parsed_polls_have_the_full_schema(spark, sf001):
+    parsed = polls.parse_feed_polls(spark, sf001)
+    assert {"source", "links", "content", "authors", "published_ms"} <= set(parsed.columns)
+    assert parsed.count() == polls.feed_entry_rows(spark, sf001).count() > 0
+
+
+def test_interrupted_save_is_trained_again(spark, sf0001):
+    path, words = posts.labeled_path(sf0001), posts.stop_words_of(spark, sf0001)
+    saved = training.saved_model(spark, path, words)
+    marker, fs = training.hadoop_path(spark, f"{saved}/{training.FINISHED}")
+    written = fs.getFileStatus(marker).getModificationTime()
+    assert training.saved_model(spark, path, words) == saved
+    assert fs.getFileStatus(marker).getModificationTime() == written
+    fs.delete(marker, False)
+    training.load_model(training.saved_model(spark, path, words))
+    assert fs.exists(marker)
+    training.saved_model(spark, path, [*words, "another"])
+    assert fs.getFileStatus(marker).getModificationTime() > written

@@ -166,21 +166,29 @@ def test_two_query_pipeline_restart(spark, sf001):
 
 def test_windowed_dedup_forgets_old_texts(spark):
     day = 86_400_000
-    schema = "feed_url string, poll_id bigint, uri string, title string, fetched_ms bigint"
-    src = tempfile.mkdtemp(prefix="titles-")
-    work = tempfile.mkdtemp(prefix="run-")
-    batches = [[("good day", 0), ("good day", day // 2), ("late news", 10 * day)],
-               [("good day", 10 * day), ("late news", 10 * day + 1)]]
+    schema = "feed_url string, poll_id bigint, uri string, title string, published_ms bigint, fetched_ms bigint"
+    src, work = tempfile.mkdtemp(prefix="titles-"), tempfile.mkdtemp(prefix="run-")
+    # Title, published and fetched day, one micro-batch per list.
+    batches = [[("good day", 0, 0), ("good day", 0, 0.5), ("late news", 10, 10)],
+               [("good day", 10, 10), ("late news", 10, 10.1), ("old but new here", 1, 10.2)]]
     for i, rows in enumerate(batches):
-        data = [("f", i, f"u{i}{j}", t, ms) for j, (t, ms) in enumerate(rows)]
+        data = [("f", i, f"u{i}{j}", t, int(p * day), int(f * day)) for j, (t, p, f) in enumerate(rows)]
         spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{src}/b{i}")
         stream = spark.readStream.schema(schema).parquet(f"{src}/b*").withColumn(
             "event_time", F.timestamp_millis("fetched_ms"))
-        texts = jobs.dedup_texts(feeds.title_text(stream, ["the"], ("uri", "event_time")),
-                                 within="2 days")
+        texts = jobs.dedup_texts_within(feeds.title_text(stream, ["the"], ("uri", "event_time")),
+                                        within="2 days", late="4 days")
         (texts.writeStream.format("parquet").option("path", f"{work}/sink")
-         .option("checkpointLocation", f"{work}/cp").trigger(availableNow=True)
-         .start().awaitTermination())
-    got = sorted(r["text"] for r in spark.read.parquet(f"{work}/sink").collect())
-    # Within two days "good day" is kept once; ten days later it is new again.
-    assert got == ["good day", "good day", "late news"]
+         .option("checkpointLocation", f"{work}/cp").trigger(availableNow=True).start().awaitTermination())
+    found = sorted((r["text"], r["window"].start.timestamp() * 1000 // day)
+                   for r in spark.read.parquet(f"{work}/sink").collect())
+    assert found == [("good day", 0), ("good day", 10), ("late news", 10), ("old but new here", 10)]
+
+
+def test_rows_that_differ_in_a_null_date_are_not_copies(spark):
+    row = ("f", 1, 500, "t", "u", "title")
+    frame = spark.createDataFrame([(*row, None, 500), (*row, 500, 500), (*row, 500, 500)],
+                                  "feed_url string, poll_id bigint, fetched_ms bigint, tag string, uri string, "
+                                  "title string, published_ms bigint, updated_ms bigint")
+    found = marks.new_entries(frame)
+    assert found.count() == 2 and {r["published_ms"] for r in found.collect()} == {500}

@@ -49,3 +49,33 @@ def test_folds_cover_every_row(split):
     train, _ = split
     folds = {r[0] for r in train.select("fold").distinct().collect()}
     assert folds == {0, 1, 2}
+
+
+@pytest.mark.parametrize("job", [tuning.tune_logistic, tuning.tune_boosting, tuning.tune_svm, tuning.tune_forest,
+                                 tuning.tune_bayes])
+def test_searches_beat_the_majority(spark, sf001, job):
+    report = job(spark, sf001).collect()
+    best = [r for r in report if r["is_best"]]
+    assert len(best) == 1 and best[0]["mean_auc"] == max(r["mean_auc"] for r in report)
+    assert best[0]["test_accuracy"] > majority_share(spark, sf001)
+
+
+def majority_share(spark, folder):
+    rows, _, test = tuning.labeled_split(spark, folder)
+    share = test.agg(F.avg("label")).first()[0]
+    rows.unpersist()
+    return max(share, 1 - share)
+
+
+def test_families_are_ranked_by_accuracy(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(tuning, "FAMILIES", {k: tuning.FAMILIES[k] for k in ("bayes", "forest")})
+    rows = tuning.compare_model_families(spark, sf0001).orderBy("rank").collect()
+    assert {r["family"] for r in rows} == {"bayes", "forest"} and rows[0]["rank"] == 1
+    assert rows[0]["test_accuracy"] >= rows[1]["test_accuracy"]
+
+
+def test_grid_search_and_its_winner(spark, sf0001):
+    grid = tuning.cross_validate_grid(spark, sf0001).collect()
+    assert len(grid) == 4 and sum(r["is_best"] for r in grid) == 1
+    winner = tuning.best_grid_point_of_search(spark, sf0001).collect()
+    assert len(winner) == 1 and 0 <= winner[0]["grid_index"] < 12 and winner[0]["mean_metric"] > 0.5

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpline.functions.text import clean_text, java_trim
 from chirpline.operators import metrics
+from chirpline.plans import training
+from chirpline.plans.posts import labeled_path, stop_words_of
 from chirpline.sources.tables import read_table
 
 
@@ -54,6 +57,22 @@ def judged_sample_agreement_by_judge(spark: SparkSession, data_dir: str) -> Data
     return metrics.agreement_by(judged(spark, data_dir), "judge", "model_label", "human_label")
 
 
+def judged_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hand check with the saved model's present class beside the judge's.
+
+    ``judgement_id, model_estimate, our_estimate`` (NULL if skipped), ``original`` and
+    ``processed``, the cleaned text that the model saw.
+    """
+    words = stop_words_of(spark, data_dir)
+    model = training.load_model(training.saved_model(spark, labeled_path(data_dir), words))
+    texts = judged(spark, data_dir).select(
+        "judgement_id", F.col("human_label").alias("our_estimate"), F.col("post_text").alias("original"),
+        clean_text(java_trim("post_text"), words).alias("processed"))
+    return training.predict(model, texts, "processed").select(
+        "judgement_id", F.col("prediction").cast("int").alias("model_estimate"), "our_estimate",
+        "original", "processed")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for tests of the jobs above.
 JUDGED_PAIRS_SQL = """
 SELECT judgement_id, CAST(model_label AS DOUBLE) AS prediction, CAST(human_label AS DOUBLE) AS label

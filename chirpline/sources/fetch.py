@@ -26,6 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StringType
 
 from chirpline.session import ship_package
 
@@ -35,6 +36,7 @@ DEFAULT_HEADERS = {"User-Agent": "chirpline feed reader", "Accept": "application
 BYTE_ORDER_MARKS = ((codecs.BOM_UTF8, "utf-8"), (codecs.BOM_UTF16_LE, "utf-16-le"),
                     (codecs.BOM_UTF16_BE, "utf-16-be"))
 DECLARED_ENCODING = re.compile(rb"\s*<\?xml[^>]*\bencoding\s*=\s*[\"']([\w.:-]+)")
+CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 FETCHES_AT_ONCE = 16  # a task mostly waits, so it fetches several URLs at a time
 
 
@@ -81,6 +83,29 @@ def fetch_one(url: str, headers: dict, connect_ms: int, read_ms: int) -> tuple:
         return url, poll_id(url, fetched_ms), fetched_ms, None, message
 
 
+def polls_of_responses(responses: DataFrame, wait_ms: int = 1000) -> DataFrame:
+    """Responses that a crawler saved, as landed polls.
+
+    ``responses`` has ``feed_url, response_id, served_ms, status, wait_ms, content_type,
+    body`` (bytes). As when fetching, no response, an error status or a wait of more than
+    ``wait_ms`` gives an error and no body, and a body is read by its own encoding.
+    """
+    @F.pandas_udf(StringType())
+    def decoded(bodies: pd.Series, content_types: pd.Series) -> pd.Series:
+        named = (CHARSET.search(kind or "") for kind in content_types)
+        return pd.Series([None if raw is None else decode_body(bytes(raw), charset and charset[1])
+                          for raw, charset in zip(bodies, named)], dtype=object)
+
+    ship_package(responses.sparkSession)
+    error = (F.when(F.col("status").isNull(), "no response")
+             .when(F.col("wait_ms") > wait_ms, "timed out")
+             .when(F.col("status") >= 400, F.concat(F.lit("HTTP status "), F.col("status"))))
+    return (responses.withColumn("error", error)
+            .withColumn("body", decoded(F.when(F.col("error").isNull(), F.col("body")), "content_type"))
+            .select("feed_url", F.col("response_id").alias("poll_id"), F.col("served_ms").alias("fetched_ms"),
+                    "body", "error"))
+
+
 def fetch_all(urls: Iterable[str], headers: dict, connect_ms: int, read_ms: int) -> Iterator[tuple]:
     """One poll of each URL, several at a time, in the order given."""
     with ThreadPoolExecutor(FETCHES_AT_ONCE) as pool:

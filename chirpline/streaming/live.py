@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chirpline.functions.urls import feed_urls
+from chirpline.plans import training
+from chirpline.plans.posts import labeled_path, stop_words_of
+from chirpline.session import run_path
 from chirpline.sources import feeds
-from chirpline.sources.fetch import POLL_SCHEMA, read_feed_stream
+from chirpline.sources.fetch import POLL_SCHEMA, polls_of_responses, read_feed_stream
+from chirpline.sources.tables import read_table
 from chirpline.streaming.jobs import (PREDICTION_SCHEMA, archive_schema, ensure_folder,
                                       start_new_entries, start_predictions, use_rocksdb_state)
 
@@ -40,6 +44,54 @@ def followed_feeds(requests: DataFrame, arg_col: str = "tag_arg",
     return urls.groupBy("feed_url").agg(F.min("tag").alias("tag"))
 
 
+def _land_served(spark: SparkSession, data_dir: str, run: str, feeds_wanted: DataFrame | None) -> DataFrame:
+    """Land the saved responses of the wanted feeds (default: all) as raw polls; read them as a stream."""
+    responses = read_table(spark, data_dir, "served_feeds")
+    if feeds_wanted is not None:
+        responses = responses.join(feeds_wanted.select("feed_url"), "feed_url", "left_semi")
+    polls_of_responses(responses).write.parquet(f"{run}/polls")
+    return spark.readStream.schema(POLL_SCHEMA).parquet(f"{run}/polls")
+
+
+def ingest_served_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New entries of all served feeds, in the full nested entry schema, from their archive.
+
+    Raw polls are landed first. Those that fail or don't parse are written apart, with
+    their reason, to ``failures`` beside the archive.
+    """
+    run = run_path(spark, "ingest")
+    polls = _land_served(spark, data_dir, run, None)
+    feeds.poll_failures(feeds.classify_polls(spark.read.parquet(f"{run}/polls"))).write.parquet(f"{run}/failures")
+    # An archive partition per tag and batch; blog feeds belong to no tag.
+    entries = feeds.parse_entries(feeds.classify_polls(polls)).withColumn("tag", F.lit(""))
+    start_new_entries(entries, f"{run}/archive", f"{run}/checkpoint").awaitTermination()
+    ensure_folder(spark, f"{run}/archive")
+    return (spark.read.schema(archive_schema(entries.schema)).parquet(f"{run}/archive")
+            .drop("fetched_ms", "source", "tag", "batch_id"))
+
+
+def classify_followed_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job from hashtags to predictions, over the responses that were served.
+
+    Requested tags give the feeds; what these served is landed, parsed, passed through
+    the marks and archived, then cleaned, freed of repeats and scored.
+    """
+    use_rocksdb_state(spark)
+    run = run_path(spark, "followed")
+    words = stop_words_of(spark, data_dir)
+    model = training.load_model(training.saved_model(spark, labeled_path(data_dir), words))
+    followed_feeds(read_table(spark, data_dir, "tag_requests")).write.parquet(f"{run}/follows")
+    tags = spark.read.parquet(f"{run}/follows")
+    polls = _land_served(spark, data_dir, run, tags)
+    entries = feeds.parse_entries(feeds.classify_polls(polls)).join(tags, "feed_url")
+    start_new_entries(entries, f"{run}/archive", f"{run}/checkpoint-entries").awaitTermination()
+    start_predictions(spark, f"{run}/archive", model, words, f"{run}/predictions",
+                      f"{run}/checkpoint-predictions", schema=archive_schema(entries.schema)).awaitTermination()
+    ensure_folder(spark, f"{run}/predictions")
+    return (spark.read.schema(PREDICTION_SCHEMA).parquet(f"{run}/predictions")
+            .select("tag", "feed_url", "uri", "title", "text", "prediction"))
+
+
 def run_batches(query: StreamingQuery, max_batches: int, timeout_s: float = 600.0) -> None:
     """Let a processing-time query run ``max_batches`` micro-batches, then stop it."""
     deadline = time.time() + timeout_s

@@ -19,6 +19,7 @@ own; workers keep the paths of the words that they have seen.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -52,49 +53,89 @@ class Transducer:
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
-        self.longest = max(map(len, self.ids))
+        # Reading back from a character, no piece can be found beyond what is none's ending.
+        self.endings = {piece[i:] for piece in self.ids for i in range(len(piece))}
         # What each id writes when decoded.
         self.written = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL
                         else bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
                         else " ⁇ ".encode() if p.type == UNKNOWN else b"" for p in proto.pieces]
+        self.halves: dict[str, tuple[str, str]] = {}
         self.paths: dict[str, bytes] = {}
         self.stable_pairs: dict[tuple[str, str], bool] = {}
 
+    def merges(self, text: str) -> list[str]:
+        """Merge the characters of a short text: the best pair first, the leftmost of equals.
+
+        The pieces that the last merge joined are noted in ``halves``.
+        """
+        parts = list(text)
+        while len(parts) > 1:
+            score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if score == -np.inf:
+                break
+            self.halves[text] = parts[-at], parts[1 - at]
+            parts[-at:2 - at] = ["".join(parts[-at:2 - at])]
+        return parts
+
     def stable(self, left: str, right: str) -> bool:
         """Whether the merges of the model leave two neighbouring pieces as they are."""
         known = self.stable_pairs.get((left, right))
         if known is None:
-            parts = list(left + right)
-            while len(parts) > 1:
-                # The best-scored pair merges first, the leftmost of equals.
-                score, at = max((self.scores.get(a + b, -np.inf), -i)
-                                for i, (a, b) in enumerate(zip(parts, parts[1:])))
-                if score == -np.inf:
-                    break
-                parts[-at:2 - at] = ["".join(parts[-at:2 - at])]
             if len(self.stable_pairs) >= KEPT_PAIRS:
                 self.stable_pairs.clear()
-            known = self.stable_pairs[left, right] = parts == [left, right]
+            # Runs of spaces all have one score, so there the merges themselves must tell.
+            known = self.stable_pairs[left, right] = (
+                self.merges(left + right) == [left, right] if SPACE * 2 in left + right
+                else self._never_joined(left, right))
         return known
 
+    def _never_joined(self, left: str, right: str) -> bool:
+        """Go back through the merges that made two pieces, the latest first.
+
+        The pieces would have joined if at any time what stood at the border made a
+        better pair than the merge that came next.
+        """
+        scores, next_score, leftmost = self.scores, -np.inf, False
+        while True:
+            joined = scores.get(left + right)
+            if joined is not None and (joined > next_score or leftmost and joined == next_score):
+                return False
+            if len(left) == len(right) == 1:
+                return True
+            if len(right) == 1 or len(left) > 1 and scores[left] < scores[right]:
+                piece, leftmost = left, False
+            else:
+                piece, leftmost = right, True
+            next_score = scores[piece]
+            if piece not in self.halves:
+                self.merges(piece)
+            if leftmost:
+                right = self.halves[piece][0]
+            else:
+                left = self.halves[piece][1]
+
     def path(self, text: str) -> bytes:
         """The ids on the shortest path for a normalised text, as packed 32-bit numbers."""
+        ids, endings, stable = self.ids, self.endings, self.stable
         best: list[str] = [""]  # the last piece on the best path to each character
         for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
+            start, piece = end - 1, text[end - 1]
+            while start and not ((piece in ids or start == end - 1) and stable(best[start], piece)):
+                start -= 1
                 piece = text[start:end]
-                if (piece in self.ids or end - start == 1) and (not start or self.stable(best[start], piece)):
-                    best.append(piece)
-                    break
-            else:
-                raise AssertionError("every text has a path")
-        ids, end = [], len(text)
+                if piece not in endings:
+                    raise AssertionError("every text has a path")
+            best.append(piece)
+        path, end = array("i"), len(text)
         while end:
             piece = best[end]
-            found = self.ids.get(piece)
-            ids += [found] if found is not None else [self.bytes[b] for b in reversed(piece.encode())]
+            if piece in ids:
+                path.append(ids[piece])
+            else:
+                path.extend(self.bytes[b] for b in reversed(piece.encode()))
             end -= len(piece)
-        return np.array(ids[::-1], np.int32).tobytes()
+        path.reverse()
+        return path.tobytes()
 
     def word(self, word: str) -> bytes:
         """The path of a word after a space, kept for the next time."""

@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Texts can be long; small batches bound the memory of Python workers.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 

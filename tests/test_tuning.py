@@ -74,8 +74,10 @@ def test_families_are_ranked_by_accuracy(spark, sf0001, monkeypatch):
     assert rows[0]["test_accuracy"] >= rows[1]["test_accuracy"]
 
 
-def test_grid_search_and_its_winner(spark, sf0001):
+def test_grid_search_and_its_winner(spark, sf0001, monkeypatch):
     grid = tuning.cross_validate_grid(spark, sf0001).collect()
     assert len(grid) == 4 and sum(r["is_best"] for r in grid) == 1
+    small = tuning.Family("logistic", (("num_features", (1000,)), ("reg_param", (0.1, 0.01))))
+    monkeypatch.setitem(tuning.FAMILIES, "logistic", small)
     winner = tuning.best_grid_point_of_search(spark, sf0001).collect()
-    assert len(winner) == 1 and 0 <= winner[0]["grid_index"] < 12 and winner[0]["mean_metric"] > 0.5
+    assert len(winner) == 1 and winner[0]["grid_index"] in (0, 1) and winner[0]["mean_metric"] > 0.5

@@ -29,19 +29,23 @@ def _line_hash(line: Column) -> Column:
 
 
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """The ``line, check`` hashes in ``lines`` that at least ``min_sites`` different sites have.
+    """The lines that at least ``min_sites`` different sites have.
 
-    ``lines`` has a row per line with those hashes and the hash of its ``site``.
+    ``lines`` has a row per line with its hashes ``line, check``, the hash of its
+    ``site``, and the ``id`` and hash ``doc`` of its document. The result has the two
+    hashes and ``keeper``, the ``doc`` with the smallest id.
     """
     key = ["line", "check"]
+    first = F.min(F.struct(F.col("id").isNull(), F.col("id"), F.col("doc")))
     spread = (lines.groupBy(*key)
-              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
+              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
+                   first["doc"].alias("keeper"))
               .where(F.col("sites") >= min_sites * (1 - MARGIN)).checkpoint())
     sure = F.col("sites") > min_sites * (1 + MARGIN)
-    near = spread.where(~sure).select(*key)
+    near = spread.where(~sure).drop("sites")
     counted = (lines.join(near, key, "left_semi").select(*key, "site").distinct()
                .groupBy(*key).agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites))
-    return spread.where(sure).select(*key).unionByName(counted.select(*key))
+    return spread.where(sure).drop("sites").unionByName(near.join(counted.select(*key), key))
 
 
 def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id",
@@ -65,10 +69,7 @@ def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_
              .select("id", "doc", "site", _line_hash(F.col("text")).alias("line"),
                      F.hash(F.trim("text")).alias("check"))
              .checkpoint())
-    found = lines.join(spread_lines(lines, min_sites), ["line", "check"])
-    order = F.struct(F.col("id").isNull(), F.col("id"), F.col("doc"))
-    keepers = found.groupBy("line", "check").agg(F.min(order).alias("first"))
-    removed = (found.join(keepers, ["line", "check"]).where(F.col("first")["doc"] != F.col("doc"))
+    removed = (lines.join(spread_lines(lines, min_sites), ["line", "check"]).where("doc <> keeper")
                .groupBy("doc").agg(F.collect_set("line").alias("_removed")))
     kept = F.filter(_lines(F.col(text_col)), lambda line: ~F.array_contains("_removed", _line_hash(line)))
     before = F.size(_lines(F.col(text_col)))

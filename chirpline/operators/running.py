@@ -5,43 +5,48 @@ task.  These helpers cut the order into ranges first: rows get a range id
 from a few quantile cut points, a window runs per (group, range), and each
 range then adds the total of all ranges before it.  The table of range totals
 has at most ``groups x ranges`` rows and is combined with a small windowed
-pass, so no task ever holds a whole group.
+pass, so no task ever holds a whole group.  The number of ranges grows with
+the table, so a range never does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGE = "_range"
-DEFAULT_RANGES = 64
+_RANGE, _VALUE = "_range", "_range_value"
+LEAST_RANGES = 64
+RANGE_ROWS = 100_000
 
 
 def _cut_points(df: DataFrame, order_col: str, ranges: int) -> list[float]:
     """Ascending, de-duplicated quantile cut points of ``order_col``.
 
-    The list has fewer than ``ranges`` values, so it is a proven-small literal.
+    The list has fewer than ``ranges`` values: one number per 100,000 rows at most.
     """
     if ranges <= 1:
         return []
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.where(F.col(order_col).isNotNull()).approxQuantile(order_col, probs, 0.001)
+    cuts = df.where(F.col(order_col).isNotNull()).approxQuantile(order_col, probs, 1 / (16 * ranges))
     return sorted(set(cuts))
 
 
-def _range_id(order_col: str, cuts: list[float]):
+def _with_range(df: DataFrame, order_col: str, cuts: list[float]) -> DataFrame:
+    """``df`` with the number of cut points up to each value, found by binary search."""
     if not cuts:
-        return F.lit(0)
-    bounds = F.array(*[F.lit(float(c)) for c in cuts])
-    return F.size(F.filter(bounds, lambda b: b <= F.col(order_col).cast("double")))
+        return df.withColumn(_RANGE, F.lit(0.0))
+    buckets = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol=_VALUE, outputCol=_RANGE,
+                         handleInvalid="keep")
+    return buckets.transform(df.withColumn(_VALUE, F.col(order_col).cast("double"))).drop(_VALUE)
 
 
 def running_aggregate(df: DataFrame, order_col: str, value_cols: Sequence[str],
                       how: str = "sum", partition_cols: Sequence[str] = (),
                       descending: bool = False, exclusive: bool = False,
-                      ranges: int = DEFAULT_RANGES, prefix: str = "run_",
+                      ranges: int | None = None, prefix: str = "run_",
                       cut_source: DataFrame | None = None) -> DataFrame:
     """Add ``<prefix><col>``: the running sum or max of each value column.
 
@@ -59,8 +64,9 @@ def running_aggregate(df: DataFrame, order_col: str, value_cols: Sequence[str],
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
     parts = list(partition_cols)
-    cuts = _cut_points(cut_source if cut_source is not None else df, order_col, ranges)
-    ranged = df.withColumn(_RANGE, _range_id(order_col, cuts))
+    source = cut_source if cut_source is not None else df
+    cuts = _cut_points(source, order_col, ranges or max(LEAST_RANGES, source.count() // RANGE_ROWS))
+    ranged = _with_range(df, order_col, cuts)
     # Ranges run high-to-low for a descending order.
     range_order = F.col(_RANGE).desc() if descending else F.col(_RANGE).asc()
     row_order = F.col(order_col).desc() if descending else F.col(order_col).asc()

@@ -192,3 +192,33 @@ def test_rows_that_differ_in_a_null_date_are_not_copies(spark):
                                   "title string, published_ms bigint, updated_ms bigint")
     found = marks.new_entries(frame)
     assert found.count() == 2 and {r["published_ms"] for r in found.collect()} == {500}
+
+
+def test_hot_tag_and_text_spread_over_tasks(spark):
+    """One tag on all rows and one text on a third of them."""
+    work = tempfile.mkdtemp(prefix="run-")
+    rows = [("f", i // 10, 500 + i, "rain", f"u{i}", "same text" if i % 3 == 0 else f"text {i}",
+             500 + i, 500 + i) for i in range(6000)]
+    schema = ("feed_url string, poll_id bigint, fetched_ms bigint, tag string, uri string, title string, "
+              "published_ms bigint, updated_ms bigint")
+    entries = spark.createDataFrame(rows, schema)
+    # Settings at which these few rows count as a large partition from many tasks.
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.new_entries_batch("fetched", f"{work}/archive", f"{work}/marks")(entries, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = spark.read.parquet(f"{work}/archive").select(F.input_file_name()).distinct().count()
+    assert files > 4
+
+    entries.write.parquet(f"{work}/titles")
+    stream = spark.readStream.schema(schema).parquet(f"{work}/titles").select("uri", F.col("title").alias("text"))
+    query = (jobs.dedup_texts(stream).writeStream.format("parquet").option("path", f"{work}/sink")
+             .option("checkpointLocation", f"{work}/cp").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(f"{work}/sink").where("text = 'same text'").count() == 1
+    # Of the 2,000 copies at most one per group goes on to the task that keeps the text.
+    kept = sorted(op["numRowsTotal"] for op in query.recentProgress[0]["stateOperators"])
+    assert kept[0] == 4001 and kept[0] < kept[1] <= 4000 + jobs.TEXT_GROUPS

@@ -35,7 +35,7 @@ RANGE_SHINGLES = 2_000_000  # shingles that meet in one task
 BLOCK_SHINGLES = 2_000_000  # shingles of the sets in one block of a region
 TEXTS_AT_ONCE = 1024
 # A shingle on this share of the texts at hand is common; it skips the counting.
-COMMON_SHARE, COMMON_TEXTS = 1 / 64, 16
+COMMON_SHARE, COMMON_TEXTS, COMMON_LISTED = 1 / 64, 16, 100_000
 _COMMON_RANK = 255
 
 
@@ -244,11 +244,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     bits = max(6, (total // RANGE_SHINGLES).bit_length())
 
-    # Every slice can name at most as many common shingles as it has texts' worth of them;
-    # of these, only what is common on many slices is worth sending to all tasks.
+    # Shingles that are common in many slices of texts go to all tasks as a short list, the
+    # commonest first. Any others are counted like the rest, so the list decides about speed only.
     slices = F.greatest(F.lit(2), F.lit(members.where("common is not null").count() * COMMON_SHARE))
     common = (members.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
-              .where(F.col("count") >= slices).orderBy(F.desc("count"), "shingle").limit(100_000).collect())
+              .where(F.col("count") >= slices).orderBy(F.desc("count"), "shingle").limit(COMMON_LISTED).collect())
     common = np.sort(np.array([r["shingle"] for r in common], np.int64).view(np.uint64))
 
     shared = (texts.select("text").mapInArrow(_ranges(bits, common), "part int, keys binary, counts binary, rest binary")
@@ -275,9 +275,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     named = connected_components(links)
     groups = named.join(classes, named["node"] == classes["key"]).groupBy("component").agg(F.min("id").alias("lowest"))
     found = named.join(groups, "component").select(F.col("node").alias("key"), "lowest")
-    return (members.select("doc_id", "n_shingles", "key").join(classes.select("key", "id"), "key", "left")
-            .join(found, "key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("lowest", "id", "doc_id").alias("component_id")))
+    # Written out, so that Spark shuffles both sides of the join below and can split a text
+    # with very many copies over several tasks.
+    components = classes.join(found, "key", "left").select(
+        "key", F.coalesce("lowest", "id").alias("lowest")).checkpoint()
+    return members.select("doc_id", "n_shingles", "key").join(components, "key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -54,7 +54,7 @@ def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_
 
     The document with the smallest id (null last) keeps such a line, so the text
     of a page that was copied to many sites is still there once. Lines are equal
-    if they are so without the white space around them; blank lines always stay.
+    if they are so without the spaces around them; blank lines always stay.
 
     All rows and columns stay; ``text_col`` has the lines that are left, and
     ``lines_removed`` tells how many went (a column already so named is

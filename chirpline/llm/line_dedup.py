@@ -5,6 +5,10 @@ spread is the number of different sites that have it. HyperLogLog sketches per
 line hash estimate it: they merge in any order and stay small for the commonest
 line. Lines whose estimate is too near the threshold to tell get an exact count.
 
+A page that was copied to many sites spreads all its lines without any being
+boilerplate. To leave such pages whole, copies can be told by the phrases they share
+with an earlier document; then only the first document of each page counts.
+
 Everything here is DataFrame operations.
 """
 
@@ -18,6 +22,9 @@ from chirpline.sources.tables import read_table
 MIN_SITES = 10
 SKETCH_BITS = 12  # a relative standard error of 1.6%
 MARGIN = 0.08  # five standard errors
+PHRASE_WORDS = 3
+SKETCH_PHRASES, LOOKED_UP = 64, 8
+COPY_LIKENESS = 0.5  # two edited copies of a page are less alike than each is to the page
 
 
 def _lines(text: Column) -> Column:
@@ -48,14 +55,60 @@ def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return spread.where(sure).drop("sites").unionByName(near.join(counted.select(*key), key))
 
 
-def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id",
-                text_col: str = "text", site_col: str = "source") -> DataFrame:
+def _phrase_sketch(text: Column) -> Column:
+    """The smallest hashes of a text's phrases: a fair sample, the same for equal phrases."""
+    def hashes(words: Column) -> Column:
+        return F.transform(words, lambda word, i: F.xxhash64(
+            word, *(F.get(words, i + step) for step in range(1, PHRASE_WORDS))))
+
+    # In an array of one, the words are split once and not again for each phrase.
+    phrases = F.transform(F.array(F.split(F.trim(text), r"\s+")), hashes)[0]
+    return F.slice(F.sort_array(F.array_distinct(phrases)), 1, SKETCH_PHRASES)
+
+
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``doc`` of each text that shares about half of all phrases or more with an earlier one.
+
+    ``texts`` has ``id, doc, text``. Each text is held against the first ones that have
+    its sampled phrases, so a large group costs no more than its texts one by one.
+    """
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "doc")
+    # Written out before anything is shuffled, so that sketches travel and texts don't.
+    sketches = (texts.select("doc", place.alias("place"), _phrase_sketch(F.col("text")).alias("sketch")).checkpoint()
+                .dropDuplicates(["doc"]))
+    phrases = sketches.select("doc", "place", F.explode(F.slice("sketch", 1, LOOKED_UP)).alias("phrase"))
+    firsts = phrases.groupBy("phrase").agg(F.min("place")["doc"].alias("first"))
+    pairs = phrases.join(firsts, "phrase").where("doc <> first").select("doc", "first").distinct()
+    both = (pairs.join(sketches.select("doc", "sketch"), "doc")
+            .join(sketches.select(F.col("doc").alias("first"), F.col("sketch").alias("other")), "first"))
+    sample = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH_PHRASES)
+    shared = F.array_intersect(sample, F.array_intersect("sketch", "other"))
+    return both.where(F.size(shared) >= COPY_LIKENESS * F.size(sample)).select("doc").distinct()
+
+
+def _spread_without_copies(lines: DataFrame, spread: DataFrame, texts: DataFrame, min_sites: int) -> DataFrame:
+    """Those of the ``spread`` lines that reach ``min_sites`` if each page counts once."""
+    key = ["line", "check"]
+    spread = spread.checkpoint()
+    # Written out, so that Spark can split a line with very many copies over several tasks.
+    found = lines.join(spread, key, "left_semi").select(*key, "doc", "site").checkpoint()
+    counted = (found.join(later_copies(texts), "doc", "left_anti").select(*key, "site").distinct()
+               .groupBy(*key).agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites))
+    return spread.join(counted, key, "left_semi")
+
+
+def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id", text_col: str = "text",
+                site_col: str = "source", keep_copied_pages: bool = False) -> DataFrame:
     """``docs`` without the lines that at least ``min_sites`` sites have, but for one copy.
 
     The document with the smallest id (null last) keeps such a line, so the text
     of a page that was copied to many sites is still there once. Lines are equal
     if they are so without the spaces around them; blank lines always stay.
 
+    With ``keep_copied_pages``, copies of a page, edited ones too, count as one
+    document on one site. They lose their boilerplate only, so a search for near
+    copies still finds them.
+
     All rows and columns stay; ``text_col`` has the lines that are left, and
     ``lines_removed`` tells how many went (a column already so named is
     replaced). Null texts stay null. A null site counts as one site. Equal rows
@@ -69,7 +122,11 @@ def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_
              .select("id", "doc", "site", _line_hash(F.col("text")).alias("line"),
                      F.hash(F.trim("text")).alias("check"))
              .checkpoint())
-    removed = (lines.join(spread_lines(lines, min_sites), ["line", "check"]).where("doc <> keeper")
+    spread = spread_lines(lines, min_sites)
+    if keep_copied_pages:
+        texts = docs.select(F.col(id_col).alias("id"), key.alias("doc"), F.col(text_col).alias("text"))
+        spread = _spread_without_copies(lines, spread, texts, min_sites)
+    removed = (lines.join(spread, ["line", "check"]).where("doc <> keeper")
                .groupBy("doc").agg(F.collect_set("line").alias("_removed")))
     kept = F.filter(_lines(F.col(text_col)), lambda line: ~F.array_contains("_removed", _line_hash(line)))
     before = F.size(_lines(F.col(text_col)))

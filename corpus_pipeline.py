@@ -27,8 +27,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_spread_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that many sources have; those left without any text go."""
-    left = dedup_lines(docs).where("lines_removed = 0 or trim(text) <> ''")
+    """Documents without lines that many sources have; those left without any text go.
+
+    Copied pages stay whole here, or the next stage couldn't tell that they are copies.
+    """
+    left = dedup_lines(docs, keep_copied_pages=True).where("lines_removed = 0 or trim(text) <> ''")
     changed = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 

@@ -1,4 +1,5 @@
 import os
+import random
 
 import corpus_pipeline
 from chirpline.llm.jaccard_join import near_copies
@@ -35,3 +36,18 @@ def test_odd_rows_pass_through(spark, data_root, tmp_path):
     nothing = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, sf).isEmpty()
+
+
+def test_edited_copies_on_many_sources_end_as_one(spark, documents):
+    # The texts are made up: a page of 40 lines with 30 edited copies, and a notice on it and on other pages.
+    rng = random.Random(5)
+    line = lambda n: " ".join(f"w{rng.randint(0, 5000)}" for _ in range(n))
+    page, notice = [line(rng.choice([4, 8, 40])) for _ in range(40)], ["All rights reserved here", "Terms of use"]
+    edited = lambda: "\n".join([" ".join("new" if rng.random() < 0.01 else w for w in x.split()) for x in page] + notice)
+    rows = [(0, "\n".join(page + notice), "s0")] + [(i, edited(), f"s{i % 15}") for i in range(1, 31)]
+    rows += [(i, "\n".join([line(30), line(12), *notice]), f"s{i % 15}") for i in range(31, 61)]
+    left = corpus_pipeline.drop_spread_lines(spark, documents(rows), "")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.keep_one_of_each(spark, left, "").collect()}
+    assert set(kept) == {0, *range(31, 61)}
+    assert kept[0] == rows[0][1]
+    assert all(kept[i] == "\n".join(rows[i][1].split("\n")[:2]) for i in range(31, 61))

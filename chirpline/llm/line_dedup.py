@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chirpline.sources.tables import read_table
 
-MIN_SITES = 10
+MIN_SITES = 6  # with fewer, ordinary short sentences begin to go
 SKETCH_BITS = 12  # a relative standard error of 1.6%
 MARGIN = 0.08  # five standard errors
 PHRASE_WORDS = 3
@@ -139,6 +139,6 @@ def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_
 
 
 def documents_without_spread_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources have."""
-    return dedup_lines(read_table(spark, data_dir, "documents")).select(
+    """Every document without the boilerplate lines that six or more sources have."""
+    return dedup_lines(read_table(spark, data_dir, "documents"), keep_copied_pages=True).select(
         "doc_id", "source", "lines_removed", "text")

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from chirpline.llm.line_dedup import dedup_lines
+from chirpline.llm.line_dedup import dedup_lines, documents_without_spread_lines
 
 
 def by_hand(rows, min_sites):
@@ -43,3 +43,10 @@ def test_copied_page_stays_once(documents):
 
 def test_empty_table(documents):
     assert dedup_lines(documents([])).collect() == []
+
+
+def test_licence_lines_of_a_small_table_stay_once(spark, sf001):
+    texts = [r["text"] or "" for r in documents_without_spread_lines(spark, sf001).collect()]
+    for line in ("Released under the MIT License.", "All rights reserved.",
+                 "This work is licensed under the GNU General Public License, version 3."):
+        assert sum(line in map(str.strip, text.split("\n")) for text in texts) == 1

@@ -29,7 +29,7 @@ from pyspark.sql.types import DoubleType, StringType
 from chirpline.llm.words import hash_words, mixed
 from chirpline.session import ship_package
 
-ROOT_CHARS, DIGEST_CHARS, CODE_CHARS = 22, 6, 3
+ROOT_CHARS, DIGEST_CHARS, CODE_CHARS = 22, 6, 5
 PHRASE_WORDS = 3  # on average
 TEXTS_AT_ONCE = 512
 _LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", np.uint8)

@@ -45,3 +45,10 @@ def test_columns_and_odd_rows(documents):
     assert rows[0]["fingerprint"] == rows[1]["fingerprint"] != rows[2]["fingerprint"]
     assert rows[3]["fingerprint"] == rows[4]["fingerprint"]
     assert with_fingerprints(documents([])).collect() == []
+
+
+def test_long_unrelated_texts_are_not_alike():
+    rng = random.Random(6)
+    # No word is in both texts.
+    one, other = fingerprint_texts([" ".join(f"{x}{rng.randrange(10**6)}" for _ in range(100_000)) for x in "ab"])
+    assert likeness_of(one, other) < 0.01

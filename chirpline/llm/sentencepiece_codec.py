@@ -195,8 +195,11 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
 
 
 def decode_documents(encoded: DataFrame, model_path: str, id_col: str = "doc_id",
-                     ids_col: str = "token_ids") -> DataFrame:
-    """``doc_id, text``: the text behind each array of ids; null gives the empty text."""
+                     ids_col: str = "token_ids", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, text``: the text behind each array of ids; null gives the empty text.
+
+    The columns named in ``keep`` follow as they are.
+    """
     with open(model_path, "rb") as file:
         model = file.read()
 
@@ -207,13 +210,17 @@ def decode_documents(encoded: DataFrame, model_path: str, id_col: str = "doc_id"
                 batch = whole.slice(at, TEXTS_AT_ONCE)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([machine.decode(i or []) for i in batch.column(1).to_pylist()],
-                                               pa.string())], names=["doc_id", "text"])
+                                               pa.string()), *batch.columns[2:]], names=["doc_id", "text", *keep])
 
     ship_package(encoded.sparkSession)
-    return encoded.select(F.col(id_col).cast("long"), F.col(ids_col).cast("array<int>")).mapInArrow(
-        decode, "doc_id long, text string")
+    kept = "".join(f", `{name}` {encoded.schema[name].dataType.simpleString()}" for name in keep)
+    return encoded.select(F.col(id_col).cast("long"), F.col(ids_col).cast("array<int>").alias("_ids"), *keep).mapInArrow(
+        decode, "doc_id long, text string" + kept)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as ids of the 32k-piece model."""
-    return encode_documents(read_table(spark, data_dir, "documents"), model_file("piece_bpe_32k.model"))
+    """Every document as ids of the 32k-piece model, with a digest of the text that they decode to."""
+    model = model_file("piece_bpe_32k.model")
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), model)
+    return decode_documents(encoded, model, keep=("n_tokens", "token_ids")).select(
+        "doc_id", "n_tokens", "token_ids", F.sha2("text", 256).alias("decoded_sha256"))

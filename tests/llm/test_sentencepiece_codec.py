@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from chirpline.llm.sentencepiece_codec import Transducer, decode_documents, encode_documents
+from chirpline.llm.sentencepiece_codec import Transducer, decode_documents, encode_documents, encoded_documents
 from chirpline.llm.token_counts import model_file
 
 MODEL = model_file("piece_bpe_32k.model")
@@ -63,3 +64,9 @@ def test_odd_rows(documents):
     assert len(rows) == len(texts) and all(r["n_tokens"] == len(r["token_ids"]) for r in rows)
     assert [r["n_tokens"] for r in sorted(rows, key=lambda r: r["doc_id"])][:2] == [0, 0]
     assert encode_documents(documents([]), MODEL).collect() == []
+
+
+def test_encoded_documents_decode_to_their_texts(spark, sf0001):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    found = {r["doc_id"]: r["decoded_sha256"] for r in encoded_documents(spark, sf0001).collect()}
+    assert found == {i: hashlib.sha256(text.encode()).hexdigest() for i, text in texts.items()}

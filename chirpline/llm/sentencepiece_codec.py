@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ from chirpline.sources.tables import read_table
 SPACE = "▁"
 KEPT_WORDS, KEPT_PAIRS, KEPT_LENGTH = 400_000, 1_000_000, 40
 TEXTS_AT_ONCE = 512
+LONG_LISTS = pa.large_list(pa.int32())
 NORMAL, UNKNOWN, CONTROL, BYTE, BYTE_PAIR_MODEL = 1, 2, 3, 6, 2
 
 
@@ -56,9 +58,10 @@ class Transducer:
         # Reading back from a character, no piece can be found beyond what is none's ending.
         self.endings = {piece[i:] for piece in self.ids for i in range(len(piece))}
         # What each id writes when decoded.
-        self.written = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL
-                        else bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
-                        else " ⁇ ".encode() if p.type == UNKNOWN else b"" for p in proto.pieces]
+        self.written = pa.array([p.piece.replace(SPACE, " ").encode() if p.type == NORMAL
+                                 else bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
+                                 else " ⁇ ".encode() if p.type == UNKNOWN else b"" for p in proto.pieces],
+                                pa.large_binary())
         self.halves: dict[str, tuple[str, str]] = {}
         self.paths: dict[str, bytes] = {}
         self.stable_pairs: dict[tuple[str, str], bool] = {}
@@ -155,10 +158,16 @@ class Transducer:
         plain = text[0] != " " != text[-1] and "  " not in text and SPACE not in text
         return b"".join(map(self.word, text.split(" ") if plain else SAFE_CUT.split(text)))
 
-    def decode(self, ids) -> str:
-        """The text of some ids; bytes that aren't UTF-8 become U+FFFD."""
-        text = b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of some lists of ids; bytes that aren't UTF-8 become U+FFFD, null the empty text."""
+        ids = pc.fill_null(ids.cast(LONG_LISTS), pa.scalar([], LONG_LISTS))
+        parts = pa.LargeListArray.from_arrays(ids.offsets, self.written.take(ids.values))
+        joined = pc.binary_join(parts, pa.scalar(b"", pa.large_binary()))
+        try:
+            texts = joined.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            texts = pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.large_string())
+        return pc.replace_substring_regex(texts, r"\A ", "").cast(pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -167,15 +176,20 @@ def transducer(model: bytes) -> Transducer:
     return Transducer(model)
 
 
-def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",
+                     keep: tuple[str, ...] = (), decoded: bool = False) -> DataFrame:
     """``doc_id, n_tokens, token_ids``: the encoding of each whole text.
 
     Without begin or end tokens. Null texts count as empty and have no tokens.
     Repeated rows each give a row; other columns are not read. An empty table
     gives an empty result.
+
+    The columns named in ``keep`` follow as they are. With ``decoded``, a last column
+    ``decoded`` holds the text that the ids give again, so a lossy encoding would show.
     """
     with open(model_path, "rb") as file:
         model = file.read()  # a tokenizer has a fixed vocabulary: well under 10 MB
+    names = ["doc_id", "n_tokens", "token_ids", *keep, *["decoded"] * decoded]
 
     def encode(batches):
         machine = transducer(model)
@@ -186,20 +200,19 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
                 counts = np.array([len(i) // 4 for i in ids])
                 tokens = pa.ListArray.from_arrays(
                     np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), tokens],
-                                                 names=["doc_id", "n_tokens", "token_ids"])
+                texts = [machine.decode(tokens)] if decoded else []
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(counts, pa.int64()), tokens, *batch.columns[2:], *texts], names=names)
 
     ship_package(docs.sparkSession)
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
-        encode, "doc_id long, n_tokens long, token_ids array<int>")
+    kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string").alias("_text"), *keep).mapInArrow(
+        encode, "doc_id long, n_tokens long, token_ids array<int>" + kept + ", decoded string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, model_path: str, id_col: str = "doc_id",
-                     ids_col: str = "token_ids", keep: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id, text``: the text behind each array of ids; null gives the empty text.
-
-    The columns named in ``keep`` follow as they are.
-    """
+                     ids_col: str = "token_ids") -> DataFrame:
+    """``doc_id, text``: the text behind each array of ids; null gives the empty text."""
     with open(model_path, "rb") as file:
         model = file.read()
 
@@ -208,19 +221,16 @@ def decode_documents(encoded: DataFrame, model_path: str, id_col: str = "doc_id"
         for whole in batches:
             for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([machine.decode(i or []) for i in batch.column(1).to_pylist()],
-                                               pa.string()), *batch.columns[2:]], names=["doc_id", "text", *keep])
+                yield pa.RecordBatch.from_arrays([batch.column(0), machine.decode(batch.column(1))],
+                                                 names=["doc_id", "text"])
 
     ship_package(encoded.sparkSession)
-    kept = "".join(f", `{name}` {encoded.schema[name].dataType.simpleString()}" for name in keep)
-    return encoded.select(F.col(id_col).cast("long"), F.col(ids_col).cast("array<int>").alias("_ids"), *keep).mapInArrow(
-        decode, "doc_id long, text string" + kept)
+    return encoded.select(F.col(id_col).cast("long"), F.col(ids_col).cast("array<int>")).mapInArrow(
+        decode, "doc_id long, text string")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as ids of the 32k-piece model, with a digest of the text that they decode to."""
-    model = model_file("piece_bpe_32k.model")
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), model)
-    return decode_documents(encoded, model, keep=("n_tokens", "token_ids")).select(
-        "doc_id", "n_tokens", "token_ids", F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), model_file("piece_bpe_32k.model"),
+                               decoded=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -41,11 +42,15 @@ def test_paths_are_the_library_encodings(machine, library):
 
 def test_decoding(machine, library):
     rng = random.Random(2)
-    for _ in range(3000):
-        text = "".join(rng.choices([p for p in PARTS if "▁" not in p], k=rng.randint(0, 12)))
-        assert machine.decode(ids_of(machine, text)) == text
-        ids = [rng.randrange(259, 32_000) for _ in range(rng.randint(0, 8))]
-        assert machine.decode(ids) == library.decode(ids)
+    lists = lambda rows: pa.array(rows, pa.list_(pa.int32()))
+    texts = ["".join(rng.choices([p for p in PARTS if "▁" not in p], k=rng.randint(0, 12))) for _ in range(3000)]
+    assert machine.decode(lists([ids_of(machine, text) for text in texts])).to_pylist() == texts
+    ids = [[rng.randrange(259, 32_000) for _ in range(rng.randint(0, 8))] for _ in range(3000)]
+    assert machine.decode(lists(ids)).to_pylist() == [library.decode(i) for i in ids]
+    # Half a character, beside whole ones.
+    some = [None, [], ids_of(machine, "漢字 a"), [machine.bytes[0xE6]], None]
+    assert machine.decode(lists(some)).to_pylist() == ["", "", "漢字 a", "\ufffd", ""]
+    assert machine.decode(lists(some).slice(1, 2)).to_pylist() == ["", "漢字 a"]
 
 
 def test_documents_round_trip(spark, data_root, library):

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 
 SEGMENT = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2 to the 64
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)  # the bytes between words, unless told otherwise
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -56,14 +56,14 @@ def _powers_to(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def _hash_segment(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_segment(data: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and starts of the words of one segment.
 
     A word's hash is a polynomial in its bytes: the difference of two running
     sums over the segment, moved back to the word's start.
     """
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~gaps[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
     up, down = _powers_to(len(data) + 1)
@@ -72,11 +72,13 @@ def _hash_segment(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mixed((sums[ends] - sums[starts]) * down[starts]), starts
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
+def hash_words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE) -> Words:
     """Hash the words of all ``texts``; null counts as empty. ``lower`` folds A-Z first.
 
+    ``gaps`` tells for each byte whether it stands between words; a space does.
+
     Texts are joined by a space and hashed in segments of about 1 MB that end at
-    white space, so long texts need no more memory than many short ones.
+    such a byte, so long texts need no more memory than many short ones.
     """
     joined = pc.binary_join_element_wise(
         pc.cast(pc.fill_null(texts, ""), pa.large_binary()), pa.scalar(b"", pa.large_binary()),
@@ -90,13 +92,13 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     hashes, starts, at = [], [], 0
     while at < len(folded):
         end = at + SEGMENT
-        while end < len(folded):  # go on to the next white space
-            gap = np.flatnonzero(_SPACE[folded[end:end + 4096]])
+        while end < len(folded):  # go on to the next gap
+            gap = np.flatnonzero(gaps[folded[end:end + 4096]])
             if len(gap):
                 end += int(gap[0])
                 break
             end += 4096
-        found, places = _hash_segment(folded[at:end])
+        found, places = _hash_segment(folded[at:end], gaps)
         hashes.append(found)
         starts.append(places + at)
         at = end

@@ -155,12 +155,19 @@ def labeled_split(spark: SparkSession, data_dir: str
     return rows, rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
 
 
-def search(spark: SparkSession, family: Family, train: DataFrame, test: DataFrame) -> DataFrame:
-    """One row per grid point: the grid values, ``mean_auc``, ``is_best`` and test metrics."""
+def validated(train: DataFrame, family: Family):
+    """The cross-validated model of a family and its grid points; features are cached meanwhile."""
     pipeline, param_maps, points = search_pipeline(family)
     hashed = with_features(train, family).persist()
-    cv_model = cross_validate(hashed, pipeline, param_maps)
-    hashed.unpersist()
+    try:
+        return cross_validate(hashed, pipeline, param_maps), points
+    finally:
+        hashed.unpersist()
+
+
+def search(spark: SparkSession, family: Family, train: DataFrame, test: DataFrame) -> DataFrame:
+    """One row per grid point: the grid values, ``mean_auc``, ``is_best`` and test metrics."""
+    cv_model, points = validated(train, family)
     means = list(cv_model.avgMetrics)
     best = best_index(means)
     report = metrics.summary(cv_model.bestModel.transform(with_features(test, family))).first()
@@ -230,8 +237,7 @@ def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generic search on the production pipeline's grid: per-point mean AUC and the winner."""
     rows, train, _ = labeled_split(spark, data_dir)
     family = Family("svm", (("num_features", (1000, 5000)), ("reg_param", (0.01, 0.1))))
-    pipeline, param_maps, points = search_pipeline(family)
-    model = cross_validate(with_features(train, family).persist(), pipeline, param_maps)
+    model, points = validated(train, family)
     rows.unpersist()
     means = list(model.avgMetrics)
     best = best_index(means)
@@ -244,7 +250,6 @@ def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_grid_point_of_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning grid point of the logistic search as one row."""
     rows, train, _ = labeled_split(spark, data_dir)
-    pipeline, param_maps, points = search_pipeline(FAMILIES["logistic"])
-    model = cross_validate(with_features(train, FAMILIES["logistic"]).persist(), pipeline, param_maps)
+    model, points = validated(train, FAMILIES["logistic"])
     rows.unpersist()
     return best_grid_point(spark, points, list(model.avgMetrics))

@@ -46,7 +46,7 @@ RSS_SCHEMA = (
     "guid: struct<_VALUE: string, _isPermaLink: string>, title: string, link: string, "
     "description: string, `content:encoded`: array<string>, pubDate: string, "
     "enclosure: array<struct<_url: string, _type: string, _length: string>>, "
-    "author: array<string>, `dc:creator`: array<string>>>>, "
+    "author: array<string>>>>, "
     "_corrupt_record string"
 )
 # Text-only elements are plain strings: this Spark version mis-reads an entry
@@ -60,8 +60,9 @@ ATOM_SCHEMA = (
 )
 
 ATOM = "{http://www.w3.org/2005/Atom}"
-# Elements of other namespaces that RSS entries use, as the schemas spell them.
-RSS_EXTENSIONS = {"{http://purl.org/dc/elements/1.1/}creator": "dc:creator",
+# Elements of other namespaces that RSS entries use, as the schemas spell them. Both kinds
+# of author share one name, which keeps them in document order.
+RSS_EXTENSIONS = {"{http://purl.org/dc/elements/1.1/}creator": "author",
                   "{http://purl.org/rss/1.0/modules/content/}encoded": "content:encoded"}
 
 ENTRY_SCHEMA = (
@@ -107,7 +108,6 @@ def plain_feed(body: str | None) -> tuple[str | None, str | None]:
         part.tag = others.get(part.tag, local if "{" not in local and part.tag.startswith(own) else "other")
         for name in [n for n in part.attrib if "{" in n]:
             del part.attrib[name]
-    root.set("xmlns:dc", "dc")
     root.set("xmlns:content", "content")
     return kind, ElementTree.tostring(root, encoding="unicode")
 
@@ -128,9 +128,9 @@ def classify_polls(polls: DataFrame) -> DataFrame:
     fetched = F.col("error").isNull() & F.col("body").isNotNull()
     feed_type, xml = F.col("_plain.feed_type"), F.col("_plain.xml")
     # Each parsed document sits behind a one-element generator: the
-    # optimizer then keeps the parser's full schema instead of pruning it,
-    # which this Spark version gets wrong for ``from_xml``.
-    typed = (polls.withColumn("_plain", _plain(F.when(fetched, F.col("body"))))
+    # optimizer then neither copies the parser into later filters nor prunes
+    # its schema, which this Spark version gets wrong for ``from_xml``.
+    typed = (polls.select("*", F.explode(F.array(_plain(F.when(fetched, F.col("body"))))).alias("_plain"))
              .withColumn("feed_type", feed_type)
              .select("*", F.explode(F.array(F.when(feed_type == "rss_2.0", F.from_xml(
                  xml, RSS_SCHEMA, XML_OPTIONS)))).alias("rss"))
@@ -179,7 +179,7 @@ def _rss_entry(e: Column) -> Column:
         _empty(primary).alias("links"), content.alias("content"), description.alias("description"),
         enclosures.alias("enclosures"), feed_millis(e["pubDate"]).alias("published_ms"),
         F.lit(None).cast("bigint").alias("updated_ms"),
-        F.concat(_people(e["author"]), _people(e["dc:creator"])).alias("authors"),
+        _people(e["author"]).alias("authors"),
         F.array().cast(_PEOPLE).alias("contributors"))
 
 

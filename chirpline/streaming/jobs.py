@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,6 +116,17 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
 # ---------------------------------------------------------------- query 1
 
 
+def write_partitions(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch to its own partitions of ``path``; a replay overwrites them.
+
+    There are few files per tag, whatever the number of tasks, while a hot tag is split
+    over as many tasks as its size needs.
+    """
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", *ARCHIVE_PARTITIONS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*ARCHIVE_PARTITIONS).parquet(path))
+
+
 def new_entries_batch(missing_updated: str, archive: str, marks_root: str
                       ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` body of the new-entries query.
@@ -129,15 +141,14 @@ def new_entries_batch(missing_updated: str, archive: str, marks_root: str
         spark = batch.sparkSession
         prior_path = _latest_version(spark, marks_root, batch_id)
         prior = spark.read.parquet(prior_path) if prior_path else None
-        emitted = M.new_entries(batch, missing_updated, prior)
-        stamped = emitted.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        # Few files per tag, while a hot tag is split over as many tasks as its size needs.
-        (stamped.hint("rebalance", *ARCHIVE_PARTITIONS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*ARCHIVE_PARTITIONS).parquet(archive))
-        times = M.entry_times(batch.select(*M.MARK_COLUMNS), missing_updated)
-        advanced = M.advance_marks(times, prior)
-        advanced.write.mode("overwrite").parquet(f"{marks_root}/v={batch_id}")
+        # Marks, filter and archive each read the batch; a lost part of it is computed again.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_partitions(M.new_entries(batch, missing_updated, prior), batch_id, archive)
+            times = M.entry_times(batch.select(*M.MARK_COLUMNS), missing_updated)
+            M.advance_marks(times, prior).write.mode("overwrite").parquet(f"{marks_root}/v={batch_id}")
+        finally:
+            batch.unpersist()
         written.add(batch_id)
         if batch_id - 2 in written:
             p, fs = _fs(spark, f"{marks_root}/v={batch_id - 2}")
@@ -175,28 +186,32 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+def _with_groups(texts: DataFrame) -> DataFrame:
+    others = [c for c in texts.columns if c != "text"]
+    return texts.withColumn("_group", F.pmod(F.xxhash64(*others), F.lit(TEXT_GROUPS)))
+
+
 def dedup_texts(texts: DataFrame) -> DataFrame:
     """Suppress texts already seen in the stream.
 
     Copies of a hot text are first dropped within groups of rows, so that only one
     row per group goes to the task that knows the text.
     """
-    others = [c for c in texts.columns if c != "text"]
-    group = F.pmod(F.xxhash64(*others), F.lit(TEXT_GROUPS))
-    return (texts.withColumn("_group", group).dropDuplicates(["text", "_group"])
+    return (_with_groups(texts).dropDuplicates(["text", "_group"])
             .drop("_group").dropDuplicates(["text"]))
 
 
-def dedup_texts_within(texts: DataFrame, within: str, late: str,
-                       event_time: str = "event_time") -> DataFrame:
-    """One row per text and window of length ``within``, in the column ``window``.
+def dedup_texts_within(texts: DataFrame, within: str, event_time: str = "event_time") -> DataFrame:
+    """Suppress texts already seen less than ``within`` before, by ``event_time``.
 
-    ``event_time`` should be the time at which rows arrive, such as the fetch time: a
-    row more than ``late`` behind the newest one is dropped, which in turn lets Spark
-    forget windows that ended that long ago.
+    Each text is forgotten by its own time, so the state stays bounded and a text that
+    returns much later comes again. ``event_time`` should be the time at which rows
+    arrive, such as the fetch time: a row more than ``within`` behind the newest one is
+    dropped. Copies of a hot text are dropped in groups first, as in :func:`dedup_texts`.
     """
-    timed = texts.withWatermark(event_time, late).withColumn("window", F.window(event_time, within))
-    return timed.drop(event_time).dropDuplicates(["text", "window"])
+    return (_with_groups(texts.withWatermark(event_time, within))
+            .dropDuplicatesWithinWatermark(["text", "_group"]).drop("_group")
+            .dropDuplicatesWithinWatermark(["text"]))
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
@@ -217,13 +232,11 @@ def start_predictions(spark: SparkSession, archive: str, model: PipelineModel,
         schema = spark.read.parquet(archive).schema
     ensure_folder(spark, archive)
     archived = spark.readStream.schema(schema).parquet(archive)
-    texts = title_text(archived, stop_words, ("tag", "batch_id", "feed_url", "uri", "title"))
+    texts = title_text(archived, stop_words, ("tag", "feed_url", "uri", "title"))
     scored = training.predict(model, dedup_texts(texts))
-    # The dedup has dealt the rows to tasks by text, so no tag is hot in the write.
-    rows = scored.select("tag", "batch_id", "feed_url", "uri", "title", "text", "prediction")
-    return (rows.writeStream.format("parquet").partitionBy(*ARCHIVE_PARTITIONS)
-            .option("path", sink).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    rows = scored.select("tag", "feed_url", "uri", "title", "text", "prediction")
+    return (rows.writeStream.foreachBatch(lambda batch, batch_id: write_partitions(batch, batch_id, sink))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 # ---------------------------------------------------------------- jobs
@@ -270,14 +283,12 @@ def dedup_text_stream(spark: SparkSession, data_dir: str,
     return spark.read.parquet(f"{run}/sink").select("text", "feed_url", "poll_id", "uri", "title")
 
 
-def dedup_text_within_window(spark: SparkSession, data_dir: str, within: str = "2 days",
-                             late: str = "4 days", max_files_per_trigger: int | None = None
-                             ) -> DataFrame:
-    """Cleaned titles once per window of ``within`` in which they were fetched.
+def dedup_text_within_window(spark: SparkSession, data_dir: str, within: str = "4 days",
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Cleaned titles, without those seen less than ``within`` before by fetch time.
 
-    The state is bounded: a text is forgotten ``late`` after its window. A title
-    that returns in a later window comes again; one never seen before comes however
-    long ago it was published.
+    The state is bounded, since each text is forgotten ``within`` after it was kept. One
+    never seen before comes however long ago it was published.
     """
     use_rocksdb_state(spark)
     run = run_path(spark, "dedup_window")
@@ -286,13 +297,11 @@ def dedup_text_within_window(spark: SparkSession, data_dir: str, within: str = "
                            max_files_per_trigger).withColumn(
         "event_time", F.timestamp_millis("fetched_ms"))
     texts = title_text(entries, words, ("feed_url", "poll_id", "uri", "title", "event_time"))
-    query = (dedup_texts_within(texts, within, late).writeStream.format("parquet")
+    query = (dedup_texts_within(texts, within).writeStream.format("parquet")
              .option("path", f"{run}/sink").option("checkpointLocation", f"{run}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/sink").select(
-        "text", "feed_url", "poll_id", "uri", "title", F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"))
+    return spark.read.parquet(f"{run}/sink").select("text", "feed_url", "poll_id", "uri", "title", "event_time")
 
 
 def score_stream(spark: SparkSession, data_dir: str,

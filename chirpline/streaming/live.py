@@ -16,11 +16,14 @@ Three checkpointed queries, linked by Parquet tables in the shared folder:
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from chirpline.functions.urls import feed_urls
 from chirpline.plans import training
@@ -30,7 +33,7 @@ from chirpline.sources import feeds
 from chirpline.sources.fetch import POLL_SCHEMA, polls_of_responses, read_feed_stream
 from chirpline.sources.tables import read_table
 from chirpline.streaming.jobs import (PREDICTION_SCHEMA, archive_schema, ensure_folder,
-                                      start_new_entries, start_predictions, use_rocksdb_state)
+                                      new_entries_batch, start_new_entries, start_predictions, use_rocksdb_state)
 
 DEFAULT_PERIOD_S = 10.0
 
@@ -53,6 +56,25 @@ def _land_served(spark: SparkSession, data_dir: str, run: str, feeds_wanted: Dat
     return spark.readStream.schema(POLL_SCHEMA).parquet(f"{run}/polls")
 
 
+def ingest_batch(archive: str, failures: str, marks_root: str) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` body that archives the new entries of raw polls.
+
+    Each body is parsed once. Polls that yield no feed are written to ``failures``.
+    """
+    archive_entries = new_entries_batch("fetched", archive, marks_root)
+
+    def run(polls: DataFrame, batch_id: int) -> None:
+        classified = feeds.classify_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            feeds.poll_failures(classified).write.mode("overwrite").parquet(f"{failures}/batch_id={batch_id}")
+            # An archive partition per tag and batch; blog feeds belong to no tag.
+            archive_entries(feeds.parse_entries(classified).withColumn("tag", F.lit("")), batch_id)
+        finally:
+            classified.unpersist()
+
+    return run
+
+
 def ingest_served_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """New entries of all served feeds, in the full nested entry schema, from their archive.
 
@@ -61,12 +83,12 @@ def ingest_served_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = run_path(spark, "ingest")
     polls = _land_served(spark, data_dir, run, None)
-    feeds.poll_failures(feeds.classify_polls(spark.read.parquet(f"{run}/polls"))).write.parquet(f"{run}/failures")
-    # An archive partition per tag and batch; blog feeds belong to no tag.
-    entries = feeds.parse_entries(feeds.classify_polls(polls)).withColumn("tag", F.lit(""))
-    start_new_entries(entries, f"{run}/archive", f"{run}/checkpoint").awaitTermination()
+    batch = ingest_batch(f"{run}/archive", f"{run}/failures", f"{run}/checkpoint/marks")
+    (polls.writeStream.foreachBatch(batch).option("checkpointLocation", f"{run}/checkpoint/query")
+     .trigger(availableNow=True).start().awaitTermination())
     ensure_folder(spark, f"{run}/archive")
-    return (spark.read.schema(archive_schema(entries.schema)).parquet(f"{run}/archive")
+    schema = archive_schema(StructType.fromDDL(feeds.ENTRY_SCHEMA))
+    return (spark.read.schema(schema).parquet(f"{run}/archive")
             .drop("fetched_ms", "source", "tag", "batch_id"))
 
 

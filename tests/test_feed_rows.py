@@ -96,8 +96,8 @@ def python_entries(poll_id, body, fetched_ms):
                 length = e.get("length")
                 out["enclosures"].append((poll_id, uri, e.get("url"), e.get("type"),
                                           int(length) if length and length.isdigit() else None))
-            for tag in ("author", "{*}creator"):
-                for p in item.findall(tag):
+            for p in item:
+                if p.tag in ("author", "{http://purl.org/dc/elements/1.1/}creator"):
                     out["people"].append((poll_id, uri, "author", p.text, None, None))
             for c in item.findall("{*}encoded"):
                 out["blocks"].append((poll_id, uri, "content", c.text, None))

@@ -164,25 +164,52 @@ def test_two_query_pipeline_restart(spark, sf001):
     assert set(texts) == {r[0] for r in new.select("text").distinct().collect()}
 
 
-def test_windowed_dedup_forgets_old_texts(spark):
+def test_dedup_within_forgets_each_text_by_its_own_time(spark):
     day = 86_400_000
     schema = "feed_url string, poll_id bigint, uri string, title string, published_ms bigint, fetched_ms bigint"
     src, work = tempfile.mkdtemp(prefix="titles-"), tempfile.mkdtemp(prefix="run-")
-    # Title, published and fetched day, one micro-batch per list.
-    batches = [[("good day", 0, 0), ("good day", 0, 0.5), ("late news", 10, 10)],
+    # Title, published and fetched day, one micro-batch per list. Day 2 is no border between windows.
+    batches = [[("good day", 0, 0), ("good day", 0, 0.5), ("near midnight", 1, 1.999)],
+               [("near midnight", 2, 2.001), ("good day", 1, 1.5)], [("late news", 10, 10)],
                [("good day", 10, 10), ("late news", 10, 10.1), ("old but new here", 1, 10.2)]]
     for i, rows in enumerate(batches):
         data = [("f", i, f"u{i}{j}", t, int(p * day), int(f * day)) for j, (t, p, f) in enumerate(rows)]
         spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{src}/b{i}")
         stream = spark.readStream.schema(schema).parquet(f"{src}/b*").withColumn(
             "event_time", F.timestamp_millis("fetched_ms"))
-        texts = jobs.dedup_texts_within(feeds.title_text(stream, ["the"], ("uri", "event_time")),
-                                        within="2 days", late="4 days")
+        texts = jobs.dedup_texts_within(feeds.title_text(stream, ["the"], ("uri", "event_time")), within="2 days")
         (texts.writeStream.format("parquet").option("path", f"{work}/sink")
          .option("checkpointLocation", f"{work}/cp").trigger(availableNow=True).start().awaitTermination())
-    found = sorted((r["text"], r["window"].start.timestamp() * 1000 // day)
+    found = sorted((r["text"], int(r["event_time"].timestamp() * 1000 // day))
                    for r in spark.read.parquet(f"{work}/sink").collect())
-    assert found == [("good day", 0), ("good day", 10), ("late news", 10), ("old but new here", 10)]
+    assert found == [("good day", 0), ("good day", 10), ("late news", 10), ("near midnight", 1),
+                     ("old but new here", 10)]
+
+
+def test_predictions_are_few_files_and_replays_write_nothing_twice(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    rows = spark.range(4000).select(F.concat(F.lit("t"), F.col("id") % 7).alias("tag"), F.col("id").alias("uri"))
+    for _ in range(2):
+        jobs.write_partitions(rows.repartition(16), 3, f"{work}/out")
+    written = spark.read.parquet(f"{work}/out")
+    assert written.count() == 4000 and {r[0] for r in written.select("batch_id").distinct().collect()} == {3}
+    assert written.select(F.input_file_name()).distinct().count() == 7
+
+
+def test_a_micro_batch_is_computed_once(spark):
+    work, calls = tempfile.mkdtemp(prefix="run-"), spark.sparkContext.accumulator(0)
+    schema = ("feed_url string, poll_id bigint, fetched_ms bigint, tag string, title string, "
+              "published_ms bigint, updated_ms bigint")
+
+    def counted(batches):
+        for batch in batches:
+            calls.add(batch.num_rows)
+            yield batch
+
+    rows = [("f", i // 10, 500 + i, "rain", f"text {i}", 500 + i, 500 + i) for i in range(300)]
+    entries = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    jobs.new_entries_batch("fetched", f"{work}/archive", f"{work}/marks")(entries, 0)
+    assert spark.read.parquet(f"{work}/archive").count() == 300 and calls.value == 300
 
 
 def test_rows_that_differ_in_a_null_date_are_not_copies(spark):

@@ -7,7 +7,7 @@ line. Lines whose estimate is too near the threshold to tell get an exact count.
 
 A page that was copied to many sites spreads all its lines without any being
 boilerplate. To leave such pages whole, copies can be told by the phrases they share
-with an earlier document; then only the first document of each page counts.
+with an earlier document; then the sketches take only the first document of each page.
 
 Everything here is DataFrame operations.
 """
@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpline.llm.hot_keys import join_weighted
 from chirpline.sources.tables import read_table
 
+KEY = ["line", "check"]
 MIN_SITES = 6  # with fewer, ordinary short sentences begin to go
 SKETCH_BITS = 12  # a relative standard error of 1.6%
 MARGIN = 0.08  # five standard errors
@@ -39,20 +41,22 @@ def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """The lines that at least ``min_sites`` different sites have.
 
     ``lines`` has a row per line with its hashes ``line, check``, the hash of its
-    ``site``, and the ``id`` and hash ``doc`` of its document. The result has the two
-    hashes and ``keeper``, the ``doc`` with the smallest id.
+    ``site`` (null if it doesn't count), and the ``id`` and hash ``doc`` of its document.
+    The result has the two hashes, ``keeper``, the ``doc`` with the smallest id, and
+    ``weight``, the number of rows. Sketches decide, but for lines so near the threshold
+    that their error matters.
     """
-    key = ["line", "check"]
     first = F.min(F.struct(F.col("id").isNull(), F.col("id"), F.col("doc")))
-    spread = (lines.groupBy(*key)
+    spread = (lines.groupBy(*KEY)
               .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
-                   first["doc"].alias("keeper"))
+                   first["doc"].alias("keeper"), F.count("*").alias("weight"))
               .where(F.col("sites") >= min_sites * (1 - MARGIN)).checkpoint())
     sure = F.col("sites") > min_sites * (1 + MARGIN)
-    near = spread.where(~sure).drop("sites")
-    counted = (lines.join(near, key, "left_semi").select(*key, "site").distinct()
-               .groupBy(*key).agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites))
-    return spread.where(sure).drop("sites").unionByName(near.join(counted.select(*key), key))
+    near = spread.where(~sure)
+    counted = (join_weighted(lines.where("site is not null").select(*KEY, "site"), near.select(*KEY, "weight"), KEY,
+                             lines.count())
+               .distinct().groupBy(*KEY).agg(F.count("*").alias("exact")).where(F.col("exact") >= min_sites))
+    return spread.where(sure).drop("sites").unionByName(near.drop("sites").join(counted.select(*KEY), KEY))
 
 
 def _phrase_sketch(text: Column) -> Column:
@@ -69,34 +73,29 @@ def _phrase_sketch(text: Column) -> Column:
 def later_copies(texts: DataFrame) -> DataFrame:
     """``doc`` of each text that shares about half of all phrases or more with an earlier one.
 
-    ``texts`` has ``id, doc, text``. Each text is held against the first ones that have
-    its sampled phrases, so a large group costs no more than its texts one by one.
+    ``texts`` has ``id, doc, text``. Likeness is estimated from samples of SKETCH_PHRASES
+    phrases, with a standard error of 6% at one half. A text is held against the first
+    texts that have its LOOKED_UP smallest phrases, so a large group costs no more than
+    its texts one by one. A copy that shares half of its phrases with an earlier page is
+    missed once in 2 to the power LOOKED_UP, one that shares nine tenths practically never.
     """
     place = F.struct(F.col("id").isNull().alias("last"), "id", "doc")
     # Written out before anything is shuffled, so that sketches travel and texts don't.
     sketches = (texts.select("doc", place.alias("place"), _phrase_sketch(F.col("text")).alias("sketch")).checkpoint()
                 .dropDuplicates(["doc"]))
-    phrases = sketches.select("doc", "place", F.explode(F.slice("sketch", 1, LOOKED_UP)).alias("phrase"))
-    firsts = phrases.groupBy("phrase").agg(F.min("place")["doc"].alias("first"))
-    pairs = phrases.join(firsts, "phrase").where("doc <> first").select("doc", "first").distinct()
-    both = (pairs.join(sketches.select("doc", "sketch"), "doc")
-            .join(sketches.select(F.col("doc").alias("first"), F.col("sketch").alias("other")), "first"))
+    phrases = sketches.select("doc", F.explode(F.slice("sketch", 1, LOOKED_UP)).alias("phrase"), "place")
+    firsts = phrases.groupBy("phrase").agg(F.min("place")["doc"].alias("first"), F.count("*").alias("weight"))
+    total = LOOKED_UP * texts.count()
+    pairs = (join_weighted(phrases.select("doc", "phrase"), firsts, ["phrase"], total)
+             .where("doc <> first").select("doc", "first").distinct().checkpoint())
+    originals = pairs.groupBy("first").agg(F.count("*").alias("weight")).join(
+        sketches.select(F.col("doc").alias("first"), F.col("sketch").alias("other")), "first")
+    both = join_weighted(pairs.join(sketches.select("doc", "sketch"), "doc"), originals, ["first"], total)
     sample = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH_PHRASES)
     shared = F.array_intersect(sample, F.array_intersect("sketch", "other"))
     return both.where(F.size(shared) >= COPY_LIKENESS * F.size(sample)).select("doc").distinct()
 
 
-def _spread_without_copies(lines: DataFrame, spread: DataFrame, texts: DataFrame, min_sites: int) -> DataFrame:
-    """Those of the ``spread`` lines that reach ``min_sites`` if each page counts once."""
-    key = ["line", "check"]
-    spread = spread.checkpoint()
-    # Written out, so that Spark can split a line with very many copies over several tasks.
-    found = lines.join(spread, key, "left_semi").select(*key, "doc", "site").checkpoint()
-    counted = (found.join(later_copies(texts), "doc", "left_anti").select(*key, "site").distinct()
-               .groupBy(*key).agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites))
-    return spread.join(counted, key, "left_semi")
-
-
 def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id", text_col: str = "text",
                 site_col: str = "source", keep_copied_pages: bool = False) -> DataFrame:
     """``docs`` without the lines that at least ``min_sites`` sites have, but for one copy.
@@ -107,7 +106,8 @@ def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_
 
     With ``keep_copied_pages``, copies of a page, edited ones too, count as one
     document on one site. They lose their boilerplate only, so a search for near
-    copies still finds them.
+    copies still finds them. See :func:`later_copies` for what counts as a copy; a line
+    that only later copies have counts as on no site.
 
     All rows and columns stay; ``text_col`` has the lines that are left, and
     ``lines_removed`` tells how many went (a column already so named is
@@ -122,11 +122,14 @@ def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_
              .select("id", "doc", "site", _line_hash(F.col("text")).alias("line"),
                      F.hash(F.trim("text")).alias("check"))
              .checkpoint())
-    spread = spread_lines(lines, min_sites)
+    counting = lines
     if keep_copied_pages:
         texts = docs.select(F.col(id_col).alias("id"), key.alias("doc"), F.col(text_col).alias("text"))
-        spread = _spread_without_copies(lines, spread, texts, min_sites)
-    removed = (lines.join(spread, ["line", "check"]).where("doc <> keeper")
+        copies = later_copies(texts).withColumn("copy", F.lit(True))
+        counting = lines.join(copies, "doc", "left").withColumn(
+            "site", F.when(F.col("copy").isNull(), F.col("site"))).drop("copy").checkpoint()
+    spread = spread_lines(counting, min_sites).checkpoint()
+    removed = (join_weighted(lines.select("doc", *KEY), spread, KEY, lines.count()).where("doc <> keeper")
                .groupBy("doc").agg(F.collect_set("line").alias("_removed")))
     kept = F.filter(_lines(F.col(text_col)), lambda line: ~F.array_contains("_removed", _line_hash(line)))
     before = F.size(_lines(F.col(text_col)))

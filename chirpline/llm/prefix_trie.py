@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chirpline.llm.hot_keys import join_weighted
 from chirpline.session import ship_package
 
 PART_TURNS = 20_000  # turns that the pieces finished in one task may stand for
@@ -201,17 +202,6 @@ def _split(open_: DataFrame, paths: DataFrame, large: DataFrame) -> DataFrame:
         F.col("is_c").alias("done")).checkpoint()
 
 
-def _located(rows: DataFrame, nodes: DataFrame, key: list[str], total: int) -> DataFrame:
-    """Join ``rows`` to their one row of ``nodes``.
-
-    A node that many rows share would put them all into one task. Those with more than
-    a 4096th of the ``total`` are at most 4,096, and are broadcast instead.
-    """
-    hot = F.broadcast(nodes.where(F.col("n_convs") > total // 4096)).drop("n_convs")
-    rest = nodes.where(F.col("n_convs") <= total // 4096).drop("n_convs")
-    return rows.join(hot, key).unionByName(rows.join(hot.select(*key), key, "left_anti").join(rest, key))
-
-
 def subtree_totals(nodes: DataFrame, paths: DataFrame) -> DataFrame:
     """``conv_id, depth, n_leaves, saved_tokens``: sums of ``leaf`` and ``saved`` over subtrees."""
     root = nodes.where("depth = 0").first()
@@ -261,9 +251,10 @@ def prefix_trie(conversations: DataFrame, members: DataFrame | None = None) -> D
         F.sum(F.col("length") - F.col("depth") + 1).alias("turns")).checkpoint()
     total = rows.count()
     above = groups.select((F.col("depth") + 1).alias("depth"), F.col("first").alias("before_1"),
-                          F.col("second").alias("before_2"), F.col("node").alias("parent"), "n_convs")
+                          F.col("second").alias("before_2"), F.col("node").alias("parent"),
+                          F.col("n_convs").alias("weight"))
     others = ["first", "second", "node", "n_chars", "turns", F.col("n_convs").alias("members")]
-    named = _located(groups.select("depth", "before_1", "before_2", *others), above, ["depth", "before_1", "before_2"],
+    named = join_weighted(groups.select("depth", "before_1", "before_2", *others), above, ["depth", "before_1", "before_2"],
                      total).select(*key, "node", "n_chars", "turns", "members", "parent").unionByName(
         groups.where("depth = 0").select(*key, *others[2:], F.lit(None).cast("long").alias("parent"))).checkpoint()
     children = named.where("depth > 0").groupBy(F.col("parent").alias("node"), (F.col("depth") - 1).alias("depth")).agg(
@@ -272,8 +263,8 @@ def prefix_trie(conversations: DataFrame, members: DataFrame | None = None) -> D
         F.col("node").alias("conv_id"), "depth", "parent", F.col("members").alias("n_convs"),
         F.coalesce("n_children", F.lit(0)).alias("n_children"), F.col("n_children").isNull().cast("long").alias("leaf"),
         ((F.col("members") - 1) * F.col("n_chars")).alias("saved"), "turns").checkpoint()
-    placed = _located(rows.select("conv_id", *key, "length"),
-                      named.select(*key, "node", "parent", F.col("members").alias("n_convs")), key, total).checkpoint()
+    placed = join_weighted(rows.select("conv_id", *key, "length"),
+                      named.select(*key, "node", "parent", F.col("members").alias("weight")), key, total).checkpoint()
     # Only conversations that name a node are ever looked up.
     paths = placed.select("conv_id", "depth", "node", "parent").join(
         nodes.select("conv_id").distinct(), "conv_id", "left_semi")

@@ -78,23 +78,33 @@ def fingerprint_texts(texts: list[str | None]) -> list[str]:
     return out
 
 
-def phrase_codes(fingerprint: str) -> Counter:
-    """How often each phrase occurs in the text behind a fingerprint."""
-    found = Counter()
-    for section in fingerprint[ROOT_CHARS + 1:].split("/"):
-        for paragraph in section.split(","):
-            found.update(paragraph[at:at + CODE_CHARS]
-                         for at in range(DIGEST_CHARS, len(paragraph), CODE_CHARS))
-    return found
+def _phrases(paragraph: str) -> list[str]:
+    return [paragraph[at:at + CODE_CHARS] for at in range(DIGEST_CHARS, len(paragraph), CODE_CHARS)]
+
+
+def _size(branches: Counter) -> int:
+    """How many phrases some paragraphs or sections hold."""
+    return sum(n * sum(max(0, len(p) - DIGEST_CHARS) // CODE_CHARS for p in branch.split(","))
+               for branch, n in branches.items())
 
 
 def likeness_of(one: str, other: str) -> float:
-    """Share of phrases that two texts have in common (0 to 1); 1 for equal texts."""
+    """Share of phrases that two texts have in common (0 to 1); 1 for equal texts.
+
+    The trees are compared from the root: equal sections and equal paragraphs count
+    whole, and only paragraphs that differ are taken apart. Different texts without any
+    words have nothing in common.
+    """
     if one[:ROOT_CHARS] == other[:ROOT_CHARS]:
         return 1.0
-    a, b = phrase_codes(one), phrase_codes(other)
-    total = a.total() + b.total()
-    return 2 * (a & b).total() / total if total else 1.0
+    a, b = (Counter(tree[ROOT_CHARS + 1:].split("/")) for tree in (one, other))
+    total, same = _size(a) + _size(b), 0
+    for parts in (lambda section: section.split(","), _phrases):
+        equal = a & b
+        same += _size(equal)
+        a, b = (Counter(part for branch in (side - equal).elements() for part in parts(branch)) for side in (a, b))
+    same += (a & b).total()
+    return 2 * same / total if total else 0.0
 
 
 def changed_paragraphs(old: str, new: str) -> list[tuple[int, int]]:

@@ -14,8 +14,10 @@ points in a space:
    linked through it. What is far, together with those that the triangle inequality
    allows to be near something far, forms a smaller region with a new pivot, and so on.
 
-Only sets in regions are ever compared, links between members of one component are
-left out, and a large region is cut into blocks that meet pairwise.
+Only sets in regions are ever compared. The distances of a large region are computed in
+many tasks, so a group of copies may hold any share of all documents; once a region is
+small, one task finishes it. A region that a pivot can't halve is cut into blocks that
+meet pairwise.
 """
 
 from __future__ import annotations
@@ -26,12 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpline.llm.components import connected_components
+from chirpline.llm.hot_keys import join_weighted
 from chirpline.llm.words import hash_words, mixed
 from chirpline.session import ship_package
 from chirpline.sources.tables import read_table
 
 WORDS, PERCENT = 5, 75
 RANGE_SHINGLES = 2_000_000  # shingles that meet in one task
+REGION_SETS = 500  # sets that one task joins or measures at once
 BLOCK_SHINGLES = 2_000_000  # shingles of the sets in one block of a region
 TEXTS_AT_ONCE = 1024
 # A shingle on this share of the texts at hand is common; it skips the counting.
@@ -224,6 +228,73 @@ def _join(table: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+def _measure(members: pa.Table, pivots: pa.Table) -> pa.Table:
+    """Distances of sets to the pivot of their region, and how central each set is."""
+    near, distance = np.zeros(members.num_rows, bool), np.zeros(members.num_rows)
+    keys, sizes = members.column("key").to_numpy(), members.column("n").to_numpy()
+    central = members.column("n_shared").to_numpy() / sizes
+    if members.num_rows:
+        pivot = np.sort(np.frombuffer(b"".join(pivots.column("shared")[0].as_py()), np.uint64))
+        size = pivots.column("n")[0].as_py()
+        for i, parts in enumerate(members.column("shared")):
+            own = np.frombuffer(b"".join(parts.as_py()), np.uint64)
+            place = np.minimum(np.searchsorted(pivot, own), len(pivot) - 1)
+            both = int((pivot[place] == own).sum())
+            union = size + sizes[i] - both
+            near[i], distance[i] = 100 * both >= PERCENT * union, 1 - both / union
+    return pa.table({"region": members.column("region"), "key": pa.array(keys), "near": pa.array(near),
+                     "distance": pa.array(distance), "central": pa.array(central)})
+
+
+def shrink_regions(regions: DataFrame, points: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Replace large regions by what their pivots leave of them, and return the links found.
+
+    ``regions`` has ``key, region``; a region is named by its first pivot. The distances to
+    a pivot are computed in as many tasks as the region needs. That goes on while it at
+    least halves a region.
+    """
+    open_, done, links = regions.withColumn("pivot", F.col("region")).checkpoint(), [], []
+    while True:
+        sizes = open_.groupBy("region", "pivot").agg(F.count("*").alias("weight")).checkpoint()
+        large = sizes.where(F.col("weight") > REGION_SETS)
+        if large.isEmpty():
+            done.append(open_.select("key", "region"))
+            break
+        total = open_.count()
+        with_size = join_weighted(open_, sizes.select("region", "weight", F.col("weight").alias("sets")), ["region"], total)
+        done.append(with_size.where(F.col("sets") <= REGION_SETS).select("key", "region"))
+        tasks = F.ceil(F.col("sets") / REGION_SETS).cast("int")
+        members = with_size.where(F.col("sets") > REGION_SETS).select(
+            "region", "key", F.pmod(F.xxhash64("key"), tasks).cast("int").alias("task")).join(
+            points.select("key", "n", "shared", "n_shared"), "key")
+        pivots = (large.withColumnRenamed("weight", "sets")
+                  .withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1)))
+                  .join(points.select(F.col("key").alias("pivot"), "n", "shared"), "pivot")
+                  # New names for Spark, which has the same columns on the other side.
+                  .select(*[F.col(c).alias(c) for c in ("region", "task", "n", "shared")]))
+        measured = (members.groupBy("region", "task").cogroup(pivots.groupBy("region", "task")).applyInArrow(
+            _measure, "region long, key long, near boolean, distance double, central double").checkpoint())
+        used = large.select("region", "pivot", "weight")
+        links.append(join_weighted(measured.where("near"), used, ["region"], total)
+                     .where("key <> pivot").select(F.col("pivot").alias("a"), F.col("key").alias("b")))
+        # Whatever is near something far is, by the triangle inequality, no more than the
+        # radius closer to the pivot than that.
+        far = measured.where("not near").groupBy("region").agg(
+            (F.min("distance") - (1 - PERCENT / 100) - 1e-9).alias("edge"),
+            F.max(F.struct("central", "key"))["key"].alias("pivot")).join(used.drop("pivot"), "region")
+        rest = join_weighted(measured, far, ["region"], total).where(
+            ~F.col("near") | (F.col("distance") >= F.col("edge"))).select("key", "region", "pivot").checkpoint()
+        halved = (rest.groupBy("region").agg(F.count("*").alias("left")).join(used.drop("pivot"), "region")
+                  .select("region", "weight", (2 * F.col("left") <= F.col("weight")).alias("halved")))
+        rest = join_weighted(rest, halved, ["region"], total).checkpoint()
+        done.append(rest.where("not halved").select("key", "region"))
+        open_ = rest.where("halved").drop("halved")
+    out = done[0]
+    for part in done[1:]:
+        out = out.unionByName(part)
+    return out, links
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -262,22 +333,25 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         points.select("key", (F.col("n_shared") / F.col("n")).alias("central")), "key")
     pivots = (windows.groupBy("shingle").agg(F.max(F.struct("central", "key"))["key"].alias("pivot"),
                                              F.count("*").alias("sets")).where("sets > 1"))
-    regions = windows.join(pivots, "shingle").select("key", "pivot").distinct().join(
-        points.select("key", "n", "shared", "n_shared"), "key")
-    blocks = regions.groupBy("pivot").agg(F.ceil(F.sum("n_shared") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    elected = windows.join(pivots, "shingle").select("key", F.col("pivot").alias("region")).distinct()
+    left, found = shrink_regions(elected, points)
+    regions = left.join(points.select("key", "n", "shared", "n_shared"), "key")
+    blocks = regions.groupBy("region").agg(F.ceil(F.sum("n_shared") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    cells = (regions.join(blocks, "pivot").withColumn("own", own)
+    cells = (regions.join(blocks, "region").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("pivot", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+             .select("region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                      "key", "n", "shared"))
-    links = cells.groupBy("pivot", "low", "high").applyInArrow(_join, "a long, b long")
+    links = cells.groupBy("region", "low", "high").applyInArrow(_join, "a long, b long")
+    for part in found:
+        links = links.unionByName(part)
 
     named = connected_components(links)
     groups = named.join(classes, named["node"] == classes["key"]).groupBy("component").agg(F.min("id").alias("lowest"))
-    found = named.join(groups, "component").select(F.col("node").alias("key"), "lowest")
+    lowest = named.join(groups, "component").select(F.col("node").alias("key"), "lowest")
     # Written out, so that Spark shuffles both sides of the join below and can split a text
     # with very many copies over several tasks.
-    components = classes.join(found, "key", "left").select(
+    components = classes.join(lowest, "key", "left").select(
         "key", F.coalesce("lowest", "id").alias("lowest")).checkpoint()
     return members.select("doc_id", "n_shingles", "key").join(components, "key", "left").select(
         "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))

@@ -97,7 +97,8 @@ def later_copies(texts: DataFrame) -> DataFrame:
 
 
 def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id", text_col: str = "text",
-                site_col: str = "source", keep_copied_pages: bool = False) -> DataFrame:
+                site_col: str = "source", keep_copied_pages: bool = False,
+                removed_col: str = "lines_removed") -> DataFrame:
     """``docs`` without the lines that at least ``min_sites`` sites have, but for one copy.
 
     The document with the smallest id (null last) keeps such a line, so the text
@@ -110,7 +111,7 @@ def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_
     that only later copies have counts as on no site.
 
     All rows and columns stay; ``text_col`` has the lines that are left, and
-    ``lines_removed`` tells how many went (a column already so named is
+    ``removed_col`` tells how many went (a column already so named is
     replaced). Null texts stay null. A null site counts as one site. Equal rows
     are treated alike. An empty table gives an empty result.
     """
@@ -135,7 +136,7 @@ def dedup_lines(docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_
     before = F.size(_lines(F.col(text_col)))
     return (docs.withColumn("_doc", key).join(removed.withColumnRenamed("doc", "_doc"), "_doc", "left")
             .withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
-            .withColumn("lines_removed", F.when(F.col("_kept").isNull(), 0).otherwise(before - F.size("_kept")))
+            .withColumn(removed_col, F.when(F.col("_kept").isNull(), 0).otherwise(before - F.size("_kept")))
             .withColumn(text_col, F.when(F.col("_kept").isNull(), F.col(text_col))
                         .otherwise(F.array_join("_kept", "\n")))
             .drop("_doc", "_removed", "_kept"))

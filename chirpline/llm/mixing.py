@@ -139,11 +139,28 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2),
     source is a source of its own. Rows that are equal in id, source and text
     stand side by side in the queue and share one fate. Other columns are not
     read. An empty table gives an empty result.
+
+    Rows are range-sorted by their first position; documents not taken come last.
+    """
+    # Written out, for a range sort reads its input twice. It has no texts.
+    decided = (_decisions(docs, weights, tilts, share, id_col, text_col, source_col)
+               .withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows"))))
+               .select("doc_id", "source", "size", "source_size", "target",
+                       (F.col("size") * F.col("_copies")).alias("taken"), "positions").checkpoint())
+    order = [F.get("positions", F.lit(0)).asc_nulls_last(), F.col("doc_id")]
+    return decided.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def stored_place() -> Column:
+    """The place of a row in a Parquet table that was written in order; it grows along the table.
+
+    Spark reads files in any order, so a table that it reads back has lost its own. But the
+    files are numbered by the sorted tasks that wrote them, and rows keep their places in them.
     """
-    return (_decisions(docs, weights, tilts, share, id_col, text_col, source_col)
-            .withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows"))))
-            .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("size") * F.col("_copies")).alias("taken"), "positions"))
+    name = F.col("_metadata.file_name")
+    task, part = (F.coalesce(F.regexp_extract(name, pattern, 1).try_cast("long"), F.lit(0).cast("long"))
+                  for pattern in (r"^part-(\d+)", r"-c(\d+)\."))
+    return F.shiftleft(task, 42) + F.shiftleft(part, 30) + F.col("_metadata.row_index")
 
 
 def training_order(docs: DataFrame, weights: Sequence[float] = (3, 1, 2),
@@ -153,7 +170,8 @@ def training_order(docs: DataFrame, weights: Sequence[float] = (3, 1, 2),
     """The rows of the mix itself, all columns kept, sorted by position in the run.
 
     A document that the mix takes twice comes twice; one that it doesn't take is
-    left out. See :func:`mix_sources` for how it decides.
+    left out. See :func:`mix_sources` for how it decides, and :func:`stored_place` for
+    the order of the table once it is written.
     """
     found = _decisions(docs, weights, tilts, share, id_col, text_col, source_col).where(
         "_copies > 0").select(F.col("doc_id").alias("_mix_id"), F.col("source").alias("_mix_source"),

@@ -9,8 +9,10 @@ validates it, so most of a text is read once and never matched against anything.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -38,7 +40,7 @@ _GROUPED = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _DIALLED = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?i:[\x20]?(?:no|nr|num|number|nummer|número|numéro)?\.?)[\x20]?[:=#]?[\x20]?"
                      r"([A-Z]{0,3}[0-9](?:[\x20-]?[0-9]){5,17})(?![0-9A-Za-z])")
-_IBAN = re.compile(r"[:\x20]{0,2}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![0-9A-Za-z])")
+_IBAN = re.compile(r"[:\x20]{0,2}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,40})(?![0-9A-Za-z])")
 _ADDRESS = re.compile(r"[^\s<>\"']+")
 
 Span = tuple[int, int, str]
@@ -69,6 +71,34 @@ def iban_checks(number: str) -> bool:
     return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
 
 
+def iban_end(text: str, start: int, end: int) -> int | None:
+    """Where an account number that begins at ``start`` ends, at ``end`` or before; None if it isn't one.
+
+    It is written in one piece or in groups, of which only the last is shorter than four.
+    What follows may look like a further group, so each end is tried until the check digits fit.
+    """
+    groups = text[start:end].split(" ")
+    short = next((i for i, group in enumerate(groups) if len(group) < 4), len(groups))
+    for last in range(min(short + 1, len(groups)), 0, -1):
+        number = "".join(groups[:last])
+        if 15 <= len(number) <= 34 and iban_checks(number):
+            return start + len(" ".join(groups[:last]))
+    return None
+
+
+def fill_in(spans: list[Span], further: list[Span]) -> list[Span]:
+    """``spans`` and those of the ``further`` ones that overlap no other, from the left."""
+    base = sorted(spans)
+    starts, reach = [s[0] for s in base], list(accumulate((s[1] for s in base), max))
+    out, last = list(spans), 0
+    for start, end, kind in sorted(further):
+        before = bisect_left(starts, end)
+        if start >= last and not (before and reach[before - 1] > start):
+            out.append((start, end, kind))
+            last = end
+    return out
+
+
 def _ips(text: str, start: int, end: int) -> Iterator[Span]:
     """Addresses in a run of digits and dots: each four numbers in a row."""
     parts, at = [], start
@@ -121,14 +151,11 @@ def find_spans(text: str, automaton) -> list[Span]:
         elif parser == "scheme":
             if run := _ADDRESS.match(text, last + 1):
                 further.append((last + 1, run.end(), "address"))
-        elif (run := _IBAN.match(text, last + 1)) and iban_checks(run[1].replace(" ", "")):
-            further.append((*run.span(1), "iban"))
+        elif (run := _IBAN.match(text, last + 1)) and (end := iban_end(text, *run.span(1))):
+            further.append((run.start(1), end, "iban"))
         elif run := _NUMBER.match(text, last + 1):
             further.append((*run.span(1), "account"))
-    for start, end, kind in further:
-        if not any(start < b and a < end for a, b, _ in spans):
-            spans.append((start, end, kind))
-    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
+    return sorted(fill_in(spans, further), key=lambda s: (s[0], KINDS.index(s[2])))
 
 
 def written(spans: list[Span]) -> str:

@@ -198,15 +198,16 @@ def quality_score(machine: FactorisationMachine):
     return score
 
 
-def with_scores(docs: DataFrame, machine: FactorisationMachine, text_col: str = "text") -> DataFrame:
-    """``docs`` with the ``score`` of each whole text.
+def with_scores(docs: DataFrame, machine: FactorisationMachine, text_col: str = "text",
+                out_col: str = "score") -> DataFrame:
+    """``docs`` with the score of each whole text in ``out_col``.
 
     Only the text is read. A null text counts as empty, and the empty text has a
-    score too. All rows and columns stay; a column already named ``score`` is
-    replaced.
+    score too. All rows and columns stay; a column already named
+    ``out_col`` is replaced.
     """
     ship_package(docs.sparkSession)
-    return docs.withColumn("score", quality_score(machine)(F.col(text_col).cast("string")))
+    return docs.withColumn(out_col, quality_score(machine)(F.col(text_col).cast("string")))
 
 
 def held_out(doc_id: Column) -> Column:

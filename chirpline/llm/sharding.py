@@ -8,7 +8,7 @@ the limit without sorting anything, and a document's shard follows from its hash
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpline.session import ship_package
@@ -47,6 +47,10 @@ def _leading(key: Column, bits: int) -> Column:
     return F.shiftrightunsigned(key, 64 - bits) if bits else F.lit(0).cast("long")
 
 
+def _content(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_bytes, shard, depth, shard_bytes, shard_docs``.
@@ -59,14 +63,19 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_
     differ and any number of them spreads over shards like other documents.
     Other columns are not read. An empty table gives an empty result.
     """
+    return _assigned(docs, limit, id_col, text_col).drop("_content", "_copy")
+
+
+def _assigned(docs: DataFrame, limit: int, id_col: str, text_col: str) -> DataFrame:
+    """See :func:`assign_shards`; with the hash of each row and its number among equal ones."""
     spark = docs.sparkSession
     ship_package(spark)
     sized = (docs.select(F.col(id_col).alias("doc_id"),
                          F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("long").alias("n_bytes"),
-                         F.xxhash64(F.col(id_col), F.col(text_col)).alias("_content"))
+                         _content(id_col, text_col).alias("_content"))
              .groupBy("doc_id", "n_bytes", "_content").agg(F.count("*").alias("_rows"))
              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_rows"))))
-             .select("doc_id", "n_bytes", F.xxhash64("_content", "_copy").alias("_key")))
+             .select("doc_id", "n_bytes", "_content", "_copy", F.xxhash64("_content", "_copy").alias("_key")))
     # Ids and sizes only; the passes below read them and not the texts again.
     left, done = sized.checkpoint(), []
     for depth in range(0, HASH_BITS, PASS_BITS):
@@ -87,24 +96,27 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_
         done.append(placed.where("depth >= 0"))
         if cells.where("depth < 0").isEmpty():
             break
-        left = placed.where("depth < 0").select("doc_id", "n_bytes", "_key")
+        left = placed.where("depth < 0").select("doc_id", "n_bytes", "_content", "_copy", "_key")
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
     bits = F.lpad(F.conv(F.hex("_key"), 16, 2), 64, "0")
     return out.select("doc_id", "n_bytes", F.substring(bits, F.lit(1), F.col("depth")).alias("shard"),
-                      "depth", "shard_bytes", "shard_docs")
+                      "depth", "shard_bytes", "shard_docs", "_content", "_copy")
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
     """Write ``docs`` as Parquet, one folder ``shard=<bits>`` per shard, under a new ``path``.
 
-    Ids must be unique here. All columns stay; one named ``shard`` is replaced.
+    Every row is written once; rows that are equal in id and text are numbered and may go
+    to different shards. All columns stay; one named ``shard`` is replaced.
     """
-    shards = assign_shards(docs, limit, id_col, text_col).select(
-        F.col("doc_id").alias("_shard_id"), F.concat(F.lit("b"), "shard").alias("_shard"))
-    (docs.join(shards, F.col(id_col).eqNullSafe(F.col("_shard_id"))).drop("_shard_id")
+    shards = _assigned(docs, limit, id_col, text_col).select(
+        "_content", "_copy", F.concat(F.lit("b"), "shard").alias("_shard"))
+    copies = Window.partitionBy("_content").orderBy(F.lit(0))
+    (docs.withColumn("_content", _content(id_col, text_col)).withColumn("_copy", F.row_number().over(copies))
+     .join(shards, ["_content", "_copy"]).drop("_content", "_copy")
      .withColumn("shard", F.col("_shard")).drop("_shard")
      .repartition("shard").write.partitionBy("shard").parquet(path))
 

@@ -29,6 +29,31 @@ def test_each_stage_takes_effect(spark, data_root, tmp_path):
     assert len(set(kept["source mix"])) < len(kept["source mix"]) == len(kept["token ids"])
 
 
+def test_training_order_survives_writing(spark, documents, tmp_path):
+    docs = documents([(i, "some words " * (1 + i % 7), "abc"[i % 3]) for i in range(900)])
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    wanted = [r["doc_id"] for r in mixed.collect()]
+    # Files of very different sizes, which Spark reads back in another order.
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 70)
+    try:
+        mixed.write.parquet(f"{tmp_path}/mix")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mix"), "").write.parquet(f"{tmp_path}/ids")
+    back = spark.read.parquet(f"{tmp_path}/ids").orderBy("position").collect()
+    assert [r["doc_id"] for r in back] == wanted and len({r["position"] for r in back}) == len(wanted)
+
+
+def test_extra_columns_stay_as_they_are(spark, data_root):
+    sf = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{sf}/documents.parquet").selectExpr("*", "'own' AS score", "'own' AS lines_removed")
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_spread_lines, corpus_pipeline.keep_one_of_each,
+                  corpus_pipeline.mix):
+        rows = stage(spark, docs, sf)
+        assert rows.columns == docs.columns
+        assert {tuple(r) for r in rows.select("score", "lines_removed").distinct().collect()} == {("own", "own")}
+
+
 def test_odd_rows_pass_through(spark, data_root, tmp_path):
     sf = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{sf}/documents.parquet")

@@ -1,7 +1,9 @@
 import random
 
-from chirpline.llm.fingerprints import (changed_paragraphs, fingerprint_texts, likeness_of,
-                                        with_fingerprints)
+from collections import Counter
+
+from chirpline.llm.fingerprints import (CODE_CHARS, DIGEST_CHARS, ROOT_CHARS, changed_paragraphs, fingerprint_texts,
+                                        likeness_of, with_fingerprints)
 
 
 def prose(rng, lines):
@@ -38,6 +40,31 @@ def test_half_an_edit_leaves_half_the_likeness():
     assert likeness_of(a, c) < 0.05
 
 
+def test_likeness_is_the_share_of_common_phrases():
+    rng = random.Random(7)
+    lines = [prose(rng, 1) for _ in range(30)] + ["", ""]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 25))) for _ in range(60)]
+    texts += [t.replace("a", "b", rng.randint(0, 3)) for t in texts]
+
+    def phrases(tree):
+        """All phrases of a text, whatever paragraph they are in."""
+        paragraphs = tree[ROOT_CHARS + 1:].replace("/", ",").split(",")
+        return Counter(p[i:i + CODE_CHARS] for p in paragraphs for i in range(DIGEST_CHARS, len(p), CODE_CHARS))
+
+    prints = fingerprint_texts(texts)
+    for _ in range(2000):
+        one, other = rng.choices(prints, k=2)
+        a, b = phrases(one), phrases(other)
+        plain = 2 * (a & b).total() / (a.total() + b.total()) if a or b else float(one == other)
+        assert abs(likeness_of(one, other) - plain) < 1e-12
+
+
+def test_texts_without_words_are_alike_only_if_equal():
+    empty, blank, newline, word = fingerprint_texts(["", "  ", "\n", "word"])
+    assert likeness_of(empty, empty) == 1.0
+    assert likeness_of(empty, blank) == likeness_of(blank, newline) == likeness_of(empty, word) == 0.0
+
+
 def test_columns_and_odd_rows(documents):
     docs = documents([None, "", "long " * 300_000, "same", "same"]).withColumnRenamed("lang", "fingerprint")
     rows = with_fingerprints(docs).orderBy("doc_id").collect()

@@ -48,8 +48,9 @@ def corpus(rng, groups):
     return texts
 
 
-@pytest.mark.parametrize("block, share", [(2_000_000, 1 / 64), (3000, 1 / 64), (2_000_000, 2)])
-def test_matches_brute_force(documents, monkeypatch, block, share):
+@pytest.mark.parametrize("block, share, region", [(2_000_000, 1 / 64, 500), (3000, 1 / 64, 3), (2_000_000, 2, 5)])
+def test_matches_brute_force(documents, monkeypatch, block, share, region):
+    monkeypatch.setattr(jaccard_join, "REGION_SETS", region)
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     monkeypatch.setattr(jaccard_join, "COMMON_SHARE", share)
     texts = corpus(random.Random(block), 90)
@@ -63,6 +64,25 @@ def test_matches_brute_force(documents, monkeypatch, block, share):
     assert len(set(expected.values())) < len(expected)
 
 
+def test_no_task_joins_a_large_group(spark, documents, monkeypatch):
+    """A third of all texts are different near copies of one page."""
+    rng, word = random.Random(3), lambda: "".join(rng.choices("abcdefgh", k=5))
+    page, joined = [word() for _ in range(300)], spark.sparkContext.accumulator(0)
+    texts = [" ".join([word() if rng.random() < 0.005 else w for w in page] + [f"x{i}"]) for i in range(400)]
+    texts += [" ".join(word() for _ in range(40)) for _ in range(800)]
+    monkeypatch.setattr(jaccard_join, "REGION_SETS", 50)
+    join = jaccard_join._join
+
+    def counted(table):
+        joined.add(int(table.num_rows > 50))
+        return join(table)
+
+    monkeypatch.setattr(jaccard_join, "_join", counted)
+    found = {r["doc_id"]: r["component_id"] for r in near_copies(documents(texts)).collect()}
+    assert {found[i] for i in range(400)} == {0} and all(found[i] == i for i in range(400, 1200))
+    assert joined.value == 0
+
+
 def test_regions_join_exactly():
     rng = np.random.default_rng(4)
     for _ in range(60):

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from chirpline.llm.mixing import mix_sources, source_targets, training_order
+from chirpline.llm.mixing import document_key, mix_sources, source_targets, training_order
 
 
 def filled_in_rounds(sizes, weights, share, most=2.0):
@@ -45,6 +45,31 @@ def test_sources_come_near_their_targets(documents):
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 17
 
 
+def by_hand(rows, targets, sizes, key):
+    """How often a source's queue, passed again and again, gives each document, and how far along."""
+    taken = {}
+    for source, target in targets.items():
+        queue = sorted((i for i, row in enumerate(rows) if row[2] == source and sizes[i]), key=lambda i: key[i])
+        done, at = 0, 0
+        while queue and done + sizes[queue[at % len(queue)]] / 2 < target:
+            i = queue[at % len(queue)]
+            taken.setdefault(i, []).append((done + sizes[i] / 2) / target)
+            done, at = done + sizes[i], at + 1
+    return taken
+
+
+def test_each_document_is_taken_as_its_queue_says(spark, documents):
+    rows = [(i, " ".join(["word"] * (1 + i % 17)), ["hot", "b", None, "c"][min(i % 6, 3)]) for i in range(500)]
+    docs = documents(rows)
+    key = {r["doc_id"]: r["key"] % 2**64 for r in docs.select("doc_id", document_key("doc_id", "text").alias("key")).collect()}
+    found = mix_sources(docs, tilts=(0,)).collect()
+    expected = by_hand(rows, {r["source"]: r["target"] for r in found}, [1 + i % 17 for i in range(500)], key)
+    assert {r["doc_id"]: len(r["positions"]) for r in found if r["positions"]} == {i: len(p) for i, p in expected.items()}
+    assert all(r["positions"] == pytest.approx(expected.get(r["doc_id"], [])) for r in found)
+    first = [r["positions"][0] if r["positions"] else 2 for r in found]
+    assert first == sorted(first)
+
+
 def test_schedules_move_sources_along_the_run(documents):
     rows = [(i, "one two three", "abc"[i % 3]) for i in range(3000)]
     mixed = mix_sources(documents(rows), weights=(1, 1, 1), tilts=(-1, 0, 1)).collect()

@@ -1,6 +1,7 @@
 """All personal data here is made up for the tests."""
 import random
 import re
+import time
 from hashlib import sha256
 
 import pytest
@@ -45,6 +46,10 @@ def test_base_spans_are_those_of_the_patterns(automaton):
 @pytest.mark.parametrize("text, spans", [
     ("My IBAN: GB82 WEST 1234 5698 7654 32.", ["iban:9:36"]),
     ("IBAN GB83WEST12345698765432", []),
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFF", ["iban:5:32"]),
+    ("IBAN DE89370400440532013000 EUR 50", ["iban:5:27"]),
+    ("IBAN: GB82 WEST 1234 5698 7654 32, IBAN DE89 3704 0044 0532 0130 00", ["iban:6:33", "iban:40:67"]),
+    ("IBAN BE68 5390 0754 7034 EUR 50", ["iban:5:24"]),
     ("Konto Nr. 1234-5678 90, danke", ["account:10:22"]),
     ("write to mailto:me or tel:555-0100", ["address:16:18", "address:26:34"]),
     ("accounting 123456789 and hotel:room", []),
@@ -53,6 +58,16 @@ def test_further_kinds(automaton, text, spans):
     assert written(find_spans(text, automaton)) == ",".join(spans)
 
 
+def test_time_grows_in_line_with_a_text(automaton):
+    times = []
+    for n in (2000, 16_000):
+        text = "account 12345678, a@b.example; tel:555-0100 " * n
+        start = time.process_time()
+        assert len(find_spans(text, automaton)) == 3 * n
+        times.append(time.process_time() - start)
+    assert times[1] < 24 * times[0]
+
+
 def test_redaction(automaton):
     text = "Mail me@mail.example.com from 10.0.0.1 now"
     assert redact(text, find_spans(text, automaton)) == "Mail <email> from <ip> now"

@@ -30,9 +30,9 @@ def test_one_shard_and_empty_table(documents):
 
 
 def test_files_hold_all_rows(spark, documents, tmp_path):
-    docs = documents([(i, "x" * 100, "a") for i in range(100)])
-    write_shards(docs, f"{tmp_path}/shards", limit=1000)
+    rows = [(i, "x" * 100, "a") for i in range(100)] + [(7, "x" * 100, "b")] * 30 + [(7, "y" * 100, "b"), (None, "z", "a")]
+    write_shards(documents(rows), f"{tmp_path}/shards", limit=1000)
     back = spark.read.parquet(f"{tmp_path}/shards")
-    assert sorted(r["doc_id"] for r in back.collect()) == list(range(100))
+    assert sorted(map(str, ((r["doc_id"], r["text"], r["source"]) for r in back.collect()))) == sorted(map(str, rows))
     assert all(sum(len(p["text"]) for p in own) <= 1000 for own in
                [back.where(back["shard"] == s["shard"]).collect() for s in back.select("shard").distinct().collect()])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chirpline.llm.jaccard_join import one_of_each
 from chirpline.llm.line_dedup import dedup_lines
-from chirpline.llm.mixing import training_order
+from chirpline.llm.mixing import stored_place, training_order
 from chirpline.llm.quality import THRESHOLD, train_on_quality, with_scores
 from chirpline.llm.sentencepiece_codec import encode_documents
 from chirpline.llm.token_counts import model_file
@@ -21,34 +21,50 @@ from chirpline.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, trained on their labels, accepts."""
+    """Documents that the quality classifier, trained on their labels, accepts.
+
+    A null text is judged as the empty one. Repeated rows share one fate.
+    """
     machine = train_on_quality(docs, read_table(spark, sf_dir, "labels"))
-    return with_scores(docs, machine).where(F.col("score") >= THRESHOLD).select(*docs.columns)
+    return with_scores(docs, machine, out_col="_quality").where(F.col("_quality") >= THRESHOLD).select(*docs.columns)
 
 
 def drop_spread_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that many sources have; those left without any text go.
+    """Documents without lines that many sources have; those left without any word go.
 
     Copied pages stay whole here, or the next stage couldn't tell that they are copies.
+    Null texts have no lines and stay. Repeated rows are treated alike.
     """
-    left = dedup_lines(docs, keep_copied_pages=True).where("lines_removed = 0 or trim(text) <> ''")
-    changed = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    left = dedup_lines(docs, keep_copied_pages=True, removed_col="_lines_gone").where(
+        (F.col("_lines_gone") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    changed = F.when(F.col("_lines_gone") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies.
+
+    Null texts and texts without words are copies of nothing, so each id stays once.
+    """
     return one_of_each(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often and in the order that the source mix takes them."""
+    """Documents as often and in the order that the source mix takes them.
+
+    Null texts and texts without words are not taken. A null source is a source of its own.
+    """
     return training_order(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return encode_documents(docs, model_file("piece_bpe_32k.model"))
+    """``doc_id, n_tokens, token_ids`` of every document and its ``position`` in training order.
+
+    ``docs`` is the mix as it was written; sorting the result by ``position`` gives its order
+    again. Null texts have no tokens. Repeated rows each give a row.
+    """
+    return encode_documents(docs.withColumn("position", stored_place()), model_file("piece_bpe_32k.model"),
+                            keep=("position",))
 
 
 STAGES = [
@@ -61,7 +77,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; returns the token ids."""
+    """Apply all stages to the documents of ``sf_dir``; returns the token ids, to be read by ``position``."""
     docs, folder = read_table(spark, sf_dir, "documents"), run_path(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"

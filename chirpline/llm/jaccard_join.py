@@ -15,16 +15,16 @@ points in a space:
    allows to be near something far, forms a smaller region with a new pivot, and so on.
 
 Only sets in regions are ever compared. The distances of a large region are computed in
-many tasks, so a group of copies may hold any share of all documents; once a region is
-small, one task finishes it. A region that a pivot can't halve is cut into blocks that
-meet pairwise.
+many tasks and to several pivots at once, so a group of copies may hold any share of all
+documents; once a region is small, one task finishes it. A region that its pivots can't
+halve is cut into blocks that meet pairwise.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpline.llm.components import connected_components
@@ -35,7 +35,7 @@ from chirpline.sources.tables import read_table
 
 WORDS, PERCENT = 5, 75
 RANGE_SHINGLES = 2_000_000  # shingles that meet in one task
-REGION_SETS = 500  # sets that one task joins or measures at once
+REGION_SETS, PIVOTS = 500, 16  # sets that one task joins or measures at once; pivots of a larger region
 BLOCK_SHINGLES = 2_000_000  # shingles of the sets in one block of a region
 TEXTS_AT_ONCE = 1024
 # A shingle on this share of the texts at hand is common; it skips the counting.
@@ -229,66 +229,97 @@ def _join(table: pa.Table) -> pa.Table:
 
 
 def _measure(members: pa.Table, pivots: pa.Table) -> pa.Table:
-    """Distances of sets to the pivot of their region, and how central each set is."""
-    near, distance = np.zeros(members.num_rows, bool), np.zeros(members.num_rows)
-    keys, sizes = members.column("key").to_numpy(), members.column("n").to_numpy()
-    central = members.column("n_shared").to_numpy() / sizes
+    """The pivots of a region that each set is similar to, and its distance to the first pivot."""
+    near, distance = [], np.zeros(members.num_rows)
     if members.num_rows:
-        pivot = np.sort(np.frombuffer(b"".join(pivots.column("shared")[0].as_py()), np.uint64))
-        size = pivots.column("n")[0].as_py()
+        pivots, sizes = pivots.sort_by("rank"), members.column("n").to_numpy()
+        heads = [(key, n, np.sort(np.frombuffer(b"".join(parts), np.uint64))) for key, n, parts in
+                 zip(*(pivots.column(c).to_pylist() for c in ("pivot", "n", "shared")))]
         for i, parts in enumerate(members.column("shared")):
             own = np.frombuffer(b"".join(parts.as_py()), np.uint64)
-            place = np.minimum(np.searchsorted(pivot, own), len(pivot) - 1)
-            both = int((pivot[place] == own).sum())
-            union = size + sizes[i] - both
-            near[i], distance[i] = 100 * both >= PERCENT * union, 1 - both / union
-    return pa.table({"region": members.column("region"), "key": pa.array(keys), "near": pa.array(near),
-                     "distance": pa.array(distance), "central": pa.array(central)})
+            near.append([])
+            for place, (key, n, pivot) in enumerate(heads):
+                both = int((pivot[np.minimum(np.searchsorted(pivot, own), len(pivot) - 1)] == own).sum())
+                union = n + int(sizes[i]) - both
+                if 100 * both >= PERCENT * union:
+                    near[i].append(key)
+                if not place:
+                    distance[i] = 1 - both / union
+    return pa.table([*(members.column(c) for c in ("region", "key", "joined", "central")), pa.array(distance),
+                     pa.array(near, pa.list_(pa.int64()))], names=["region", "key", "joined", "central", "distance", "near"])
+
+
+def _main_group(lists: pa.Table) -> pa.Table:
+    """Which pivots of a region are in one component, by the sets between them.
+
+    That is the component of the sets joined before, or at first the largest one.
+    """
+    label, sets, before = {}, {}, None
+    for near, joined, count in zip(*(lists.column(c).to_pylist() for c in ("near", "joined", "sets"))):
+        group = [None, *near] if joined else near  # None stands for all that was joined before
+        for pivot in group:
+            label.setdefault(pivot, pivot)
+        for pivot in group[1:]:
+            old, new = label[pivot], label[group[0]]
+            label.update({p: new for p, own in label.items() if own == old})
+        if group:
+            sets[group[0]] = sets.get(group[0], 0) + count
+    totals = {}
+    for pivot, count in sets.items():
+        totals[label[pivot]] = totals.get(label[pivot], 0) + count
+    main = label[None] if None in label else max(totals, key=totals.get)
+    pivots = [p for p in label if p is not None]
+    return pa.table({"region": lists.column("region")[:1], "pivots": pa.array([pivots], pa.list_(pa.int64())),
+                     "main": pa.array([[p for p in pivots if label[p] == main]], pa.list_(pa.int64()))})
 
 
 def shrink_regions(regions: DataFrame, points: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Replace large regions by what their pivots leave of them, and return the links found.
 
-    ``regions`` has ``key, region``; a region is named by its first pivot. The distances to
-    a pivot are computed in as many tasks as the region needs. That goes on while it at
-    least halves a region.
+    ``regions`` has ``key, region``. The distances to the most central sets of a region are
+    computed in as many tasks as it needs. Sets that this joins to one component need no
+    links among each other; the others are loose. That goes on while it at least halves the
+    loose sets of a region.
     """
-    open_, done, links = regions.withColumn("pivot", F.col("region")).checkpoint(), [], []
+    open_ = regions.join(points.select("key", (F.col("n_shared") / F.col("n")).alias("central")), "key").withColumn(
+        "joined", F.lit(False)).checkpoint()
+    done, links, sets = [], [], F.col("sets")
     while True:
-        sizes = open_.groupBy("region", "pivot").agg(F.count("*").alias("weight")).checkpoint()
-        large = sizes.where(F.col("weight") > REGION_SETS)
-        if large.isEmpty():
+        sizes = open_.groupBy("region").agg(F.count("*").alias("sets"), F.count("*").alias("weight"),
+                                            F.sum((~F.col("joined")).cast("long")).alias("loose")).checkpoint()
+        if sizes.where(sets > REGION_SETS).isEmpty():
             done.append(open_.select("key", "region"))
             break
         total = open_.count()
-        with_size = join_weighted(open_, sizes.select("region", "weight", F.col("weight").alias("sets")), ["region"], total)
-        done.append(with_size.where(F.col("sets") <= REGION_SETS).select("key", "region"))
-        tasks = F.ceil(F.col("sets") / REGION_SETS).cast("int")
-        members = with_size.where(F.col("sets") > REGION_SETS).select(
-            "region", "key", F.pmod(F.xxhash64("key"), tasks).cast("int").alias("task")).join(
-            points.select("key", "n", "shared", "n_shared"), "key")
-        pivots = (large.withColumnRenamed("weight", "sets")
+        sized = join_weighted(open_, sizes, ["region"], total)
+        done.append(sized.where(sets <= REGION_SETS).select("key", "region"))
+        large, tasks = sized.where(sets > REGION_SETS), F.ceil(sets / REGION_SETS).cast("int")
+        members = large.withColumn("task", F.pmod(F.xxhash64("key"), tasks).cast("int")).join(
+            points.select("key", "n", "shared"), "key")
+        central = Window.partitionBy("region").orderBy(F.desc("central"), "key")
+        pivots = (large.where("not joined").withColumn("rank", F.row_number().over(central)).where(F.col("rank") <= PIVOTS)
                   .withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1)))
-                  .join(points.select(F.col("key").alias("pivot"), "n", "shared"), "pivot")
+                  .join(points.select("key", "n", "shared"), "key").withColumnRenamed("key", "pivot")
                   # New names for Spark, which has the same columns on the other side.
-                  .select(*[F.col(c).alias(c) for c in ("region", "task", "n", "shared")]))
+                  .select(*[F.col(c).alias(c) for c in ("region", "task", "rank", "pivot", "n", "shared")]))
         measured = (members.groupBy("region", "task").cogroup(pivots.groupBy("region", "task")).applyInArrow(
-            _measure, "region long, key long, near boolean, distance double, central double").checkpoint())
-        used = large.select("region", "pivot", "weight")
-        links.append(join_weighted(measured.where("near"), used, ["region"], total)
-                     .where("key <> pivot").select(F.col("pivot").alias("a"), F.col("key").alias("b")))
-        # Whatever is near something far is, by the triangle inequality, no more than the
+            _measure, "region long, key long, joined boolean, central double, distance double, near array<long>")
+            .checkpoint())
+        links.append(measured.select(F.explode("near").alias("a"), F.col("key").alias("b")).where("a <> b"))
+        groups = (measured.groupBy("region", "near", "joined").agg(F.count("*").alias("sets")).groupBy("region")
+                  .applyInArrow(_main_group, "region long, pivots array<long>, main array<long>"))
+        judged = (join_weighted(measured, groups.join(sizes.select("region", "weight"), "region"), ["region"], total)
+                  .where(~F.array_contains("pivots", F.col("key")))  # these have met all others
+                  .withColumn("joined", F.col("joined") | F.arrays_overlap("near", "main")).checkpoint())
+        # Whatever is near something loose is, by the triangle inequality, no more than the
         # radius closer to the pivot than that.
-        far = measured.where("not near").groupBy("region").agg(
-            (F.min("distance") - (1 - PERCENT / 100) - 1e-9).alias("edge"),
-            F.max(F.struct("central", "key"))["key"].alias("pivot")).join(used.drop("pivot"), "region")
-        rest = join_weighted(measured, far, ["region"], total).where(
-            ~F.col("near") | (F.col("distance") >= F.col("edge"))).select("key", "region", "pivot").checkpoint()
-        halved = (rest.groupBy("region").agg(F.count("*").alias("left")).join(used.drop("pivot"), "region")
-                  .select("region", "weight", (2 * F.col("left") <= F.col("weight")).alias("halved")))
-        rest = join_weighted(rest, halved, ["region"], total).checkpoint()
+        left = judged.where("not joined").groupBy("region").agg(
+            (F.min("distance") - (1 - PERCENT / 100) - 1e-9).alias("edge"), F.count("*").alias("still")).join(
+            sizes, "region").select("region", "weight", "edge", (2 * F.col("still") <= F.col("loose")).alias("halved"))
+        rest = join_weighted(judged, left, ["region"], total).where(
+            ~F.col("joined") | (F.col("distance") >= F.col("edge"))).checkpoint()
         done.append(rest.where("not halved").select("key", "region"))
-        open_ = rest.where("halved").drop("halved")
+        open_ = rest.where("halved").select("key", "region", "central", "joined")
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
@@ -336,7 +367,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     elected = windows.join(pivots, "shingle").select("key", F.col("pivot").alias("region")).distinct()
     left, found = shrink_regions(elected, points)
     regions = left.join(points.select("key", "n", "shared", "n_shared"), "key")
-    blocks = regions.groupBy("region").agg(F.ceil(F.sum("n_shared") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = regions.groupBy("region").agg(F.ceil(F.greatest(
+        F.sum("n_shared") / BLOCK_SHINGLES, F.count("*") / REGION_SETS)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     cells = (regions.join(blocks, "region").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -51,6 +51,7 @@ def corpus(rng, groups):
 @pytest.mark.parametrize("block, share, region", [(2_000_000, 1 / 64, 500), (3000, 1 / 64, 3), (2_000_000, 2, 5)])
 def test_matches_brute_force(documents, monkeypatch, block, share, region):
     monkeypatch.setattr(jaccard_join, "REGION_SETS", region)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", min(region, 16) - 2)
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     monkeypatch.setattr(jaccard_join, "COMMON_SHARE", share)
     texts = corpus(random.Random(block), 90)
@@ -68,18 +69,22 @@ def test_no_task_joins_a_large_group(spark, documents, monkeypatch):
     """A third of all texts are different near copies of one page."""
     rng, word = random.Random(3), lambda: "".join(rng.choices("abcdefgh", k=5))
     page, joined = [word() for _ in range(300)], spark.sparkContext.accumulator(0)
-    texts = [" ".join([word() if rng.random() < 0.005 else w for w in page] + [f"x{i}"]) for i in range(400)]
+    # Two copies have about half of their words' shingles in common, and far more with the page.
+    texts = [" ".join(page)] + [" ".join(word() if rng.random() < 0.03 else w for w in page) for _ in range(399)]
     texts += [" ".join(word() for _ in range(40)) for _ in range(800)]
     monkeypatch.setattr(jaccard_join, "REGION_SETS", 50)
     join = jaccard_join._join
 
     def counted(table):
-        joined.add(int(table.num_rows > 50))
+        joined.add(int(table.num_rows > 150))  # two blocks, and some more by chance
         return join(table)
 
     monkeypatch.setattr(jaccard_join, "_join", counted)
     found = {r["doc_id"]: r["component_id"] for r in near_copies(documents(texts)).collect()}
-    assert {found[i] for i in range(400)} == {0} and all(found[i] == i for i in range(400, 1200))
+    sets = [plain_shingles(t) for t in texts[:400]]
+    expected = components(list(range(400)), lambda a, b: similar(sets[a], sets[b]))
+    assert {i: found[i] for i in range(400)} == expected and len(set(expected.values())) < 250
+    assert all(found[i] == i for i in range(400, 1200))
     assert joined.value == 0
 
 

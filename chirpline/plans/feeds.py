@@ -116,14 +116,19 @@ WHERE mark IS NULL OR greatest(p, u) > mark
 NEW_ENTRIES_SQL = _new_entries_sql("fetched")
 NEW_ENTRIES_PUBLISHED_FALLBACK_SQL = _new_entries_sql("published")
 
-TITLE_TEXTS_SQL = f"""
-SELECT feed_url, poll_id, uri, title, text FROM (
+
+def title_texts_sql(keep: list[str]) -> str:
+    """SQL for ``keep..., text``: delivered entries with a cleaned title."""
+    return f"""
+SELECT {", ".join(keep)}, text FROM (
   {S.cleaned_rows(f"(SELECT *, {S.java_trim_sql('title')} AS trimmed FROM feed_entries "
-                  f"WHERE title IS NOT NULL) e, {S.STOP_WORDS} sw",
-                  "trimmed", ["feed_url", "poll_id", "uri", "title"])}) t
+                  f"WHERE title IS NOT NULL) e, {S.STOP_WORDS} sw", "trimmed", keep)}) t
 WHERE text <> ''
 """
 
+
+TITLE_TEXTS_SQL = title_texts_sql(["feed_url", "poll_id", "uri", "title"])
+
 # Form encoding from DuckDB's URL encoding: space as '+', '*' kept, '~' escaped.
 FEED_URLS_SQL = rf"""
 WITH pieces AS (

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from chirpline.plans import feeds, judged, posts
+from chirpline.plans import feeds, judged, posts, reach
 from chirpline.streaming import jobs
 
 TABLES = ["labeled_posts", "stop_words", "judged_posts", "feed_entries", "tag_requests"]
@@ -35,6 +35,8 @@ CASES = [
     (judged.judged_sample_agreement_by_judge, judged.AGREEMENT_BY_JUDGE_SQL),
     (feeds.new_entries, feeds.NEW_ENTRIES_SQL),
     (feeds.new_entries_published_fallback, feeds.NEW_ENTRIES_PUBLISHED_FALLBACK_SQL),
+    (reach.repost_spread, reach.REPOST_SPREAD_SQL),
+    (reach.unfollowed_hashtags, reach.UNFOLLOWED_HASHTAGS_SQL),
 ]
 
 

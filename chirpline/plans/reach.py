@@ -55,8 +55,9 @@ def unfollowed_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = uses.groupBy("hashtag").agg(F.countDistinct("text").alias("n_posts"),
                                          F.countDistinct("feed_url").alias("n_feeds"))
     followed = feed_urls_from_tags(spark, data_dir).select(
-        F.lower(F.regexp_replace("tag", "^#+", "")).alias("hashtag"))
-    # Joined after counting, when a hashtag is one row however many posts carry it.
+        F.lower(F.regexp_replace("tag", "^#+", "")).alias("hashtag")).distinct()
+    # Joined after counting, when a hashtag is one row however many posts carry it; Spark
+    # moves the join before the count only if the followed tags are few enough to broadcast.
     return counts.join(followed, "hashtag", "left_anti")
 
 

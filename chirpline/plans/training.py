@@ -92,14 +92,19 @@ def training_rows(df: DataFrame, text_col: str = "text", label_col: str = "label
                       F.col(label_col).cast("double").alias(label_col)))
 
 
+def side_rows(prepared: DataFrame, side: str) -> DataFrame:
+    """``text, label`` of the prepared, labeled posts on one side of the keyed split."""
+    return training_rows(with_label(keyed_split(prepared, "item_id")).where(F.col("side") == side))
+
+
 def train_model(df: DataFrame, **params) -> PipelineModel:
     """Fit the production pipeline on ``text, label`` rows."""
     return production_pipeline(**params).fit(training_rows(df))
 
 
-def model_path(spark: SparkSession, labeled_path: str) -> str:
-    """The model folder of a dataset: ``<work>/models/<dataset>/model``."""
-    return work_path(spark, "models", dataset_key(labeled_path), "model")
+def model_path(spark: SparkSession, labeled_path: str, name: str = "model") -> str:
+    """The folder of a dataset's model: ``<work>/models/<dataset>/<name>``."""
+    return work_path(spark, "models", dataset_key(labeled_path), name)
 
 
 def save_model(model: PipelineModel, path: str, trained_on: str = "") -> str:
@@ -128,6 +133,17 @@ def dataset_state(spark: SparkSession, labeled_path: str, stop_words: list[str])
     return f"{fs.getContentSummary(path).getLength()}:{fs.getFileStatus(path).getModificationTime()}:{words}"
 
 
+def trained_on(spark: SparkSession, path: str) -> str | None:
+    """What the model saved at ``path`` was trained on; None if there is no finished one."""
+    marker, fs = hadoop_path(spark, f"{path}/{FINISHED}")
+    if not fs.exists(marker):
+        return None
+    file = fs.open(marker)
+    state = file.readUTF()
+    file.close()
+    return state
+
+
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
@@ -162,9 +178,7 @@ def train_and_save(spark: SparkSession, labeled_path: str, stop_words: list[str]
     prepared table the model was trained from.
     """
     prepared = prepare_training_set(spark, labeled_path, stop_words)
-    train = (with_label(keyed_split(prepared, "item_id"))
-             .where(F.col("side") == "train"))
-    rows = training_rows(train).persist()
+    rows = side_rows(prepared, "train").persist()
     n_rows = rows.count()
     model = production_pipeline().fit(rows)
     rows.unpersist()
@@ -180,12 +194,6 @@ def saved_model(spark: SparkSession, labeled_path: str, stop_words: list[str]) -
     or stop words have changed since.
     """
     path = model_path(spark, labeled_path)
-    marker, fs = hadoop_path(spark, f"{path}/{FINISHED}")
-    trained_on = None
-    if fs.exists(marker):
-        file = fs.open(marker)
-        trained_on = file.readUTF()
-        file.close()
-    if trained_on != dataset_state(spark, labeled_path, stop_words):
+    if trained_on(spark, path) != dataset_state(spark, labeled_path, stop_words):
         train_and_save(spark, labeled_path, stop_words, path)
     return path

@@ -89,7 +89,7 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
+def latest_version(spark: SparkSession, root: str, before: int) -> str | None:
     """Newest committed marks version below ``before``.
 
     Micro-batch ids are consecutive, so the previous batch's version is
@@ -139,7 +139,7 @@ def new_entries_batch(missing_updated: str, archive: str, marks_root: str
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior_path = _latest_version(spark, marks_root, batch_id)
+        prior_path = latest_version(spark, marks_root, batch_id)
         prior = spark.read.parquet(prior_path) if prior_path else None
         # Marks, filter and archive each read the batch; a lost part of it is computed again.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -242,7 +242,7 @@ def start_predictions(spark: SparkSession, archive: str, model: PipelineModel,
 # ---------------------------------------------------------------- jobs
 
 
-def _run_new_entries(spark: SparkSession, data_dir: str, missing_updated: str = "fetched",
+def run_new_entries(spark: SparkSession, data_dir: str, missing_updated: str = "fetched",
                      max_files_per_trigger: int | None = None) -> tuple[str, DataFrame]:
     """Run the new-entries query over the available input; return its run folder and archive."""
     run = run_path(spark, "new_entries")
@@ -257,14 +257,14 @@ def _run_new_entries(spark: SparkSession, data_dir: str, missing_updated: str =
 def new_entries_stream(spark: SparkSession, data_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """New entries computed by the streaming query, read back from its archive."""
-    _, archived = _run_new_entries(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    _, archived = run_new_entries(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     return archived.select(*NEW_ENTRY_COLUMNS)
 
 
 def archive_new_entries(spark: SparkSession, data_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The archive's content: emitted entries by tag and micro-batch."""
-    _, archived = _run_new_entries(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    _, archived = run_new_entries(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     return archived.select("tag", "batch_id", *[c for c in NEW_ENTRY_COLUMNS if c != "tag"])
 
 
@@ -327,7 +327,7 @@ def classify_feed_stream(spark: SparkSession, data_dir: str,
     words = stop_words_of(spark, data_dir)
     model = training.load_model(training.saved_model(spark, labeled_path(data_dir), words))
     use_rocksdb_state(spark)
-    run, archived = _run_new_entries(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    run, archived = run_new_entries(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     archive = f"{run}/archive"
     sink = f"{run}/predictions"
     query = start_predictions(spark, archive, model, words, sink, f"{run}/checkpoint-predictions",

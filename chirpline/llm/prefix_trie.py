@@ -39,13 +39,17 @@ def numbered_turns(conversations: DataFrame) -> DataFrame:
     and texts become empty. One conversation may hold any share of all rows: turns are
     range-sorted, so it spreads over tasks.
     """
+    return _numbered(conversations, "role", "text").select("conv_id", "depth", "role", "text").checkpoint()
+
+
+def _numbered(conversations: DataFrame, *columns) -> DataFrame:
+    """``columns`` of the turns in order, with their ``depth`` and their place ``at`` among all rows."""
     empty = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
     order = ["conv_id", "turn", "role", "text"]
     placed = (conversations.select(F.col("conv_id").cast("long"), "turn", empty("role"), empty("text"))
               .repartitionByRange(*order).sortWithinPartitions(*order)
-              .select("conv_id", "role", "text", F.monotonically_increasing_id().alias("at")).checkpoint())
-    counted = _running(placed.withColumn("one", F.lit(1).cast("long")), F.sum, {"depth": "one"}, lambda a, b: a + b)
-    return counted.select("conv_id", "depth", "role", "text", "at")
+              .select("conv_id", *columns, F.monotonically_increasing_id().alias("at")).checkpoint())
+    return _running(placed.withColumn("turns", F.lit(1).cast("long")), F.sum, {"depth": "turns"}, lambda a, b: a + b)
 
 
 def _running(rows: DataFrame, fold, columns: dict[str, str], both) -> DataFrame:
@@ -70,11 +74,12 @@ def _prefixes(conversations: DataFrame, members: DataFrame | None) -> DataFrame:
 
     The hashes of turns, each with its depth, combine by XOR, which can be done in parts.
     """
-    turns = numbered_turns(conversations)
-    mark = lambda salt: F.xxhash64(F.lit(salt), "depth", "role", "text")
-    hashed = _running(turns.select("conv_id", "depth", "at", F.length("text").cast("long").alias("n_chars"),
-                                   mark(1).alias("one"), mark(2).alias("two")),
-                      F.bit_xor, {"first": "one", "second": "two"}, lambda a, b: a.bitwiseXOR(b))
+    mark = lambda salt, *columns: F.xxhash64(F.lit(salt), *columns)
+    turns = _numbered(conversations, F.length("text").cast("long").alias("n_chars"),
+                      mark(1, "role", "text").alias("said_1"), mark(2, "role", "text").alias("said_2"))
+    turns = turns.select("conv_id", "depth", "at", "n_chars", mark(1, "depth", "said_1").alias("one"),
+                         mark(2, "depth", "said_2").alias("two")).checkpoint()
+    hashed = _running(turns, F.bit_xor, {"first": "one", "second": "two"}, lambda a, b: a.bitwiseXOR(b))
     known = conversations.select(F.col("conv_id").cast("long"))
     if members is not None:
         known = known.unionByName(members.select(F.col("conv_id").cast("long")))
@@ -84,8 +89,8 @@ def _prefixes(conversations: DataFrame, members: DataFrame | None) -> DataFrame:
     rows = hashed.where("conv_id is not null").select(
         "conv_id", "depth", "first", "second", F.col("first").bitwiseXOR(F.col("one")).alias("before_1"),
         F.col("second").bitwiseXOR(F.col("two")).alias("before_2"), "n_chars").unionByName(roots)
-    length = rows.groupBy("conv_id").agg(F.max("depth").alias("length"))
-    return rows.join(length, "conv_id")
+    length = turns.groupBy("conv_id").agg(F.max("depth").alias("length"))
+    return rows.join(length, "conv_id", "left").withColumn("length", F.coalesce("length", zero))
 
 
 def _digests(batches):

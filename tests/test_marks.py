@@ -196,6 +196,19 @@ def test_predictions_are_few_files_and_replays_write_nothing_twice(spark):
     assert written.select(F.input_file_name()).distinct().count() == 7
 
 
+def test_a_stream_with_state_writes_one_file_per_tag(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    rows = spark.range(4000).select(F.concat(F.lit("t"), F.col("id") % 7).alias("tag"),
+                                    F.concat(F.lit("text "), F.col("id")).alias("text"))
+    rows.write.parquet(f"{work}/texts")
+    distinct = spark.readStream.schema(rows.schema).parquet(f"{work}/texts").dropDuplicates(["text"])
+    (distinct.writeStream.foreachBatch(lambda batch, n: jobs.write_partitions(batch, n, f"{work}/out"))
+     .option("checkpointLocation", f"{work}/cp").trigger(availableNow=True).start().awaitTermination())
+    written = spark.read.parquet(f"{work}/out")
+    assert written.count() == 4000
+    assert written.select(F.input_file_name()).distinct().count() == 7
+
+
 def test_a_micro_batch_is_computed_once(spark):
     work, calls = tempfile.mkdtemp(prefix="run-"), spark.sparkContext.accumulator(0)
     schema = ("feed_url string, poll_id bigint, fetched_ms bigint, tag string, title string, "

@@ -18,6 +18,7 @@ import sys
 import time
 import urllib.request
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -107,9 +108,18 @@ def polls_of_responses(responses: DataFrame, wait_ms: int = 1000) -> DataFrame:
 
 
 def fetch_all(urls: Iterable[str], headers: dict, connect_ms: int, read_ms: int) -> Iterator[tuple]:
-    """One poll of each URL, several at a time, in the order given."""
+    """One poll of each URL, several at a time, in the order given.
+
+    A fetch starts only when an earlier one is taken, so few bodies are held at a time.
+    """
     with ThreadPoolExecutor(FETCHES_AT_ONCE) as pool:
-        yield from pool.map(lambda url: fetch_one(url, headers, connect_ms, read_ms), urls)
+        begun: deque = deque()
+        for url in urls:
+            if len(begun) == FETCHES_AT_ONCE:
+                yield begun.popleft().result()
+            begun.append(pool.submit(fetch_one, url, headers, connect_ms, read_ms))
+        while begun:
+            yield begun.popleft().result()
 
 
 def fetch_feeds(urls: DataFrame, url_col: str = "feed_url", headers: dict | None = None,

@@ -100,3 +100,16 @@ def test_run_batches_stops_a_query(spark):
              .trigger(processingTime="1 second").start())
     run_batches(query, 2, timeout_s=60)
     assert not query.isActive
+
+
+def test_fetches_wait_until_earlier_bodies_are_taken():
+    asked = []
+
+    def urls():
+        for i in range(200):
+            asked.append(i)
+            yield f"file:///no-such-folder/{i}.xml"
+
+    polls = fetch.fetch_all(urls(), {}, 1000, 1000)
+    assert next(polls)[0].endswith("/0.xml") and len(asked) <= fetch.FETCHES_AT_ONCE + 1
+    assert [p[0].rsplit("/", 1)[1] for p in polls] == [f"{i}.xml" for i in range(1, 200)]

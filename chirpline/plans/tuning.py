@@ -13,6 +13,7 @@ repartitioning and need no extra pass over the data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,6 +34,8 @@ from chirpline.sources.tables import with_label
 SEED = 28
 FOLDS = 3
 PARALLELISM = 4
+# Tree learners keep a number per row and feature, so the rows of a partition bound what a task reads.
+TREE_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -140,6 +143,13 @@ def best_grid_point(spark: SparkSession, points: list[dict], mean_metrics: Seque
     return df.withColumn("_r", F.row_number().over(order)).where("_r = 1").drop("_r")
 
 
+def in_even_partitions(train: DataFrame, family: Family) -> DataFrame:
+    """``train`` in as many partitions as the family's learner does well with."""
+    trees = family.name in ("boosting", "forest")
+    needed = math.ceil(train.count() / TREE_ROWS)
+    return train.repartition(needed) if trees and needed > train.rdd.getNumPartitions() else train
+
+
 def labeled_split(spark: SparkSession, data_dir: str
                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The cached labeled rows and their train and test sides.
@@ -158,7 +168,7 @@ def labeled_split(spark: SparkSession, data_dir: str
 def validated(train: DataFrame, family: Family):
     """The cross-validated model of a family and its grid points; features are cached meanwhile."""
     pipeline, param_maps, points = search_pipeline(family)
-    hashed = with_features(train, family).persist()
+    hashed = with_features(in_even_partitions(train, family), family).persist()
     try:
         return cross_validate(hashed, pipeline, param_maps), points
     finally:

@@ -81,3 +81,11 @@ def test_grid_search_and_its_winner(spark, sf0001, monkeypatch):
     monkeypatch.setitem(tuning.FAMILIES, "logistic", small)
     winner = tuning.best_grid_point_of_search(spark, sf0001).collect()
     assert len(winner) == 1 and winner[0]["grid_index"] in (0, 1) and winner[0]["mean_metric"] > 0.5
+
+
+def test_partitions_follow_the_rows_and_the_learner(spark):
+    rows = spark.range(0, 60_000, numPartitions=2)
+    spread = tuning.in_even_partitions(rows, tuning.FAMILIES["boosting"])
+    assert spread.rdd.getNumPartitions() == 3 and spread.distinct().count() == 60_000
+    few = rows.where("id < 100")
+    assert tuning.in_even_partitions(few, tuning.FAMILIES["forest"]).rdd.getNumPartitions() == 2

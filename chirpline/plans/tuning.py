@@ -34,8 +34,11 @@ from chirpline.sources.tables import with_label
 SEED = 28
 FOLDS = 3
 PARALLELISM = 4
-# Tree learners keep a number per row and feature, so the rows of a partition bound what a task reads.
+# Rows per partition. Tree learners keep a number per row and feature, so these rows bound what a task
+# reads. The others pass over short sparse rows hundreds of times, where each further task costs more
+# than it saves.
 TREE_ROWS = 20_000
+SPARSE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -146,8 +149,10 @@ def best_grid_point(spark: SparkSession, points: list[dict], mean_metrics: Seque
 def in_even_partitions(train: DataFrame, family: Family) -> DataFrame:
     """``train`` in as many partitions as the family's learner does well with."""
     trees = family.name in ("boosting", "forest")
-    needed = math.ceil(train.count() / TREE_ROWS)
-    return train.repartition(needed) if trees and needed > train.rdd.getNumPartitions() else train
+    needed = math.ceil(train.count() / (TREE_ROWS if trees else SPARSE_ROWS)) or 1
+    if needed > train.rdd.getNumPartitions():
+        return train.repartition(needed)
+    return train if trees else train.coalesce(needed)
 
 
 def labeled_split(spark: SparkSession, data_dir: str

@@ -87,5 +87,6 @@ def test_partitions_follow_the_rows_and_the_learner(spark):
     rows = spark.range(0, 60_000, numPartitions=2)
     spread = tuning.in_even_partitions(rows, tuning.FAMILIES["boosting"])
     assert spread.rdd.getNumPartitions() == 3 and spread.distinct().count() == 60_000
+    assert tuning.in_even_partitions(rows, tuning.FAMILIES["svm"]).rdd.getNumPartitions() == 1
     few = rows.where("id < 100")
     assert tuning.in_even_partitions(few, tuning.FAMILIES["forest"]).rdd.getNumPartitions() == 2

@@ -7,10 +7,12 @@ Three checkpointed queries, linked by Parquet tables in the shared folder:
    so landing it first is what makes the rest recoverable);
 2. **new entries**: landed polls are parsed (RSS 2.0 / Atom 1.0), tagged
    with the hashtag that follows the feed, passed through the per-feed
-   high-water marks and archived by ``tag`` and ``batch_id``;
+   high-water marks and archived by group of tags and ``batch_id``;
 3. **predictions**: archived entries are cleaned, empty texts dropped, seen
-   texts suppressed and the rest scored into a table partitioned by ``tag``
-   and ``batch_id``.
+   texts suppressed and the rest scored into a table partitioned likewise.
+
+All rows of a tag lie in one group. A folder per tag would mean very many small
+files in each micro-batch once many tags are followed.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from chirpline.session import run_path
 from chirpline.sources import feeds
 from chirpline.sources.fetch import POLL_SCHEMA, polls_of_responses, read_feed_stream
 from chirpline.sources.tables import read_table
-from chirpline.streaming.jobs import (PREDICTION_SCHEMA, archive_schema, ensure_folder,
+from chirpline.streaming.jobs import (GROUPED_PARTITIONS, PREDICTION_SCHEMA, archive_schema, ensure_folder,
                                       new_entries_batch, start_new_entries, start_predictions, use_rocksdb_state)
 
 DEFAULT_PERIOD_S = 10.0
@@ -145,11 +147,12 @@ def start_live(spark: SparkSession, follows: DataFrame, model: PipelineModel,
     landed = spark.readStream.schema(POLL_SCHEMA).parquet(f"{root}/polls")
     entries = feeds.parse_entries(feeds.classify_polls(landed)).join(tags, "feed_url")
     new = start_new_entries(entries, f"{root}/archive", f"{root}/checkpoint-entries",
-                            trigger=trigger)
+                            trigger=trigger, partitions=GROUPED_PARTITIONS)
 
     predictions = start_predictions(spark, f"{root}/archive", model, stop_words,
                                     f"{root}/predictions", f"{root}/checkpoint-predictions",
-                                    trigger=trigger, schema=archive_schema(entries.schema))
+                                    trigger=trigger, schema=archive_schema(entries.schema, GROUPED_PARTITIONS),
+                                    partitions=GROUPED_PARTITIONS)
     return {"land": land, "new_entries": new, "predictions": predictions}
 
 
@@ -164,4 +167,5 @@ def run_live(spark: SparkSession, follows: DataFrame, model: PipelineModel,
     for q in queries.values():
         q.stop()
     ensure_folder(spark, f"{root}/predictions")
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(f"{root}/predictions")
+    schema = archive_schema(PREDICTION_SCHEMA, GROUPED_PARTITIONS)
+    return spark.read.schema(schema).parquet(f"{root}/predictions").select(*PREDICTION_SCHEMA.names)

@@ -18,6 +18,10 @@ rows scoring ``>= t``:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +95,35 @@ def area_under_roc(pairs: DataFrame, score_col: str = "prediction",
     return _auc_from_table(threshold_table(pairs, score_col, label_col))
 
 
+def area_by_ranges(pairs: DataFrame, ranges: int, score_col: str = "prediction",
+                   label_col: str = "label") -> float:
+    """The exact area under the ROC curve as a number, in one shuffle.
+
+    For callers that need very many areas. Rows are dealt to ``ranges`` tasks by score.
+    Each task counts its pairs of a positive above a negative, ties as half; pairs of
+    different ranges follow from the ranges' totals. Without negatives the area is 1,
+    without positives 0.
+    """
+    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"score": [], "positive": []}, dtype=float), *batches])
+        if len(rows):
+            scores, place = np.unique(rows["score"].to_numpy(), return_inverse=True)
+            pos = np.bincount(place, rows["positive"].to_numpy())
+            neg = np.bincount(place) - pos
+            yield pd.DataFrame({"least": [scores[0]], "pos": [pos.sum()], "neg": [neg.sum()],
+                                "ordered": [(pos * (np.cumsum(neg) - neg / 2)).sum()]})
+
+    found = (pairs.select(F.col(score_col).cast("double").alias("score"),
+                          (F.col(label_col) == 1).cast("double").alias("positive"))
+             .repartitionByRange(ranges, "score")
+             .mapInPandas(count_pairs, "least double, pos double, neg double, ordered double"))
+    n_pos = n_neg = ordered = 0.0
+    for r in found.orderBy("least").collect():
+        ordered += r["ordered"] + r["pos"] * n_neg
+        n_pos, n_neg = n_pos + r["pos"], n_neg + r["neg"]
+    return ordered / (n_pos * n_neg) if n_pos and n_neg else float(n_pos > 0)
+
+
 def threshold_curve(pairs: DataFrame, score_col: str, label_col: str = "label") -> DataFrame:
     """``threshold, precision, recall, auc`` with the area repeated on every row."""
     t = threshold_table(pairs, score_col, label_col)

@@ -2,8 +2,8 @@
 
 Every search runs the same routine: texts are tokenized and hashed once per
 feature count of the grid, then 3-fold cross-validation on the train side ranks
-the classifier's settings by mean area under the ROC curve of the raw score
-(exact: ``numBins=0``), with up to 4 fits at a time.  The winner
+the classifier's settings by the exact mean area under the ROC curve of the raw
+score, with up to 4 fits at a time.  The winner
 (the earliest grid point among those with the highest mean) is refit on the
 whole train side and scored on the test side.
 
@@ -15,14 +15,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, Tokenizer
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,8 @@ PARALLELISM = 4
 # than it saves.
 TREE_ROWS = 20_000
 SPARSE_ROWS = 100_000
+# Rows that one task ranks by score, at two numbers a row.
+RANKED_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -114,13 +118,27 @@ def with_folds(df: DataFrame, key_col: str, folds: int = FOLDS, fold_col: str =
 def cross_validate(train: DataFrame, pipeline: Pipeline, param_maps: list,
                    folds: int = FOLDS, parallelism: int = PARALLELISM,
                    fold_col: str = "fold") -> CrossValidatorModel:
-    """Mean fold AUC per grid point; the best point refit on all of ``train``."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction",
-                                              labelCol="label", metricName="areaUnderROC",
-                                              numBins=0)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=param_maps, evaluator=evaluator,
-                        numFolds=folds, foldCol=fold_col, parallelism=parallelism, seed=SEED)
-    return cv.fit(train)
+    """Mean fold AUC per grid point; the best point refit on all of ``train``.
+
+    ``train`` should be cached. Folds are read from it as they are, without copies of
+    their own, and fits of different folds run side by side.
+    """
+    sizes = dict(train.groupBy(fold_col).count().collect())
+    if set(sizes) != set(range(folds)):
+        raise ValueError(f"Fold numbers must be 0 to {folds - 1}, with rows in each, but are {set(sizes)}.")
+
+    @inheritable_thread_target(train.sparkSession)
+    def fold_metric(task: tuple[int, dict]) -> float:
+        fold, params = task
+        model = pipeline.fit(train.where(F.col(fold_col) != fold), params)
+        scored = model.transform(train.where(F.col(fold_col) == fold)).select(
+            "label", vector_to_array("rawPrediction")[1].alias("score"))
+        return metrics.area_by_ranges(scored, math.ceil(sizes[fold] / RANKED_ROWS), "score")
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        values = list(pool.map(fold_metric, [(fold, params) for params in param_maps for fold in range(folds)]))
+    means = [sum(values[i:i + folds]) / folds for i in range(0, len(values), folds)]
+    return CrossValidatorModel(pipeline.fit(train, param_maps[best_index(means)]), means)
 
 
 def best_index(mean_metrics: Sequence[float]) -> int:

@@ -85,3 +85,15 @@ def test_area_and_accuracy_equal_mllib(spark):
     assert metrics.area_under_roc(df, "margin").first()["auc"] == pytest.approx(mllib_auc)
     mllib_acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(df)
     assert metrics.accuracy(df).first()["accuracy"] == pytest.approx(mllib_acc)
+
+
+def test_area_by_ranges_equals_pair_counting(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.randrange(40) / 8, float(rnd.random() < 0.4)) for _ in range(400)]
+    pos, neg = [s for s, y in rows if y], [s for s, y in rows if not y]
+    expected = sum((p > n) + (p == n) / 2 for p in pos for n in neg) / (len(pos) * len(neg))
+    pairs = spark.createDataFrame(rows, "score double, label double").repartition(3)
+    for ranges in (1, 5):
+        assert abs(metrics.area_by_ranges(pairs, ranges, "score") - expected) < 1e-12
+    assert metrics.area_by_ranges(pairs.where("label = 1"), 2, "score") == 1.0
+    assert metrics.area_by_ranges(pairs.where("label = 0"), 2, "score") == 0.0

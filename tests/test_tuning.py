@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from chirpline.plans import tuning
@@ -45,6 +46,21 @@ def test_search_reports_one_best_point(spark, split):
     assert all(r["test_accuracy"] is None for r in report if not r["is_best"])
 
 
+def test_folds_are_read_without_copies(split, monkeypatch):
+    train, _ = split
+    family, cached, fit = tuning.FAMILIES["bayes"], [], Pipeline.fit
+
+    def noted(self, rows, params=None):
+        cached.append(rows.storageLevel.useMemory)
+        return fit(self, rows, params)
+
+    monkeypatch.setattr(Pipeline, "fit", noted)
+    pipeline, param_maps, _ = tuning.search_pipeline(family)
+    model = tuning.cross_validate(tuning.with_features(train, family), pipeline, param_maps)
+    assert len(model.avgMetrics) == 2 and min(model.avgMetrics) > 0.95
+    assert cached and not any(cached)
+
+
 def test_folds_cover_every_row(split):
     train, _ = split
     folds = {r[0] for r in train.select("fold").distinct().collect()}

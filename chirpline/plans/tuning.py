@@ -20,8 +20,7 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidatorModel
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpline.operators import metrics
+from chirpline.operators.forest import SparseForest
 from chirpline.operators.split import hash_bucket, keyed_split
 from chirpline.plans.posts import prepare_training_set
 from chirpline.sources.tables import with_label
@@ -36,7 +36,7 @@ from chirpline.sources.tables import with_label
 SEED = 28
 FOLDS = 3
 PARALLELISM = 4
-# Rows per partition. Tree learners keep a number per row and feature, so these rows bound what a task
+# Rows per partition. Boosted trees keep a number per row and feature, so these rows bound what a task
 # reads. The others pass over short sparse rows hundreds of times, where each further task costs more
 # than it saves.
 TREE_ROWS = 20_000
@@ -60,7 +60,7 @@ class Family:
         if self.name == "svm":
             return LinearSVC()
         if self.name == "forest":
-            return RandomForestClassifier(seed=SEED)
+            return SparseForest(keyCol="item_id", seed=SEED)
         if self.name == "bayes":
             return NaiveBayes(modelType="multinomial", smoothing=1.0)
         raise ValueError(self.name)
@@ -167,7 +167,7 @@ def best_grid_point(spark: SparkSession, points: list[dict], mean_metrics: Seque
 def in_even_partitions(train: DataFrame, family: Family) -> DataFrame:
     """``train`` in as many partitions as the family's learner does well with."""
     trees = family.name in ("boosting", "forest")
-    needed = math.ceil(train.count() / (TREE_ROWS if trees else SPARSE_ROWS)) or 1
+    needed = math.ceil(train.count() / (TREE_ROWS if family.name == "boosting" else SPARSE_ROWS)) or 1
     if needed > train.rdd.getNumPartitions():
         return train.repartition(needed)
     return train if trees else train.coalesce(needed)

@@ -23,7 +23,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasSeed
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from chirpline.session import ship_package
@@ -54,6 +54,24 @@ class Trees:
         shape = trees, 2 ** (DEPTH + 1) - 1
         return cls(np.full(shape, -1), np.zeros(shape), np.zeros(shape))
 
+    def first(self, trees: int) -> Trees:
+        return Trees(self.feature[:trees], self.threshold[:trees], self.share[:trees])
+
+    def followed_by(self, others: Trees) -> Trees:
+        return Trees(*(np.concatenate(pair) for pair in zip(
+            (self.feature, self.threshold, self.share), (others.feature, others.threshold, others.share))))
+
+    def split(self, found: list[Row], least_gain: float) -> int:
+        """Enter the rows of :func:`best_splits`; the number of nodes that were split."""
+        splits = 0
+        for tree, node, share, split in found:
+            self.share[tree, node] = share
+            if split and split["gain"] > least_gain:
+                self.feature[tree, node], self.threshold[tree, node] = -split["feature"], -split["threshold"]
+                self.share[tree, 2 * node + 1:2 * node + 3] = split["first"], split["second"]
+                splits += 1
+        return splits
+
     def nodes_of(self, rows: int, row: np.ndarray, feature: np.ndarray, count: np.ndarray) -> np.ndarray:
         """The node that each of ``rows`` rows ends at in each tree, from the rows' stored counts."""
         used = np.unique(self.feature)
@@ -166,21 +184,14 @@ class SparseForest(Estimator, HasFeaturesCol, HasLabelCol, HasSeed):
             raise ValueError("A forest needs at least one row to learn from.")
         n_trees, size = self.getOrDefault("numTrees"), head[0]
         n_drawn = math.ceil(math.sqrt(size))
-        random = np.random.default_rng(self.getSeed())
-        factors = random.integers(2 ** 63, size=n_trees, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        # Each tree draws for itself, so a smaller forest is the first trees of a larger one.
+        random = [np.random.default_rng((self.getSeed(), tree)) for tree in range(n_trees)]
+        factors = np.array([r.integers(2 ** 63, dtype=np.uint64) for r in random]) * np.uint64(2) + np.uint64(1)
         trees = Trees.unsplit(n_trees)
         for level in range(DEPTH):
-            drawn = np.array([[random.choice(size, n_drawn, replace=False) for _ in range(2 ** level)]
-                              for _ in range(n_trees)])
+            drawn = np.array([[r.choice(size, n_drawn, replace=False) for _ in range(2 ** level)] for r in random])
             cells = rows.mapInArrow(count_cells(trees, drawn, size, factors), _CELLS)
-            splits = 0
-            for tree, node, share, split in best_splits(cells).collect():
-                trees.share[tree, node] = share
-                if split and split["gain"] > 1e-9:
-                    trees.feature[tree, node], trees.threshold[tree, node] = -split["feature"], -split["threshold"]
-                    trees.share[tree, 2 * node + 1:2 * node + 3] = split["first"], split["second"]
-                    splits += 1
-            if not splits:
+            if not trees.split(best_splits(cells).collect(), 1e-9):
                 break
         return self._copyValues(SparseForestModel(trees))
 
@@ -192,6 +203,10 @@ class SparseForestModel(Model, HasFeaturesCol):
         super().__init__()
         self.trees = trees
 
+    def first(self, trees: int) -> SparseForestModel:
+        """The forest of the first ``trees`` trees, which is what a fit of only these gives."""
+        return self._copyValues(SparseForestModel(self.trees.first(trees)))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         ship_package(dataset.sparkSession)
         trees = self.trees

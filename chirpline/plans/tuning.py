@@ -3,7 +3,8 @@
 Every search runs the same routine: texts are tokenized and hashed once per
 feature count of the grid, then 3-fold cross-validation on the train side ranks
 the classifier's settings by the exact mean area under the ROC curve of the raw
-score, with up to 4 fits at a time.  The winner
+score, with up to 4 fits at a time.  Grid points that differ only in their number of
+trees share one fit.  The winner
 (the earliest grid point among those with the highest mean) is refit on the
 whole train side and scored on the test side.
 
@@ -20,14 +21,16 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpline.operators import metrics
+from chirpline.operators.boosting import SparseBoosting
 from chirpline.operators.forest import SparseForest
 from chirpline.operators.split import hash_bucket, keyed_split
 from chirpline.plans.posts import prepare_training_set
@@ -36,9 +39,8 @@ from chirpline.sources.tables import with_label
 SEED = 28
 FOLDS = 3
 PARALLELISM = 4
-# Rows per partition. Boosted trees keep a number per row and feature, so these rows bound what a task
-# reads. The others pass over short sparse rows hundreds of times, where each further task costs more
-# than it saves.
+# Rows per partition. Learners pass over short sparse rows very often, so each further task costs more than
+# it saves. Boosted trees compute more per row and use idle cores from 20,000 rows a task on.
 TREE_ROWS = 20_000
 SPARSE_ROWS = 100_000
 # Rows that one task ranks by score, at two numbers a row.
@@ -56,7 +58,7 @@ class Family:
         if self.name == "logistic":
             return LogisticRegression(maxIter=100)
         if self.name == "boosting":
-            return GBTClassifier(seed=SEED)
+            return SparseBoosting()
         if self.name == "svm":
             return LinearSVC()
         if self.name == "forest":
@@ -115,6 +117,24 @@ def with_folds(df: DataFrame, key_col: str, folds: int = FOLDS, fold_col: str =
     return df.withColumn(fold_col, F.pmod(hash_bucket(salted), F.lit(folds)).cast("int"))
 
 
+def tree_count(clf) -> Param | None:
+    """The setting for how many trees a learner grows, where more trees leave the first ones as they are."""
+    if isinstance(clf, SparseBoosting):
+        return clf.maxIter
+    return clf.numTrees if isinstance(clf, SparseForest) else None
+
+
+def points_by_fit(param_maps: list[dict], trees: Param | None) -> list[list[int]]:
+    """Indices of the grid points that one fit serves, the one to fit first.
+
+    Points that differ only in their number of trees share the fit with the most trees.
+    """
+    fits: dict = {}
+    for i, params in enumerate(param_maps):
+        fits.setdefault(frozenset((p, v) for p, v in params.items() if p != trees), []).append(i)
+    return [sorted(same, key=lambda i: -param_maps[i].get(trees, 0)) for same in fits.values()]
+
+
 def cross_validate(train: DataFrame, pipeline: Pipeline, param_maps: list,
                    folds: int = FOLDS, parallelism: int = PARALLELISM,
                    fold_col: str = "fold") -> CrossValidatorModel:
@@ -128,16 +148,24 @@ def cross_validate(train: DataFrame, pipeline: Pipeline, param_maps: list,
         raise ValueError(f"Fold numbers must be 0 to {folds - 1}, with rows in each, but are {set(sizes)}.")
 
     @inheritable_thread_target(train.sparkSession)
-    def fold_metric(task: tuple[int, dict]) -> float:
-        fold, params = task
-        model = pipeline.fit(train.where(F.col(fold_col) != fold), params)
-        scored = model.transform(train.where(F.col(fold_col) == fold)).select(
-            "label", vector_to_array("rawPrediction")[1].alias("score"))
-        return metrics.area_by_ranges(scored, math.ceil(sizes[fold] / RANKED_ROWS), "score")
-
+    def fold_metrics(task: tuple[int, list[int]]) -> dict[tuple[int, int], float]:
+        fold, fitted = task
+        model = pipeline.fit(train.where(F.col(fold_col) != fold), param_maps[fitted[0]]).stages[-1]
+        found = {}
+        for i in fitted:
+            part = model if i == fitted[0] else model.first(param_maps[i][trees])
+            scored = part.transform(train.where(F.col(fold_col) == fold)).select(
+                "label", vector_to_array("rawPrediction")[1].alias("score"))
+            found[i, fold] = metrics.area_by_ranges(scored, math.ceil(sizes[fold] / RANKED_ROWS), "score")
+        return found
+
+    trees = tree_count(pipeline.getStages()[-1])
+    values = {}
     with ThreadPoolExecutor(parallelism) as pool:
-        values = list(pool.map(fold_metric, [(fold, params) for params in param_maps for fold in range(folds)]))
-    means = [sum(values[i:i + folds]) / folds for i in range(0, len(values), folds)]
+        for found in pool.map(fold_metrics, [(fold, fitted) for fitted in points_by_fit(param_maps, trees)
+                                             for fold in range(folds)]):
+            values |= found
+    means = [sum(values[i, fold] for fold in range(folds)) / folds for i in range(len(param_maps))]
     return CrossValidatorModel(pipeline.fit(train, param_maps[best_index(means)]), means)
 
 
@@ -167,7 +195,10 @@ def best_grid_point(spark: SparkSession, points: list[dict], mean_metrics: Seque
 def in_even_partitions(train: DataFrame, family: Family) -> DataFrame:
     """``train`` in as many partitions as the family's learner does well with."""
     trees = family.name in ("boosting", "forest")
-    needed = math.ceil(train.count() / (TREE_ROWS if family.name == "boosting" else SPARSE_ROWS)) or 1
+    rows = train.count()
+    needed = math.ceil(rows / SPARSE_ROWS) or 1
+    if family.name == "boosting":
+        needed = max(needed, min(math.ceil(rows / TREE_ROWS), train.sparkSession.sparkContext.defaultParallelism))
     if needed > train.rdd.getNumPartitions():
         return train.repartition(needed)
     return train if trees else train.coalesce(needed)
